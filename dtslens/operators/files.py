@@ -123,3 +123,41 @@ def revision_changes(files: DataFrame) -> DataFrame:
     added = new.join(both, "path", "left_semi").join(old, k, "left_anti").withColumn("change", F.lit("added"))
     removed = old.join(both, "path", "left_semi").join(new, k, "left_anti").withColumn("change", F.lit("removed"))
     return added.unionByName(removed)
+
+
+# SQL stating the same results over the landing tables (no keyword filter).
+SCAN_FILES_SQL = """
+SELECT DISTINCT path,
+       string_split(path, '/')[-2] AS project,
+       string_split(path, '/')[-1] AS file_name
+FROM package_files
+WHERE suffix(path, '.dtsx')
+  AND NOT contains(regexp_replace(path, '/[^/]*$', ''), 'Archive')
+"""
+
+FILE_CATALOG_SQL = """
+WITH scoped AS (
+  SELECT DISTINCT path FROM package_files
+  WHERE suffix(path, '.dtsx') AND NOT contains(regexp_replace(path, '/[^/]*$', ''), 'Archive')
+), named AS (
+  SELECT path, string_split(path, '/')[-2] || '_' || string_split(path, '/')[-1] AS flat_name FROM scoped
+)
+SELECT path, flat_name,
+       CAST(count(*) OVER (PARTITION BY flat_name) AS BIGINT) AS flat_count,
+       count(*) OVER (PARTITION BY flat_name) > 1 AS collides
+FROM named
+"""
+
+IDENTICAL_CONTENT_SQL = """
+WITH ranked AS (
+  SELECT path, content,
+         row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, landed_at DESC, content DESC) AS rn
+  FROM package_files
+), cur AS (
+  SELECT path, content FROM ranked WHERE rn = 1 AND octet_length(content) > 0
+), groups AS (
+  SELECT content, min(path) AS group_path, CAST(count(*) AS BIGINT) AS n_paths
+  FROM cur GROUP BY content HAVING count(*) > 1
+)
+SELECT cur.path, groups.group_path, groups.n_paths FROM cur JOIN groups USING (content)
+"""

@@ -94,22 +94,22 @@ def reachability(edges: DataFrame, src: str = "parent", dst: str = "child") -> D
     from which pairs already reached are removed.  The walk stops when a round
     finds nothing new, so cycles end.
     """
-    e = edges.select(F.col(src).alias("_via"), F.col(dst).alias("_next")).distinct()
-    e = cut_lineage(e)
-    reached = cut_lineage(e.select(F.col("_via").alias("root_path"), F.col("_next").alias("descendant_path"),
-                                   F.lit(1).alias("min_depth")))
-    frontier = reached
+    e = cut_lineage(edges.select(F.col(src).alias("_via"), F.col(dst).alias("_next")).distinct())
+    frontier = cut_lineage(e.select(F.col("_via").alias("root_path"), F.col("_next").alias("descendant_path"),
+                                    F.lit(1).alias("min_depth")))
+    reached = frontier
     depth = 1
     while True:
         depth += 1
         step = frontier.join(e, frontier.descendant_path == e._via).select(
             "root_path", F.col("_next").alias("descendant_path")).distinct()
-        new = step.join(reached, ["root_path", "descendant_path"], "left_anti").withColumn(
-            "min_depth", F.lit(depth))
-        new = cut_lineage(new)
+        new = cut_lineage(step.join(reached.select("root_path", "descendant_path"),
+                                    ["root_path", "descendant_path"], "left_anti")
+                          .withColumn("min_depth", F.lit(depth)))
         if new.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(new))
+        # Every piece of the union is a checkpoint, so the plan stays one union deep per round.
+        reached = reached.unionByName(new)
         frontier = new
     return reached
 

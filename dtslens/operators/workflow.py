@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dtslens.functions import text as tx
+from dtslens.functions.ordering import package_stages
 from dtslens.operators.inventory import executable_nodes
 from dtslens.session import cut_lineage
 
@@ -125,7 +126,7 @@ def dag_levels(vertices: DataFrame, edges: DataFrame, keys: list[str]) -> DataFr
     return v.join(done, k, "left")
 
 
-# Stands for every predecessor that names no task; XML text cannot contain NUL.
+# Stands for a predecessor that is NULL; XML text cannot contain NUL.
 _UNKNOWN_TASK = "\u0000unknown"
 
 
@@ -134,20 +135,18 @@ def execution_stages(execs: DataFrame, edges: DataFrame) -> DataFrame:
 
     Predecessors that name no task count as stage 0, so a task waiting only on
     them is stage 1.  Tasks on a precedence cycle, or behind one, get NULL.
+    Precedence never crosses a package, so the tasks and edges of each package
+    are grouped by path and ordered in one pass (a topological sort) inside
+    the task that holds them; no group is larger than its document.
     """
     tasks = execs.filter((F.col("depth") > 0) & F.col("ref_id").isNotNull()).select(
-        "path", F.col("ref_id").alias("node")).distinct()
+        "path", F.col("ref_id").alias("node"), F.lit(None).cast("string").alias("pred")).distinct()
     e = edges.filter(F.col("to_ref").isNotNull()).select(
-        "path", F.col("to_ref").alias("node"), F.col("from_ref").alias("pred"))
-    e = e.join(tasks, ["path", "node"], "left_semi")
-    known = tasks.select("path", F.col("node").alias("pred"), F.lit(True).alias("_known"))
-    e = e.join(known, ["path", "pred"], "left").select(
-        "path", "node", F.when(F.col("_known"), F.col("pred")).otherwise(F.lit(_UNKNOWN_TASK)).alias("pred"))
-    placeholders = e.filter(F.col("pred") == _UNKNOWN_TASK).select(
-        "path", F.lit(_UNKNOWN_TASK).alias("node")).distinct()
-    levels = dag_levels(tasks.unionByName(placeholders), e, ["path"])
-    return levels.filter(F.col("node") != _UNKNOWN_TASK).select(
-        "path", F.col("node").alias("ref_id"), F.col("level").cast("int").alias("stage"))
+        "path", F.col("to_ref").alias("node"),
+        F.coalesce(F.col("from_ref"), F.lit(_UNKNOWN_TASK)).alias("pred"))
+    e = e.join(tasks.select("path", "node"), ["path", "node"], "left_semi").distinct()
+    return tasks.unionByName(e).groupBy("path").applyInPandas(
+        package_stages, "path string, ref_id string, stage int")
 
 
 def dangling_constraints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
