@@ -56,14 +56,18 @@ def current_versions(files: DataFrame) -> DataFrame:
     the result does not depend on arrival order.  Exact repeats collapse.
     ``versions`` counts distinct ``modified_at`` values.  The maximum of a
     struct is a partial aggregate, so repeated versions of a hot path are
-    reduced map-side before the shuffle.
+    reduced map-side before the shuffle, and the content crosses exactly one
+    shuffle.  The version count is a separate aggregate over the narrow keys
+    only (a distinct count next to the content would shuffle the content twice);
+    both sides come out hash-partitioned by path, so joining them adds no
+    exchange.
     """
     latest = F.max(F.struct("modified_at", "landed_at", "content", "length")).alias("cur")
-    return (
-        files.groupBy("path")
-        .agg(latest, F.count_distinct("modified_at").alias("versions"))
-        .select("path", "cur.modified_at", "cur.landed_at", "cur.length", "cur.content", "versions")
-    )
+    winners = files.groupBy("path").agg(latest)
+    versions = files.select("path", "modified_at").distinct().groupBy("path").agg(
+        F.count("*").alias("versions"))
+    return winners.join(versions, "path").select(
+        "path", "cur.modified_at", "cur.landed_at", "cur.length", "cur.content", "versions")
 
 
 def with_folder_keys(df: DataFrame, extension: str = ".dtsx") -> DataFrame:

@@ -199,3 +199,266 @@ def reach(edges):
         for m, dd in depth.items():
             out[(root, m)] = dd
     return out
+
+
+# --- elements, walks and the precedence order -----------------------------------------
+
+def walk(root):
+    """(element, parent, ancestors) in document order; ancestors are outermost first."""
+    out = []
+    stack = [(root, None, [])]
+    while stack:
+        el, parent, anc = stack.pop()
+        out.append((el, parent, anc))
+        for child in reversed(list(el)):
+            stack.append((child, el, anc + [el]))
+    return out
+
+
+def is_inventory_executable(el):
+    if not is_executable(el):
+        return False
+    ref = nz(attrs(el).get("refId"))
+    return ref is None or ".EventHandlers" not in ref
+
+
+def executables(folder):
+    out = []
+    for path, (_, root) in corpus(folder).items():
+        pos = 0
+        for el, _, anc in walk(root):
+            if not is_inventory_executable(el):
+                continue
+            enclosing = [a for a in anc if is_inventory_executable(a)]
+            a = attrs(el)
+            parent_ref = nz(attrs(enclosing[-1]).get("refId")) if enclosing else None
+            out.append((path, pos, nz(a.get("refId")), nz(a.get("ExecutableType")), nz(a.get("ObjectName")),
+                        parent_ref, len(enclosing)))
+            pos += 1
+    return out
+
+
+def precedence_edges(folder):
+    out = []
+    for path, (_, root) in corpus(folder).items():
+        pos = 0
+        for el, parent, _ in walk(root):
+            if parent is not None and parent.tag == f"{{{DTS}}}PrecedenceConstraints":
+                a = attrs(el)
+                out.append((path, pos, a.get("From"), a.get("To")))
+                pos += 1
+    return out
+
+
+def activity_predecessors(edges):
+    groups = defaultdict(list)
+    for path, pos, frm, to in edges:
+        if to is not None:
+            groups[(path, to)].append((pos, frm))
+    out = {}
+    for key, items in groups.items():
+        items.sort()
+        out[key] = (items[-1][1], [f for _, f in items])
+    return out
+
+
+def child_executables(el):
+    """Executables directly under ``el``'s Executables element."""
+    out = []
+    for holder in el:
+        if holder.tag == f"{{{DTS}}}Executables":
+            out.extend(c for c in holder if is_inventory_executable(c))
+    return out
+
+
+def activity_tree(folder):
+    preds = activity_predecessors(precedence_edges(folder))
+    out = []
+    for path, (_, root) in corpus(folder).items():
+        package_name = nz(attrs(root).get("ObjectName"))
+        rows = []
+
+        def visit(el, depth, parent_label):
+            a = attrs(el)
+            typ = nz(a.get("ExecutableType"))
+            is_activity = depth == 1 or typ == "STOCK:SEQUENCE"
+            ref = nz(a.get("refId"))
+            label = ref if is_activity else nz(a.get("ObjectName"))
+            dep = preds.get((path, ref), (None, None))[0] if is_activity else None
+            rows.append((package_name, depth, "activity" if is_activity else "package", label, parent_label, dep))
+            if depth == 1 or typ == "STOCK:SEQUENCE":
+                for c in child_executables(el):
+                    ctyp = nz(attrs(c).get("ExecutableType"))
+                    if ctyp in ("STOCK:SEQUENCE", "Microsoft.ExecutePackageTask"):
+                        visit(c, depth + 1, label)
+
+        for top in child_executables(root):
+            visit(top, 1, None)
+        out.extend((path, i) + r for i, r in enumerate(rows))
+    return out
+
+
+def execution_stages(folder):
+    edges = precedence_edges(folder)
+    incoming = defaultdict(list)
+    for path, _, frm, to in edges:
+        if to is not None:
+            incoming[(path, to)].append(frm)
+    out = {}
+    tasks_by_path = defaultdict(set)
+    for path, _, ref, _, _, _, depth in executables(folder):
+        if depth > 0 and ref is not None:
+            tasks_by_path[path].add(ref)
+    for path, tasks in tasks_by_path.items():
+        state = {}
+
+        def go(t):
+            if t in state:
+                return None if state[t] == "visiting" else state[t]
+            state[t] = "visiting"
+            preds = incoming.get((path, t), [])
+            vals = [go(p) if p in tasks else 0 for p in preds]
+            state[t] = None if any(v is None for v in vals) else (1 + max(vals) if vals else 0)
+            return state[t]
+
+        for t in tasks:
+            out[(path, t)] = go(t)
+    return out
+
+
+# --- parameters ------------------------------------------------------------------------
+
+def parameter_docs(folder):
+    out = {}
+    for r in rows(folder, "param_files"):
+        root = parse(decode(r["content"]) if r["content"] else None)
+        if root is not None:
+            out[r["path"]] = root
+    return out
+
+
+def _properties(param):
+    out = []
+    for holder in param:
+        if local(holder.tag) == "Properties":
+            out.extend(p for p in holder if local(p.tag) == "Property")
+    return out
+
+
+def project_parameters(folder):
+    out = []
+    for path, root in parameter_docs(folder).items():
+        for el in root.iter(f"{{{SSIS}}}Parameter"):
+            props = {}
+            for p in _properties(el):
+                props.setdefault(attrs(p).get("Name"), p.text)
+            sensitive = props.get("Sensitive") == "1"
+            value = "***" if sensitive else nz(props.get("Value"))
+            out.append((path, path.split("/")[-2], attrs(el).get("Name"), value, sensitive, props.get("DataType")))
+    return out
+
+
+def parameter_tokens(params):
+    out = []
+    for path, _, name, value, sensitive, _ in params:
+        if value is None or sensitive:
+            continue
+        for i, tok in enumerate(value.split(";"), start=1):
+            out.append((path, name, i, tok))
+    return out
+
+
+def connection_catalog(params):
+    per_param = defaultdict(list)
+    for idx, (path, project, name, value, sensitive, _) in enumerate(params):
+        if value is None or sensitive:
+            continue
+        for tok in value.split(";"):
+            if "=" in tok:
+                k, v = tok.split("=", 1)
+                per_param[(idx, project)].append((k.strip(" ").lower(), v.strip(" ")))
+    counts = defaultdict(int)
+    for (_, project), kvs in per_param.items():
+        def first(keys):
+            for k, v in kvs:
+                if k in keys:
+                    return v
+            return None
+        if not any(k in ("data source", "server") for k, _ in kvs):
+            continue
+        counts[(project, first(("data source", "server")), first(("initial catalog", "database")),
+                first(("provider",)))] += 1
+    return counts
+
+
+# --- procedures and SQL references -----------------------------------------------------------
+
+def procedure_bodies(folder):
+    out = []
+    for r in rows(folder, "procedure_files"):
+        name = r["path"].split("/")[-1]
+        m = re.search(r"sp[a-zA-Z_]+", name)
+        out.append((r["path"], name, m.group(0) if m else None, decode(r["content"])))
+    return out
+
+
+_C = r"[ _@A-Za-z0-9.\[\]]+"
+RE_SQL = re.compile(r"FROM[ \t\n\x0b\f\r]+" + _C + r"|join[ _A-Za-z0-9.\[\]]+|insert[ \t\n\x0b\f\r]+into[ \t\n\x0b\f\r]+"
+                    + _C + r"|declare" + _C + r"|update[ \t\n\x0b\f\r]+" + _C, re.IGNORECASE | re.ASCII)
+
+
+def sql_references(text):
+    out = set()
+    if text is None:
+        return out
+    for m in RE_SQL.finditer(text):
+        hit = m.group(0)
+        d = re.search(r"([a-zA-Z0-9_\[\]]+)\.", hit)
+        out.add((hit, d.group(1) if d else "No db found"))
+    return out
+
+
+def component_properties(folder):
+    out = []
+    for path, (_, root) in corpus(folder).items():
+        pos = 0
+        for el, parent, anc in walk(root):
+            if el.tag != "property" or parent is None or parent.tag != "properties":
+                continue
+            if len(anc) < 2 or anc[-2].tag != "component":
+                continue
+            if el.text:
+                out.append((path, package_id(path), pos, attrs(el).get("name"), el.text))
+                pos += 1
+    return out
+
+
+def statement_fingerprint(sql):
+    s = sql.lower()
+    s = re.sub(r"'[^']*'", "?", s)
+    s = re.sub(r"(?<![A-Za-z0-9_])[0-9]+", "0", s)
+    s = re.sub(r"[ \t\n\x0b\f\r]+", " ", s)
+    return s.strip(" ")
+
+
+# --- jobs --------------------------------------------------------------------------------
+
+def job_rows(folder):
+    import json
+    out = []
+    for r in rows(folder, "job_manifests"):
+        try:
+            obj = json.loads(r["content"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for job, spec in obj.items():
+            spec = spec if isinstance(spec, dict) else {}
+            deps = spec.get("depends_on")
+            deps = [] if deps is None else [deps] if isinstance(deps, str) else list(deps)
+            pkg = spec.get("package_name")
+            src = spec.get("source")
+            out.append((r["path"], job, pkg if isinstance(pkg, str) else None, deps,
+                        src if isinstance(src, str) else None))
+    return out
