@@ -90,3 +90,28 @@ def job_audit(jobs: DataFrame, contents: DataFrame) -> DataFrame:
         (~F.coalesce("_found", F.lit(False))).alias("package_missing"),
         F.col("level").cast("int").alias("level"),
     )
+
+
+# SQL stating the job rows over the manifest table: UTF-8 JSON objects only, the
+# last of repeated keys, and depends_on widened to a list.
+JOB_ROWS_SQL = """
+WITH texts AS (
+  SELECT path, TRY(decode(content)) AS t FROM job_manifests
+), objs AS (
+  SELECT path, CAST(t AS JSON) AS j FROM texts
+  WHERE t IS NOT NULL AND json_valid(t) AND json_type(CAST(t AS JSON)) = 'OBJECT'
+), entries AS (
+  SELECT o.path, e.key, e.value, e.id FROM objs AS o, json_each(o.j) AS e
+), latest AS (
+  SELECT path, key, arg_max(value, id) AS spec FROM entries GROUP BY path, key
+)
+SELECT path AS manifest,
+       key AS job_name,
+       CASE WHEN json_type(spec -> 'package_name') = 'VARCHAR' THEN spec ->> 'package_name' END AS package_name,
+       CASE json_type(spec -> 'depends_on')
+            WHEN 'VARCHAR' THEN [spec ->> 'depends_on']
+            WHEN 'ARRAY' THEN CAST(spec -> 'depends_on' AS VARCHAR[])
+            ELSE CAST([] AS VARCHAR[]) END AS depends_on,
+       CASE WHEN json_type(spec -> 'source') = 'VARCHAR' THEN spec ->> 'source' END AS source
+FROM latest
+"""
