@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dtslens.functions import text as tx
 from dtslens.operators.joins import salted_join
+from dtslens.operators.workflow import dag_levels
 from dtslens.session import cut_lineage
 
 
@@ -139,3 +140,22 @@ def root_tree(tree: DataFrame, roots: DataFrame) -> DataFrame:
     bare = roots.join(tree.select("path").distinct(), "path", "left_anti").select(
         "path", F.lit(None).cast("string").alias("child_path"), F.lit(None).cast("string").alias("grandchild_path"))
     return kept.unionByName(bare)
+
+
+def migration_waves(corpus_paths: DataFrame, calls: DataFrame) -> DataFrame:
+    """Wave of each corpus package in a bottom-up migration order.
+
+    A package that calls no other known package is wave 0; otherwise its wave is
+    1 + the greatest wave among the known packages it calls, so everything a
+    package needs has moved in an earlier wave.  Self-calls and calls to files
+    outside the corpus do not hold a package back.  Packages on a call cycle,
+    or calling into one, get NULL: the cycle has to move as one unit.
+    Levels are settled in rounds of joins (see ``workflow.dag_levels``).
+    """
+    known = corpus_paths.select(F.col("path").alias("pred"))
+    edges = calls.filter(F.col("child_known") & (F.col("parent_path") != F.col("child_path"))).select(
+        F.lit(0).alias("_g"), F.col("parent_path").alias("node"), F.col("child_path").alias("pred"))
+    edges = edges.join(known, "pred", "left_semi")
+    vertices = corpus_paths.select(F.lit(0).alias("_g"), F.col("path").alias("node"))
+    levels = dag_levels(vertices, edges, ["_g"])
+    return levels.select(F.col("node").alias("path"), F.col("level").cast("int").alias("wave"))

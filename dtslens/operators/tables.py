@@ -93,3 +93,23 @@ def impact_analysis(corpus, table: str) -> DataFrame:
     job_hits = contents.select(F.col("package_path").alias("path"), "job_name").join(flagged, "path")
     return flagged.select("path", F.lit(None).cast("string").alias("job_name"), "direct").unionByName(
         job_hits.select("path", "job_name", "direct"))
+
+
+def table_usage(accesses: DataFrame) -> DataFrame:
+    """Per table: how many packages read it and how many write it, directly or through procedures.
+
+    ``accesses`` is the table-lineage report.  Names are compared in lower case.
+    A table written by some packages and read by others marks a hand-off that
+    fixes the order of a migration.  Readers and writers are counted, never
+    paired, so a table that every package touches costs no more than any other.
+    """
+    def low(c):
+        return F.lower(F.col(c))
+
+    keyed = accesses.select(
+        low("database").alias("database"), low("schema").alias("schema"), low("table").alias("table"),
+        "path", "access")
+    return keyed.groupBy("database", "schema", "table").agg(
+        F.count_distinct(F.when(F.col("access") == "read", F.col("path"))).alias("n_readers"),
+        F.count_distinct(F.when(F.col("access") == "write", F.col("path"))).alias("n_writers"),
+    )

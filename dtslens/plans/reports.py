@@ -279,6 +279,12 @@ def table_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return build(Corpus(spark, folder))
 
 
+def table_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Packages reading and writing each table, from the clean table lineage."""
+    from dtslens.operators.tables import table_lineage as build, table_usage as usage
+    return usage(build(Corpus(spark, folder)))
+
+
 def impact_analysis(spark: SparkSession, folder: str, table: str = "calendar") -> DataFrame:
     """Packages and jobs touching a table directly or through procedures and calls."""
     from dtslens.operators.tables import impact_analysis as build
@@ -318,6 +324,12 @@ def graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return graph.graph_nodes(c.corpus_paths(), c.calls())
 
 
+def migration_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Bottom-up migration wave of each package: called packages move first."""
+    c = Corpus(spark, folder)
+    return graph.migration_waves(c.corpus_paths(), c.calls())
+
+
 def call_graph_build(spark: SparkSession, folder: str) -> DataFrame:
     """Two-hop tree of the root packages (see also the call-graph job)."""
     c = Corpus(spark, folder)

@@ -309,3 +309,34 @@ def test_file_validation(spark, folder):
                 want[key] = why
     got = {(r.source, r.path, r.modified_at): r.reason for r in reports.file_validation(spark, folder).collect()}
     assert got == want
+
+
+def test_migration_waves(spark, folder):
+    paths = set(brute.corpus(folder))
+    children = defaultdict(set)
+    for a, _, c, _ in brute.package_calls(folder):
+        if c in paths and c != a:
+            children[a].add(c)
+    state = {}
+
+    def wave(p):
+        if p in state:
+            return None if state[p] == "visiting" else state[p]
+        state[p] = "visiting"
+        vals = [wave(c) for c in children[p]]
+        state[p] = None if any(v is None for v in vals) else (1 + max(vals) if vals else 0)
+        return state[p]
+
+    got = {r.path: r.wave for r in reports.migration_waves(spark, folder).collect()}
+    assert got == {p: wave(p) for p in paths}
+
+
+def test_table_usage_counts_lineage(spark, folder):
+    readers, writers = defaultdict(set), defaultdict(set)
+    for r in reports.table_lineage(spark, folder).collect():
+        key = tuple(None if v is None else v.lower() for v in (r.database, r.schema, r.table))
+        (readers if r.access == "read" else writers)[key].add(r.path)
+    want = {k: (len(readers[k]), len(writers[k])) for k in set(readers) | set(writers)}
+    got = {(r.database, r.schema, r.table): (r.n_readers, r.n_writers)
+           for r in reports.table_usage(spark, folder).collect()}
+    assert got == want
