@@ -40,10 +40,21 @@ class Corpus:
         return self._once("packages", lambda: docs.package_table(self.landing.package_files()).drop("content"))
 
     def documents(self) -> DataFrame:
-        """The corpus: current, in-scope packages that decode and parse."""
-        return self._once("documents", lambda: self.packages().filter(
-            F.col("in_scope") & F.col("parse_ok")).select("path", "project", "file_name", "package_id", "text"),
-            cut=False)
+        """The corpus: current, in-scope packages that decode and parse.
+
+        Scope depends on the path alone, so out-of-scope rows (archives, other
+        extensions) are dropped before the current-version merge and never
+        shuffled, decoded or parsed.  When the full package table was already
+        built in this corpus, it is reused instead.
+        """
+        def build():
+            if "packages" in self._memo:
+                table = self._memo["packages"]
+            else:
+                table = docs.package_table(self.landing.package_files().filter(docs.in_scope("path")))
+            return table.filter(F.col("in_scope") & F.col("parse_ok")).select(
+                "path", "project", "file_name", "package_id", "text")
+        return self._once("documents", build, cut="packages" not in self._memo)
 
     def corpus_paths(self) -> DataFrame:
         return self.documents().select("path", "project", "package_id")
