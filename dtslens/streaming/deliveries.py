@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dtslens.session import checkpoint_dir
-from dtslens.sources.landing import FILE_COLUMNS
+from dtslens.streaming import file_table_stream
 
 LATE_AFTER_HOURS = 24
 WATERMARK = "14 days"
@@ -56,9 +56,7 @@ def run_late_deliveries(spark: SparkSession, source_folder: str, table: str = "p
     base = f"{checkpoint_dir(spark).rstrip('/')}/dtslens-streams/late_deliveries/{run}"
     sink = sink or f"{base}/result"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    schema = spark.read.parquet(f"{source_folder}/{table}.parquet").select(*FILE_COLUMNS).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(source_folder))
+    stream = file_table_stream(spark, source_folder, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(

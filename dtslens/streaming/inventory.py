@@ -26,7 +26,7 @@ from dtslens.functions import text as tx
 from dtslens.operators import documents as docs
 from dtslens.operators import inventory as inv
 from dtslens.session import checkpoint_dir, cut_lineage
-from dtslens.sources.landing import FILE_COLUMNS
+from dtslens.streaming import file_table_stream
 
 _KEY = ["path", "modified_at", "landed_at", "digest"]
 
@@ -88,10 +88,8 @@ def run_incremental_inventory(spark: SparkSession, source_folder: str, table: st
     base = f"{checkpoint_dir(spark).rstrip('/')}/dtslens-streams/incremental_inventory/{uuid.uuid4().hex}"
     state = state or f"{base}/state"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    schema = spark.read.parquet(f"{source_folder}/{table}.parquet").select(*FILE_COLUMNS).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_folder))
-    q = (stream.select(*FILE_COLUMNS).writeStream.foreachBatch(lambda df, i: apply_batch(df, i, state))
+    stream = file_table_stream(spark, source_folder, table, files_per_batch)
+    q = (stream.writeStream.foreachBatch(lambda df, i: apply_batch(df, i, state))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return current_inventory(spark, state)
