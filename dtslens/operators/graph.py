@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dtslens.functions import text as tx
-from dtslens.operators.joins import salted_join
+from dtslens.operators.joins import lookup, salted_join
 from dtslens.operators.workflow import dag_levels
-from dtslens.session import cut_lineage
+from dtslens.session import checkpoint_round
 
 
 def package_calls(docs: DataFrame, corpus_paths: DataFrame) -> DataFrame:
@@ -95,18 +95,20 @@ def reachability(edges: DataFrame, src: str = "parent", dst: str = "child") -> D
     from which pairs already reached are removed.  The walk stops when a round
     finds nothing new, so cycles end.
     """
-    e = cut_lineage(edges.select(F.col(src).alias("_via"), F.col(dst).alias("_next")).distinct())
-    frontier = cut_lineage(e.select(F.col("_via").alias("root_path"), F.col("_next").alias("descendant_path"),
-                                    F.lit(1).alias("min_depth")))
+    e = checkpoint_round(edges.select(F.col(src).alias("_via"), F.col(dst).alias("_next")).distinct())
+    # The edge table is broadcast to the frontier when its size is proven small.
+    via = lookup(e)
+    frontier = checkpoint_round(e.select(
+        F.col("_via").alias("root_path"), F.col("_next").alias("descendant_path"), F.lit(1).alias("min_depth")))
     reached = frontier
     depth = 1
     while True:
         depth += 1
-        step = frontier.join(e, frontier.descendant_path == e._via).select(
+        step = frontier.join(via, frontier.descendant_path == via._via).select(
             "root_path", F.col("_next").alias("descendant_path")).distinct()
-        new = cut_lineage(step.join(reached.select("root_path", "descendant_path"),
-                                    ["root_path", "descendant_path"], "left_anti")
-                          .withColumn("min_depth", F.lit(depth)))
+        new = checkpoint_round(
+            step.join(reached.select("root_path", "descendant_path"), ["root_path", "descendant_path"], "left_anti")
+            .withColumn("min_depth", F.lit(depth)))
         if new.isEmpty():
             break
         # Every piece of the union is a checkpoint, so the plan stays one union deep per round.

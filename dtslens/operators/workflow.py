@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dtslens.functions import text as tx
 from dtslens.functions.ordering import package_stages
 from dtslens.operators.inventory import executable_nodes
-from dtslens.session import cut_lineage
+from dtslens.session import checkpoint_round
 
 # Elements the precedence and activity reports read.
 WORKFLOW_TAGS = frozenset({"Executable", "PrecedenceConstraints"})
@@ -111,18 +111,19 @@ def dag_levels(vertices: DataFrame, edges: DataFrame, keys: list[str]) -> DataFr
     when none is found, so members of cycles and what depends on them stay NULL.
     """
     k = keys + ["node"]
-    e = cut_lineage(edges.select(*keys, "node", "pred").distinct())
+    e = checkpoint_round(edges.select(*keys, "node", "pred").distinct())
     v = vertices.select(*k).distinct()
-    done = cut_lineage(v.join(e.select(*k), k, "left_anti").withColumn("level", F.lit(0)))
+    done = checkpoint_round(v.join(e.select(*k), k, "left_anti").withColumn("level", F.lit(0)))
     while True:
         open_edges = e.join(done.select(*k), k, "left_anti")
         settled = done.select(*keys, F.col("node").alias("pred"), F.col("level").alias("_pl"))
         ready = open_edges.join(settled, keys + ["pred"], "left").groupBy(*k).agg(
             F.count_if(F.col("_pl").isNull()).alias("_missing"), F.max("_pl").alias("_mx"))
-        new = cut_lineage(ready.filter(F.col("_missing") == 0).select(*k, (F.col("_mx") + 1).alias("level")))
+        new = checkpoint_round(ready.filter(F.col("_missing") == 0).select(*k, (F.col("_mx") + 1).alias("level")))
         if new.isEmpty():
             break
-        done = cut_lineage(done.unionByName(new))
+        # Both pieces are checkpoints, so the plan stays one union deep per round.
+        done = done.unionByName(new)
     return v.join(done, k, "left")
 
 

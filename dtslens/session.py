@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +35,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and return the copy.
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     Used where one parsed table feeds several branches of a plan, and after
     every round of an iterative graph walk, so a lost executor replays at most
-    one step instead of the whole lineage.
+    one step instead of the whole lineage.  A Parquet table, unlike an RDD
+    checkpoint, keeps column pruning and filter pushdown for every reader: a
+    report that needs two columns of the inventory reads only those two.
+    Each call writes a fresh folder, so a retried job never reads a partial
+    table of an earlier attempt.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/dtslens-stages/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def checkpoint_round(df: DataFrame) -> DataFrame:
+    """Materialise one round of an iterative job into the reliable checkpoint folder.
+
+    Rounds of graph walks are narrow tables that the next round reads whole,
+    so a reliable RDD checkpoint (no table commit per round) is the cheaper cut.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
