@@ -462,3 +462,78 @@ def job_rows(folder):
             out.append((r["path"], job, pkg if isinstance(pkg, str) else None, deps,
                         src if isinstance(src, str) else None))
     return out
+
+
+# --- versions, components and lookups ------------------------------------------------------
+
+def versions_by_rank(folder, table="package_files"):
+    """Per path, the best row of each distinct modified_at, newest first."""
+    best = defaultdict(dict)
+    for r in rows(folder, table):
+        key = (r["landed_at"], r["content"])
+        cur = best[r["path"]].get(r["modified_at"])
+        if cur is None or key > (cur["landed_at"], cur["content"]):
+            best[r["path"]][r["modified_at"]] = r
+    return {p: [v[m] for m in sorted(v, reverse=True)] for p, v in best.items()}
+
+
+def exec_set(root):
+    out = set()
+    for el in root.iter():
+        if is_inventory_executable(el):
+            a = attrs(el)
+            ref = nz(a.get("refId"))
+            if ref is not None:
+                out.add((ref, nz(a.get("ExecutableType"))))
+    return out
+
+
+def dataflow_components(folder):
+    out = []
+    for path, (_, root) in corpus(folder).items():
+        for el in root.iter():
+            if not is_inventory_executable(el):
+                continue
+            a = attrs(el)
+            typ = nz(a.get("ExecutableType"))
+            if typ is None or typ.lower() != "microsoft.pipeline":
+                continue
+            pos = 0
+            for od in el:
+                if local(od.tag) != "ObjectData":
+                    continue
+                for pl in od:
+                    if local(pl.tag) != "pipeline":
+                        continue
+                    for comps in pl:
+                        if local(comps.tag) != "components":
+                            continue
+                        for comp in comps:
+                            if local(comp.tag) != "component":
+                                continue
+                            ca = attrs(comp)
+                            out.append((path, nz(a.get("refId")), pos, nz(ca.get("componentClassID")),
+                                        nz(ca.get("contactInfo")), nz(ca.get("description")), nz(ca.get("name"))))
+                            pos += 1
+    return out
+
+
+def task_rows(folder):
+    """(path, ref_id, executable_type, sql_text) of every executable that is not a pipeline with ObjectData."""
+    out = []
+    for path, (_, root) in corpus(folder).items():
+        for el in root.iter():
+            if not is_inventory_executable(el):
+                continue
+            a = attrs(el)
+            typ = nz(a.get("ExecutableType"))
+            data = [c for c in el if c.tag == f"{{{DTS}}}ObjectData"]
+            if typ is not None and typ.lower() == "microsoft.pipeline" and data:
+                continue
+            sql = None
+            for od in data:
+                for st in od:
+                    if local(st.tag) == "SqlTaskData" and sql is None:
+                        sql = nz(attrs(st).get("SqlStatementSource"))
+            out.append((path, nz(a.get("refId")), typ, sql))
+    return out
