@@ -49,25 +49,35 @@ _ARROW_NODE_SCHEMA = pa.schema([
 _BATCH_ROWS = 20_000
 
 
-def current_versions(files: DataFrame) -> DataFrame:
+def latest_rows(files: DataFrame) -> DataFrame:
     """One row per path: the version with the greatest ``modified_at``.
 
     Ties go to the greatest ``landed_at``, then the greatest content bytes, so
-    the result does not depend on arrival order.  Exact repeats collapse.
-    ``versions`` counts distinct ``modified_at`` values.  The maximum of a
-    struct is a partial aggregate, so repeated versions of a hot path are
-    reduced map-side before the shuffle, and the content crosses exactly one
-    shuffle.  The version count is a separate aggregate over the narrow keys
-    only (a distinct count next to the content would shuffle the content twice);
-    both sides come out hash-partitioned by path, so joining them adds no
-    exchange.
+    the result does not depend on arrival order, and exact repeats collapse.
+    The maximum of a struct is a partial aggregate, so repeated versions of a
+    hot path are reduced map-side and the content crosses exactly one shuffle.
+    The maximum is associative: folding new rows into an earlier winner gives
+    the winner of all rows, which is what an upsert needs.
     """
     latest = F.max(F.struct("modified_at", "landed_at", "content", "length")).alias("cur")
-    winners = files.groupBy("path").agg(latest)
-    versions = files.select("path", "modified_at").distinct().groupBy("path").agg(
-        F.count("*").alias("versions"))
-    return winners.join(versions, "path").select(
-        "path", "cur.modified_at", "cur.landed_at", "cur.length", "cur.content", "versions")
+    return files.groupBy("path").agg(latest).select(
+        "path", "cur.modified_at", "cur.landed_at", "cur.length", "cur.content")
+
+
+def version_counts(stamps: DataFrame) -> DataFrame:
+    """``versions`` per path: distinct ``modified_at`` values, from (path, modified_at) rows."""
+    return stamps.select("path", "modified_at").distinct().groupBy("path").agg(F.count("*").alias("versions"))
+
+
+def current_versions(files: DataFrame) -> DataFrame:
+    """One row per path: its latest version (see ``latest_rows``) and ``versions``, the
+    number of distinct ``modified_at`` values.
+
+    The version count is a separate aggregate over the narrow keys only (a
+    distinct count next to the content would shuffle the content twice); both
+    sides come out hash-partitioned by path, so joining them adds no exchange.
+    """
+    return latest_rows(files).join(version_counts(files), "path")
 
 
 def with_folder_keys(df: DataFrame, extension: str = ".dtsx") -> DataFrame:
@@ -91,13 +101,13 @@ def xml_problem_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: xml_problem(t) if isinstance(t, str) else "undecodable")
 
 
-def package_table(files: DataFrame, extension: str = ".dtsx") -> DataFrame:
-    """Current package versions with folder keys, decoded text and flags.
+def describe_packages(current: DataFrame, extension: str = ".dtsx") -> DataFrame:
+    """Folder keys, decoded text and flags for one current row per path.
 
     ``problem`` says why the current content is unusable (NULL when it parses);
     ``parse_ok`` is true when it decodes and is well-formed XML.
     """
-    cur = with_folder_keys(current_versions(files), extension)
+    cur = with_folder_keys(current, extension)
     cur = cur.withColumn("text", tx.decoded_text("content"))
     cur = cur.withColumn("problem", F.when(F.length("content") == 0, F.lit("empty"))
                          .otherwise(xml_problem_udf("text")))
@@ -107,6 +117,11 @@ def package_table(files: DataFrame, extension: str = ".dtsx") -> DataFrame:
     })
 
 
+def package_table(files: DataFrame, extension: str = ".dtsx") -> DataFrame:
+    """Current package versions of a file table with folder keys, decoded text and flags."""
+    return describe_packages(current_versions(files), extension)
+
+
 def current_packages(files: DataFrame) -> DataFrame:
     """Report columns of the package table."""
     return package_table(files).select(
@@ -115,16 +130,6 @@ def current_packages(files: DataFrame) -> DataFrame:
     )
 
 
-def corpus_documents(files: DataFrame, extension: str = ".dtsx") -> DataFrame:
-    """Current, in-scope versions with decoded text, before parsing.
-
-    Parse success is decided by the shredder itself: a document that does not
-    parse yields no node rows, so it drops out of every node-based report.
-    """
-    cur = current_versions(files.filter(in_scope("path", extension)))
-    return with_folder_keys(cur, extension).withColumn("text", tx.decoded_text("content"))
-
-
 def _shred_batches(tags, children_of):
     def run(batches):
         cols = {name: [] for name in _ARROW_NODE_SCHEMA.names}
@@ -174,6 +179,10 @@ def xml_nodes(docs: DataFrame, tags: Collection[str] | None = None,
     the element.  ``tags`` / ``children_of`` restrict the rows emitted (node ids
     are unaffected), which keeps the table small for reports that need only a
     few element kinds.  Documents that fail to parse give no rows.
+
+    Memory stays bounded per task: Spark hands the documents over in Arrow
+    batches capped by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
+    default), and node rows go back in batches of at most 20,000 rows.
     """
     fn = _shred_batches(frozenset(tags) if tags else None,
                         frozenset(children_of) if children_of else None)

@@ -12,12 +12,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dtslens.operators import documents as docs
 from dtslens.operators import files as fl
-from dtslens.operators import graph, jobs, lineage, scoring, workflow
+from dtslens.operators import graph, inventory, jobs, lineage, scoring, workflow
 from dtslens.plans.corpus import Corpus
-from dtslens.session import checkpoint_dir
+from dtslens.session import checkpoint_dir, cut_lineage
+from dtslens.sources.landing import FILE_COLUMNS, Landing
 
 OUTPUT_CONF = "spark.dtslens.output.dir"
 
@@ -44,29 +46,86 @@ def _write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def extract_inventory(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+# Layout of the parsed-document records the extraction job writes: a path and its elements.
+DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("nodes", T.ArrayType(T.StructType(docs.NODE_SCHEMA.fields[1:8]))),
+])
+
+
+def _parsed_documents(nodes: DataFrame) -> DataFrame:
+    """One record per package holding its elements in document order.
+
+    A group holds the elements of one document, so it is never larger than the
+    document itself.
+    """
+    by_id = lambda a, b: F.when(a["node_id"] < b["node_id"], -1).when(a["node_id"] > b["node_id"], 1).otherwise(0)
+    return nodes.groupBy("path").agg(
+        F.array_sort(F.collect_list(F.struct(*docs.NODE_COLUMNS[1:])), by_id).alias("nodes"))
+
+
+def extract_inventory(spark: SparkSession, folder: str, out: str | None = None,
+                      previous: str | None = None) -> DataFrame:
     """Read package files, keep the corpus, parse it and write the task inventory.
 
-    Writes ``packages`` (current versions keyed by path, with decoded text),
-    ``quarantine`` (current in-scope versions that do not decode or parse, with
-    the reason), ``documents`` (one JSON record per package holding its parsed
-    elements) and ``inventory`` (partitioned by project).  Returns the inventory.
+    Writes into ``out``:
+
+    * ``packages``: the package table, one current version per path (raw
+      content, decoded text, folder keys, scope and parse flags);
+    * ``package_versions``: the distinct (path, modified_at) seen, for version counts;
+    * ``quarantine``: current in-scope versions that do not decode or parse, with the reason;
+    * ``documents``: one JSON record per corpus package with its parsed elements;
+    * ``inventory``: the task inventory, partitioned by project.
+
+    With ``previous`` (the ``out`` folder of an earlier run) the new file rows
+    are upserted into that run's package table: per path the greatest version
+    of old and new rows wins, by the same rule as a full build.  Only paths
+    whose current version changed are parsed again; the inventory rows and
+    parsed documents of the others are carried over.  Returns the inventory.
     """
     out = out or run_folder(spark, "extract_inventory")
-    c = Corpus(spark, folder)
-    packages = c.packages()
-    _write_parquet(packages, f"{out}/packages")
+    files = Landing(spark, folder).package_files()
+    if previous is None:
+        stamps = files.select("path", "modified_at").distinct()
+        current = docs.latest_rows(files)
+    else:
+        old = spark.read.parquet(f"{previous}/packages").select(*FILE_COLUMNS)
+        stamps = spark.read.parquet(f"{previous}/package_versions").unionByName(
+            files.select("path", "modified_at")).distinct()
+        current = docs.latest_rows(old.unionByName(files.select(*FILE_COLUMNS)))
+    stamps = _write_parquet(stamps, f"{out}/package_versions")
+    table = docs.describe_packages(current.join(docs.version_counts(stamps), "path"))
+    packages = _write_parquet(table, f"{out}/packages")
     quarantine = packages.filter(F.col("in_scope") & ~F.col("parse_ok")).select(
         "path", "modified_at", "landed_at", "length", F.col("problem").alias("reason"))
     _write_parquet(quarantine, f"{out}/quarantine")
-    nodes = c.nodes()
-    by_id = lambda a, b: F.when(a["node_id"] < b["node_id"], -1).when(a["node_id"] > b["node_id"], 1).otherwise(0)
-    parsed = nodes.groupBy("path").agg(
-        F.array_sort(F.collect_list(F.struct(*docs.NODE_COLUMNS[1:])), by_id).alias("nodes"))
+
+    corpus = packages.filter(F.col("in_scope") & F.col("parse_ok"))
+    if previous is None:
+        changed = corpus
+    else:
+        # A path is unchanged when its winner is the very row of the earlier table.
+        before = spark.read.parquet(f"{previous}/packages").select(
+            "path", F.struct("modified_at", "landed_at", "content").alias("_before"))
+        flagged = corpus.join(before, "path", "left").withColumn(
+            "_same", F.coalesce(F.struct("modified_at", "landed_at", "content") == F.col("_before"), F.lit(False)))
+        changed = flagged.filter(~F.col("_same")).drop("_before", "_same")
+        unchanged = flagged.filter(F.col("_same")).select("path")
+
+    nodes = cut_lineage(docs.xml_nodes(changed.select("path", "text")))
+    parsed = _parsed_documents(nodes)
+    inv = inventory.inventory(nodes.filter(F.col("tag").isin(*inventory.INVENTORY_TAGS)))
+    if previous is not None:
+        kept_docs = spark.read.schema(DOCUMENT_SCHEMA).json(f"{previous}/documents").join(
+            unchanged, "path", "left_semi")
+        parsed = parsed.unionByName(kept_docs)
+        kept_rows = spark.read.parquet(f"{previous}/inventory").join(unchanged, "path", "left_semi").select(
+            *inventory.INVENTORY_COLUMNS)
+        inv = inv.unionByName(kept_rows)
     _write_json(parsed, f"{out}/documents")
-    inv = c.inventory().withColumn("project", docs.tx.project_of("path"))
-    written = _write_parquet(inv, f"{out}/inventory", partition_by="project")
-    return written.select(*[col for col in c.inventory().columns])
+    written = _write_parquet(inv.withColumn("project", docs.tx.project_of("path")), f"{out}/inventory",
+                             partition_by="project")
+    return written.select(*inventory.INVENTORY_COLUMNS)
 
 
 def migration_scoring(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

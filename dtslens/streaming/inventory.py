@@ -48,7 +48,7 @@ def winners(versions: DataFrame) -> DataFrame:
 def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Fold one micro-batch of file rows into the state folders."""
     spark = batch.sparkSession
-    best = docs.current_versions(batch).select("path", "modified_at", "landed_at", "content")
+    best = docs.latest_rows(batch).select("path", "modified_at", "landed_at", "content")
     best = best.withColumn("digest", F.sha2("content", 256))
     previous = _read_state(spark, f"{state}/versions", before=batch_id)
     if previous is not None:
