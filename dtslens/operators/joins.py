@@ -85,5 +85,5 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     salt = F.when(is_hot, F.pmod(F.xxhash64(*cols), F.lit(buckets))).otherwise(F.lit(0))
     spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     b = big.withColumn("_salt", salt.cast("int"))
-    s = small.withColumn("_salt", F.explode(spread).cast("int"))
+    s = small.withColumn("_salt", F.explode(spread))
     return b.join(s, [key, "_salt"], how).drop("_salt")
