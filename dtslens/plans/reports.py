@@ -413,6 +413,15 @@ def job_contents(spark: SparkSession, folder: str) -> DataFrame:
     return _job_contents(Corpus(spark, folder))
 
 
+def job_effort(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolled-up migration score, hours and days of the package behind every job."""
+    c = Corpus(spark, folder)
+    contents = _job_contents(c)
+    targets = contents.filter(F.col("package_path").isNotNull()).select(F.col("package_path").alias("path"))
+    totals = scoring.reach_totals(targets, c.package_scores(), c.reach(), c.corpus_paths())
+    return scoring.job_effort(contents, totals, c.landing.effort_bands())
+
+
 def job_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Self references, unknown upstream jobs, missing packages and level of every job."""
     c = Corpus(spark, folder)

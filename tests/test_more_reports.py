@@ -254,3 +254,31 @@ def test_quantiles_and_approximate_counts(spark, folder):
     for p, vals in exact.items():
         k = len(vals)
         assert abs(approx[p] - k) <= (1 if k < 20 else 0.05 * k)
+
+
+def test_job_effort(spark, folder):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    weights = {r["executable_type"]: r["difficulty"] for r in brute.rows(folder, "executable_weights")}
+    scores = {p: s for (p, _), s in brute.package_scores(brute.inventory(folder), weights).items()}
+    paths = set(brute.corpus(folder))
+    reach = brute.reach({(a, c) for a, _, c, _ in brute.package_calls(folder)})
+    bands = brute.rows(folder, "effort_bands")
+    want = {}
+    for r in reports.job_contents(spark, folder).collect():
+        p = r.package_path
+        if p is None:
+            want[(r.manifest, r.job_name)] = (None, None, None, None)
+            continue
+        members = {p} | {d for (x, d) in reach if x == p and d in paths}
+        total = sum(scores.get(m, 0) for m in members)
+        band = [b for b in bands if b["lo_score"] <= total and (b["hi_score"] is None or total < b["hi_score"])]
+        if band:
+            hours = int(Decimal(repr(total * band[0]["hours_per_point"])).quantize(Decimal(1), ROUND_HALF_UP))
+            days = max(Decimal("0.5"), (Decimal(hours) / 6).quantize(Decimal("0.1"), ROUND_HALF_UP))
+        else:
+            hours = days = None
+        want[(r.manifest, r.job_name)] = (p, total, hours, days)
+    got = {(r.manifest, r.job_name): (r.package_path, r.total_score, r.hours, r.days)
+           for r in reports.job_effort(spark, folder).collect()}
+    assert got == want
