@@ -6,7 +6,8 @@ already recorded for the path, so a late row with an older modified_at never
 replaces a newer one and a repeated delivery changes nothing.  For each new
 winner the batch writes, into folders named by batch id:
 
-* ``versions``   the winning version keys and content (the package table),
+* ``versions``   the winning version keys and content (the package table), written
+  last, so a batch counts as applied only once all its folders are complete,
 * ``inventory``  the inventory rows of that version, tagged with its key,
 * ``quarantine`` winners that do not decode or parse, with the reason.
 
@@ -39,35 +40,69 @@ def _read_state(spark: SparkSession, folder: str, before: int | None = None) ->
     return df.filter(F.col("batch_id") < before) if before is not None else df
 
 
-def winners(versions: DataFrame) -> DataFrame:
-    """Latest recorded version key per path."""
-    best = versions.groupBy("path").agg(F.max(F.struct("modified_at", "landed_at", "content", "digest")).alias("w"))
-    return best.select("path", "w.modified_at", "w.landed_at", "w.content", "w.digest")
+def recorded_winners(versions: DataFrame) -> DataFrame:
+    """Current recorded version key per path: the record of the latest batch.
+
+    A batch records a version only when it beats everything recorded before
+    for that path, so the newest record is the winner, and finding it needs
+    only the narrow key columns, never the content.
+    """
+    best = versions.groupBy("path").agg(
+        F.max_by(F.struct("modified_at", "landed_at", "digest"), "batch_id").alias("w"))
+    return best.select("path", "w.modified_at", "w.landed_at", "w.digest")
+
+
+def _beats_recorded(best: DataFrame, previous: DataFrame) -> DataFrame:
+    """Rows of ``best`` that beat the recorded winner of their path.
+
+    Versions are ordered by modified_at, then landed_at, then content bytes.
+    The timestamps decide almost always; the recorded content is read only for
+    paths whose candidate ties the winner on both timestamps with other bytes.
+    """
+    old = recorded_winners(previous).select(
+        "path", F.col("modified_at").alias("_om"), F.col("landed_at").alias("_ol"), F.col("digest").alias("_od"))
+    j = best.join(old, "path", "left")
+    new_key = F.struct("modified_at", "landed_at")
+    old_key = F.struct(F.col("_om").alias("modified_at"), F.col("_ol").alias("landed_at"))
+    later = F.col("_om").isNull() | (new_key > old_key)
+    tied = (new_key == old_key) & (F.col("digest") != F.col("_od"))
+    keep = j.filter(later)
+    ties = j.filter(tied)
+    old_bytes = previous.select("path", F.col("modified_at").alias("_om"), F.col("landed_at").alias("_ol"),
+                                F.col("digest").alias("_od"), F.col("content").alias("_oc"))
+    won_ties = ties.join(old_bytes, ["path", "_om", "_ol", "_od"]).filter(F.col("content") > F.col("_oc"))
+    cols = ["path", "modified_at", "landed_at", "content", "digest"]
+    return keep.select(*cols).unionByName(won_ties.select(*cols))
 
 
 def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Fold one micro-batch of file rows into the state folders."""
+    """Fold one micro-batch of file rows into the state folders.
+
+    The version record is written last: it marks the batch as applied for
+    readers, and a replay of the batch rewrites all three of its folders.
+    """
     spark = batch.sparkSession
     best = docs.latest_rows(batch).select("path", "modified_at", "landed_at", "content")
     best = best.withColumn("digest", F.sha2("content", 256))
     previous = _read_state(spark, f"{state}/versions", before=batch_id)
     if previous is not None:
-        old = winners(previous).select("path", F.struct("modified_at", "landed_at", "content").alias("_old"))
-        best = best.join(old, "path", "left").filter(
-            F.col("_old").isNull() | (F.struct("modified_at", "landed_at", "content") > F.col("_old"))
-        ).drop("_old")
-    table = docs.with_folder_keys(best).withColumn("text", tx.decoded_text("content"))
-    table = table.withColumn("problem", F.when(F.length("content") == 0, F.lit("empty"))
-                             .otherwise(docs.xml_problem_udf("text")))
-    table = table.withColumn("in_scope", docs.in_scope("path"))
-    corpus = table.filter(F.col("in_scope") & F.col("problem").isNull())
-    nodes = cut_lineage(docs.xml_nodes(corpus, inv.INVENTORY_TAGS))
-    rows = inv.inventory(nodes).join(corpus.select(*_KEY), "path")
-    rows.write.mode("overwrite").parquet(f"{state}/inventory/batch_id={batch_id}")
-    table.filter(F.col("in_scope") & F.col("problem").isNotNull()).select(
-        *_KEY, F.col("problem").alias("reason")).write.mode("overwrite").parquet(
-        f"{state}/quarantine/batch_id={batch_id}")
-    best.write.mode("overwrite").parquet(f"{state}/versions/batch_id={batch_id}")
+        best = _beats_recorded(best, previous)
+    best = best.persist()
+    try:
+        table = docs.with_folder_keys(best).withColumn("text", tx.decoded_text("content"))
+        table = table.withColumn("problem", F.when(F.length("content") == 0, F.lit("empty"))
+                                 .otherwise(docs.xml_problem_udf("text")))
+        table = table.withColumn("in_scope", docs.in_scope("path"))
+        corpus = table.filter(F.col("in_scope") & F.col("problem").isNull())
+        nodes = cut_lineage(docs.xml_nodes(corpus, inv.INVENTORY_TAGS))
+        rows = inv.inventory(nodes).join(corpus.select(*_KEY), "path")
+        rows.write.mode("overwrite").parquet(f"{state}/inventory/batch_id={batch_id}")
+        table.filter(F.col("in_scope") & F.col("problem").isNotNull()).select(
+            *_KEY, F.col("problem").alias("reason")).write.mode("overwrite").parquet(
+            f"{state}/quarantine/batch_id={batch_id}")
+        best.write.mode("overwrite").parquet(f"{state}/versions/batch_id={batch_id}")
+    finally:
+        best.unpersist()
 
 
 def current_inventory(spark: SparkSession, state: str) -> DataFrame:
@@ -76,7 +111,7 @@ def current_inventory(spark: SparkSession, state: str) -> DataFrame:
     rows = _read_state(spark, f"{state}/inventory")
     if versions is None or rows is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in inv.INVENTORY_COLUMNS))
-    current = winners(versions).select(*_KEY)
+    current = recorded_winners(versions).select(*_KEY)
     return rows.join(current, _KEY, "left_semi").select(*inv.INVENTORY_COLUMNS)
 
 

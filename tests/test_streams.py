@@ -71,3 +71,33 @@ def test_late_deliveries_matches_whole_table(spark, odd, tmp_path):
     con.execute(f"CREATE VIEW package_files AS SELECT * FROM read_parquet('{odd}/package_files.parquet')")
     want = Counter((d, a, b, round(c, 9)) for d, a, b, c in con.execute(LATE_DELIVERIES_SQL).fetchall())
     assert got == want
+
+
+def test_candidates_against_recorded_winners(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from dtslens.streaming.inventory import _beats_recorded
+
+    t = [datetime(2026, 1, d) for d in range(1, 6)]
+    schema = "path string, modified_at timestamp_ntz, landed_at timestamp_ntz, content binary"
+    # Recorded versions: p1 was replaced in batch 1; its winner is (t2, t3, 'b').
+    previous = spark.createDataFrame([
+        ("p1", t[0], t[1], bytearray(b"a")), ("p1", t[1], t[2], bytearray(b"b")),
+        ("p2", t[2], t[2], bytearray(b"m")), ("p3", t[2], t[2], bytearray(b"m")),
+        ("p4", t[2], t[2], bytearray(b"m")),
+    ], schema).withColumn("digest", F.sha2("content", 256)).withColumn(
+        "batch_id", F.when((F.col("path") == "p1") & (F.col("modified_at") == t[0]), 0).otherwise(1))
+    candidates = spark.createDataFrame([
+        ("p1", t[0], t[4], bytearray(b"z")),   # older modification, landed late: loses
+        ("p2", t[2], t[2], bytearray(b"z")),   # ties both timestamps, greater bytes: wins
+        ("p3", t[2], t[2], bytearray(b"a")),   # ties both timestamps, smaller bytes: loses
+        ("p4", t[2], t[2], bytearray(b"m")),   # exact repeat: changes nothing
+        ("p5", t[0], t[0], bytearray(b"n")),   # new path: wins
+        ("p1", t[3], t[3], bytearray(b"c")),   # later modification: wins
+    ], schema).withColumn("digest", F.sha2("content", 256))
+    latest = candidates.groupBy("path").agg(F.max(F.struct("modified_at", "landed_at", "content", "digest")).alias("w"))
+    latest = latest.select("path", "w.*")
+    got = {(r.path, bytes(r.content)) for r in _beats_recorded(latest, previous).collect()}
+    assert got == {("p1", b"c"), ("p2", b"z"), ("p5", b"n")}
