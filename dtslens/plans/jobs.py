@@ -19,6 +19,7 @@ from dtslens.operators import files as fl
 from dtslens.operators import graph, inventory, jobs, lineage, scoring, workflow
 from dtslens.plans.corpus import Corpus
 from dtslens.session import checkpoint_dir, cut_lineage
+from dtslens.sources.csv import write_csv
 from dtslens.sources.landing import FILE_COLUMNS, Landing
 
 OUTPUT_CONF = "spark.dtslens.output.dir"
@@ -129,13 +130,23 @@ def extract_inventory(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def migration_scoring(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the per-type and per-package estimation reports and the effort estimate."""
+    """Write the per-type and per-package estimation reports and the effort estimate.
+
+    Each report is written as Parquet and, for spreadsheets, as CSV in its
+    reading order: estimations by package (descending) then estimation, scores
+    by package, efforts from the largest score down.  The order is applied
+    only at the sink, as one range-partitioned sort.
+    """
     out = out or run_folder(spark, "migration_scoring")
     c = Corpus(spark, folder)
     by_type = _write_parquet(c.score_by_type(), f"{out}/score_by_type")
     scores = _write_parquet(scoring.package_scores(by_type), f"{out}/package_scores")
-    effort = scoring.effort_estimate(scores, c.landing.effort_bands())
-    return _write_parquet(effort, f"{out}/effort_estimate")
+    effort = _write_parquet(scoring.effort_estimate(scores, c.landing.effort_bands()), f"{out}/effort_estimate")
+    write_csv(by_type.orderBy(F.desc("package_id"), "estimation", "executable_type", "path"),
+              f"{out}/csv/score_by_type")
+    write_csv(scores.orderBy("package_id", "path"), f"{out}/csv/package_scores")
+    write_csv(effort.orderBy(F.desc("score"), "package_id", "path"), f"{out}/csv/effort_estimate")
+    return effort
 
 
 def lineage_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -153,7 +164,8 @@ def call_graph_build(spark: SparkSession, folder: str, out: str | None = None) -
     """Write the call adjacency and the two-hop tree of root packages as JSON records."""
     out = out or run_folder(spark, "call_graph_build")
     c = Corpus(spark, folder)
-    _write_json(c.adjacency(), f"{out}/adjacency")
+    # Packages with the most children first, as a reader scans a call map.
+    _write_json(c.adjacency().orderBy(F.desc("n_children"), "path"), f"{out}/adjacency")
     tree = graph.root_tree(graph.dependency_tree(c.calls()), c.roots())
     _write_json(tree.groupBy("path").agg(
         F.sort_array(F.collect_list(F.struct("child_path", "grandchild_path"))).alias("children")),

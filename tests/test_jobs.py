@@ -37,3 +37,23 @@ def test_upsert_equals_full_build(spark, odd, tmp_path):
     nodes = docs.selectExpr("path", "size(nodes) AS n")
     counts = reports.xml_nodes(spark, odd).groupBy("path").count()
     assert {tuple(r) for r in nodes.collect()} == {tuple(r) for r in counts.collect()}
+
+
+def test_scoring_job_writes_ordered_reports(spark, odd, tmp_path):
+    from dtslens.sources.csv import read_csv
+
+    effort = jobs.migration_scoring(spark, odd, out=str(tmp_path / "score"))
+    want = Counter(tuple(r) for r in reports.effort_estimate(spark, odd).collect())
+    assert Counter(tuple(r) for r in effort.collect()) == want
+    csv = read_csv(spark, str(tmp_path / "score" / "csv" / "effort_estimate"),
+                   "path string, package_id string, score long, hours long, days decimal(12,1)")
+    rows = csv.collect()
+    assert Counter(tuple(r) for r in rows) == want
+    # Part files in name order hold the rows in report order.
+    import csv as pycsv
+    folder = tmp_path / "score" / "csv" / "effort_estimate"
+    ordered = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with open(part, newline="") as fh:
+            ordered.extend((-int(r["score"]), r["package_id"], r["path"]) for r in pycsv.DictReader(fh))
+    assert ordered == sorted(ordered) and len(ordered) == len(rows)
