@@ -103,3 +103,17 @@ def sensitive_value_audit(tokens: DataFrame) -> DataFrame:
     kv = _key_values(tokens)
     return kv.filter(F.col("key").isin(*SECRET_KEYS)).select(
         "path", "param_id", "parameter_name").distinct().select("path", "parameter_name")
+
+
+def wide_values(params: DataFrame, prefix: str = "value_") -> DataFrame:
+    """Parameter values split on ';' into columns ``value_1 .. value_N`` for export.
+
+    N is the largest number of tokens of any value, found by one aggregate;
+    shorter rows are padded with NULL.  Tokens are not trimmed, and a trailing
+    ';' gives an empty last token.  Values that are NULL or sensitive give no tokens.
+    """
+    p = params.filter(F.col("value").isNotNull() & ~F.col("sensitive")).withColumn(
+        "_tokens", F.split("value", ";", -1))
+    widest = p.agg(F.max(F.size("_tokens"))).first()[0] or 0
+    cols = [F.get("_tokens", i).alias(f"{prefix}{i + 1}") for i in range(widest)]
+    return p.select("path", "project", "parameter_name", *cols)

@@ -340,3 +340,15 @@ def test_table_usage_counts_lineage(spark, folder):
     got = {(r.database, r.schema, r.table): (r.n_readers, r.n_writers)
            for r in reports.table_usage(spark, folder).collect()}
     assert got == want
+
+
+def test_wide_parameter_values(spark, folder):
+    from dtslens.operators.parameters import wide_values
+    from dtslens.plans.corpus import Corpus
+
+    params = [p for p in brute.project_parameters(folder) if p[3] is not None and not p[4]]
+    widest = max((len(p[3].split(";")) for p in params), default=0)
+    want = Counter((p[0], p[2], *(p[3].split(";") + [None] * widest)[:widest]) for p in params)
+    df = wide_values(Corpus(spark, folder).parameters())
+    assert df.columns[3:] == [f"value_{i + 1}" for i in range(widest)]
+    assert Counter((r[0], r[2], *r[3:]) for r in df.collect()) == want
