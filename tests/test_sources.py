@@ -3,6 +3,7 @@
 from dtslens.operators import documents as docs
 from dtslens.sources.landing import files_from_disk
 
+# A package made up for the test: one task that calls a child package.
 PACKAGE = ('<?xml version="1.0"?><DTS:Executable xmlns:DTS="www.microsoft.com/SqlServer/Dts" DTS:refId="Package" '
            'DTS:ExecutableType="Microsoft.Package" DTS:ObjectName="Load"><DTS:Executables>'
            '<DTS:Executable DTS:refId="Package\\Run" DTS:ExecutableType="Microsoft.ExecutePackageTask" '

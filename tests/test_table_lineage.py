@@ -4,6 +4,7 @@ from dtslens.operators.tables import table_accesses
 
 
 def test_reads_writes_and_comments(spark):
+    # Statements made up for the test.
     statements = [
         ("p1", "-- FROM dbo.commented_out\nINSERT INTO [EDW].[dbo].[fact_sales] (a) SELECT a FROM stage.sales s "
                "JOIN [dim] d ON d.id = s.id"),
