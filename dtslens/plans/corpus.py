@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dtslens.functions import text as tx
 from dtslens.operators import documents as docs
 from dtslens.operators import graph, inventory as inv, lineage, scoring
 from dtslens.operators.parameters import PARAMETER_TAGS, project_parameters
@@ -59,9 +60,24 @@ class Corpus:
     def corpus_paths(self) -> DataFrame:
         return self.documents().select("path", "project", "package_id")
 
+    def _shred_source(self) -> DataFrame:
+        """Documents to shred into nodes.
+
+        The checked corpus when it is already built; otherwise every current,
+        in-scope version with its decoded text, written once as a stage table.
+        A version that does not parse yields no node rows either way, so reports
+        that only need nodes skip the separate well-formedness pass and parse
+        each document once.
+        """
+        if "documents" in self._memo:
+            return self._memo["documents"]
+        return self._once("candidates", lambda: docs.latest_rows(
+            self.landing.package_files().filter(docs.in_scope("path"))).select(
+            "path", tx.decoded_text("content").alias("text")))
+
     def nodes(self, tags=None, children_of=None) -> DataFrame:
         key = f"nodes:{sorted(tags) if tags else None}:{sorted(children_of) if children_of else None}"
-        return self._once(key, lambda: docs.xml_nodes(self.documents(), tags, children_of))
+        return self._once(key, lambda: docs.xml_nodes(self._shred_source(), tags, children_of))
 
     def inventory_nodes(self) -> DataFrame:
         return self.nodes(inv.INVENTORY_TAGS)
