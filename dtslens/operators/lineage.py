@@ -52,15 +52,24 @@ def match_procedures(calls: DataFrame, bodies: DataFrame) -> DataFrame:
         F.coalesce("matched", F.lit(False)).alias("matched"), "sql_text")
 
 
-def reconcile_names(calls: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Called and catalogued procedure names compared in lower case."""
+def reconcile_names(calls: DataFrame, catalog: DataFrame, how: str = "full") -> DataFrame:
+    """Called and catalogued procedure names compared in lower case.
+
+    ``how`` picks the rows: 'full' (every name of either side), 'right' (every
+    catalogued name), 'left' (every called name), or 'missing' (called names
+    the catalog lacks).  Both presence flags are always returned.
+    """
+    sides = {"full": "full", "right": "right", "left": "left", "missing": "left"}
+    if how not in sides:
+        raise ValueError(f"how must be one of {sorted(sides)}")
     called = calls.filter(F.col("procedure_name").isNotNull()).select(
         F.lower("procedure_name").alias("name")).distinct().withColumn("in_packages", F.lit(True))
     known = catalog.filter(F.col("proc_name").isNotNull()).select(
         F.lower("proc_name").alias("name")).distinct().withColumn("in_catalog", F.lit(True))
-    return called.join(known, "name", "full").select(
+    out = called.join(known, "name", sides[how]).select(
         "name", F.coalesce("in_packages", F.lit(False)).alias("in_packages"),
         F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))
+    return out.filter(~F.col("in_catalog")) if how == "missing" else out
 
 
 def missing_procedures(calls: DataFrame, bodies: DataFrame) -> DataFrame:

@@ -282,3 +282,14 @@ def test_job_effort(spark, folder):
     got = {(r.manifest, r.job_name): (r.package_path, r.total_score, r.hours, r.days)
            for r in reports.job_effort(spark, folder).collect()}
     assert got == want
+
+
+def test_reconcile_sides(spark, folder):
+    from dtslens.operators import lineage
+    from dtslens.plans.corpus import Corpus
+
+    c = Corpus(spark, folder)
+    full = set(_rows(lineage.reconcile_names(c.procedure_calls(), c.landing.procedure_catalog())))
+    for how, keep in [("right", lambda r: r[2]), ("left", lambda r: r[1]), ("missing", lambda r: r[1] and not r[2])]:
+        got = set(_rows(lineage.reconcile_names(c.procedure_calls(), c.landing.procedure_catalog(), how)))
+        assert got == {r for r in full if keep(r)}
