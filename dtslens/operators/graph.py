@@ -114,21 +114,20 @@ def reachability(edges: DataFrame, src: str = "parent", dst: str = "child") -> D
         # Every piece of the union is a checkpoint, so the plan stays one union deep per round.
         reached = reached.unionByName(new)
         frontier = new
-    return reached
+    # One compact table instead of a union of one checkpoint per round, so the
+    # many readers of the result scan it once.  Hashing on both columns keeps
+    # partitions even when one root reaches a large share of the graph.
+    return checkpoint_round(reached.repartition("root_path", "descendant_path"))
 
 
 def strongly_connected(reach: DataFrame) -> DataFrame:
     """Members of cycles: nodes that reach themselves, grouped with every node they
     reach and are reached from.  ``cycle_id`` is the smallest member path.
 
-    Only nodes that reach themselves can share a cycle, so the pairs are cut to
-    those nodes before the mutual-reachability join.  Reachable pairs are
-    already distinct, so a plain count gives the group size.
+    Reachable pairs are already distinct, so a plain count gives the group size.
     """
-    on_cycle = reach.filter(F.col("root_path") == F.col("descendant_path")).select(F.col("root_path").alias("u"))
-    a = reach.select(F.col("root_path").alias("u"), F.col("descendant_path").alias("v")).join(
-        on_cycle, "u", "left_semi").join(on_cycle.withColumnRenamed("u", "v"), "v", "left_semi")
-    b = a.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    a = reach.select(F.col("root_path").alias("u"), F.col("descendant_path").alias("v"))
+    b = reach.select(F.col("descendant_path").alias("u"), F.col("root_path").alias("v"))
     mutual = a.join(b, ["u", "v"], "left_semi")
     return mutual.groupBy("u").agg(F.min("v").alias("cycle_id"), F.count("*").alias("size")) \
         .select(F.col("u").alias("path"), "cycle_id", "size")
