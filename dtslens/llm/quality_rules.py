@@ -14,12 +14,12 @@ ratios are 0 and only the fixed rules decide.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dtslens.llm.arrow import SPACES
+from dtslens.llm.columns import bind
 
 MIN_WORDS = 20
 #: Per cent of the words that may stand in repeated windows.
@@ -31,11 +31,6 @@ TRUSTED_DOCUMENTS = 10_000
 THRESHOLD = -0.1
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once; written out in a lambda, it would be for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def words_of(text: Column) -> Column:
     return F.filter(F.split(text, f"[{SPACES}]+"), lambda w: w != "")
 

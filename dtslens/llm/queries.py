@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dtslens.llm import decontamination, quality_rules, token_counts, url_filter
+from dtslens.llm import (bpe, decontamination, language_model, line_dedup, quality_classifier, quality_rules, shingle_join,
+                         token_counts, toxicity, url_filter)
 
 #: Longest text, in tokens, that a training sequence takes.
 TOKEN_LIMIT = 4096
@@ -16,6 +17,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_part(parts: int, part: int) -> Column:
+    """True for documents whose id, written out, hashes to this part of so many."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and how much of it fits a training sequence."""
     counts = token_counts.token_counts(read(spark, folder, "documents"), TOKEN_LIMIT)
@@ -40,3 +46,62 @@ def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(items, 256).alias("items_sha256"),
                        decontamination.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is a good one, learned from three quarters of the labels."""
+    scores = quality_classifier.score(read(spark, folder, "documents"), read(spark, folder, "labels").filter(~in_part(4, 2)))
+    return scores.select("doc_id", in_part(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from four fifths of the labels, and the sentences that say so."""
+    scores = toxicity.score(read(spark, folder, "documents"), read(spark, folder, "labels").filter(~in_part(5, 0)))
+    return scores.select("doc_id", in_part(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "sentences")
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model of six sevenths of the corpus finds each document."""
+    documents = read(spark, folder, "documents").withColumn("training", ~in_part(7, 2))
+    return language_model.score(documents, "training").withColumn("held_out", in_part(7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(read(spark, folder, "documents"), width=3, percent=90)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that an earlier one has, word for word or nearly so."""
+    return line_dedup.without_repeated_lines(read(spark, folder, "documents"))
+
+
+def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to, to compare two runs or two tokenizers."""
+    decoded = bpe.decode(bpe.encode(read(spark, folder, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+#: What ``page_verdicts`` returns.
+PAGE_VERDICTS_SQL = """
+WITH rules (rule, verdict) AS (VALUES ('org/', 'allow'), ('example.org/es/', 'block'), ('example.org/en/1', 'block'),
+    ('com/fr/', 'allow'), ('com/de/', 'block')),
+urls AS (
+    SELECT page_id,
+        coalesce(translate(regexp_extract(url, '^.*?://([^/?#]*)', 1, 's'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+        coalesce(regexp_extract(url, '^.*?://[^/?#]*([^?#]*)', 1, 's'), '') AS path
+    FROM pages),
+fitting AS (
+    SELECT urls.*, rule, verdict
+    FROM urls LEFT JOIN (SELECT *, split_part(rule, '/', 1) AS site, substr(rule, strpos(rule, '/')) AS start FROM rules) r
+        ON (host = site OR suffix(host, '.' || site)) AND starts_with(path, start)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC NULLS LAST) = 1),
+hosts AS (
+    SELECT host, sum(CASE verdict WHEN 'block' THEN 1 WHEN 'allow' THEN -1 ELSE 0 END) > 0 AS listed FROM fitting GROUP BY host)
+SELECT page_id, host, path, rule, coalesce(verdict, CASE WHEN listed THEN 'block' ELSE 'allow' END) AS verdict
+FROM fitting JOIN hosts USING (host)
+"""

@@ -200,3 +200,9 @@ def similar_documents(docs: DataFrame, width: int, percent: int, id_column: str
     return signed.select("id", "n_shingles", "same").join(components, ["same", "n_shingles"], "left").select(
         F.col("id").alias(id_column), "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, width: int, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` without those that links connect with a document of a smaller id; rows with a NULL id stay."""
+    groups = similar_documents(docs, width, percent, id_column, text_column)
+    return docs.join(groups.filter(F.col("component_id") < F.col(id_column)).select(id_column), id_column, "left_anti").select(docs.columns)
