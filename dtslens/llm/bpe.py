@@ -12,8 +12,9 @@ rows give repeated results; an empty table gives an empty one.
 
 from __future__ import annotations
 
-import json
+import os
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,10 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 SETTLED = r"\x00-\u024f\u2000-\u206f"
 
 
+@cache
 def load(model: str, folder: str | None):
+    """The tokenizer, once for each Python worker; it runs on one thread, as Spark has a task for each core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(model, folder))

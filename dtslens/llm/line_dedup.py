@@ -2,7 +2,7 @@
 
 Lines are compared in lower case with everything but letters and digits as one
 space.  Equal lines are one class.  Classes with a few differing words are found
-by SimHash: each bit is the vote of all words' hashes, so similar lines differ
+by SimHash: each bit is the vote of all distinct words' hashes, so similar lines differ
 in few bits.  The bits are cut into four blocks.  Lines that differ in at most
 three bits agree in one block at least (pigeonhole), and so do many with more.
 Lines that share a block are linked if their edit similarity is high enough.  Of
@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from dtslens.llm.columns import bind
 from dtslens.llm.components import connected_components
+from dtslens.llm.url_filter import BloomFilter
 from dtslens.session import cut_lineage
 
 MIN_WORDS = 5
 SIMILARITY = 0.9
 #: Seven counters of nine bits in a number: bits j, j + 9, ... of the hashes are counted in number j.
 COUNTER, COUNTERS = 9, sum(1 << 9 * k for k in range(7))
-#: Words whose votes are counted together; longer lines take the vote of their parts.
+#: Most votes in a line.
 VOTERS = 250
 
 
@@ -44,31 +45,28 @@ def long_(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def majority(hashes: Column) -> Column:
-    """A number whose 63 bits are set where they are in more than half of at most 250 hashes."""
-    def add(counts: Column, value: Column) -> Column:
-        return F.struct(*[(counts[f"c{j}"] + F.shiftrightunsigned(value, j).bitwiseAND(long_(COUNTERS))).alias(f"c{j}")
-                          for j in range(COUNTER)])
+def voters(words: Column, seed: int) -> Column:
+    """Hashes of a line's distinct words; in a long line words with equal remainders vote together."""
+    def together(hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(VOTERS - 1)), lambda group: F.aggregate(
+            F.filter(hashes, lambda h: F.pmod(h, F.lit(VOTERS)) == group), long_(0), lambda x, h: x.bitwiseXOR(h)))
 
-    def vote(counts: Column) -> Column:
-        # A counter reaches 256, its highest bit, if it holds more than half of the voters.
-        lift = long_(COUNTERS) * (F.lit(255) - F.floor(F.size(hashes) / 2))
-        bits = [F.shiftleft(F.shiftrightunsigned(counts[f"c{j}"] + lift, 8).bitwiseAND(long_(COUNTERS)), j) for j in range(COUNTER)]
-        return reduce(Column.bitwiseOR, bits)
+    return bind(F.transform(F.array_distinct(words), lambda w: F.xxhash64(w, F.lit(seed))), lambda hashes: F.when(
+        F.size(hashes) <= VOTERS, hashes).otherwise(together(hashes)))
 
-    return F.aggregate(hashes, F.struct(*[long_(0).alias(f"c{j}") for j in range(COUNTER)]), add, vote)
 
-
-def simhash(words: Column, seed: int) -> Column:
-    def of_parts(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes), F.lit(VOTERS))
-        return F.when(F.size(hashes) <= VOTERS, majority(hashes)).otherwise(
-            bind(F.transform(starts, lambda i: bind(F.slice(hashes, i, VOTERS), majority)), of_votes))
-
-    def of_votes(votes: Column) -> Column:
-        return bind(F.slice(votes, 1, VOTERS), majority)
-
-    return bind(F.transform(words, lambda w: F.xxhash64(w, F.lit(seed))), of_parts)
+def simhashes(lines: DataFrame) -> DataFrame:
+    """Columns id, number and line, with ``sims``: two numbers of 63 bits that more than half of the words' hashes have."""
+    words = lines.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "id", "number", "line", F.explode(voters(F.split("text", " "), 0)).alias("first"))
+    words = words.withColumn("second", F.xxhash64("first"))
+    counts = words.groupBy("row", "id", "number", "line").agg(F.count("*").alias("n"), *[
+        F.sum(F.shiftrightunsigned(h, j).bitwiseAND(long_(COUNTERS))).alias(f"{h}{j}") for h in ("first", "second") for j in range(COUNTER)])
+    # A counter reaches 256, its highest bit, if it holds more than half of the voters.
+    lift = long_(COUNTERS) * (F.lit(255) - F.floor(F.col("n") / 2))
+    sims = [reduce(Column.bitwiseOR, [F.shiftleft(F.shiftrightunsigned(F.col(f"{h}{j}") + lift, 8).bitwiseAND(long_(COUNTERS)), j)
+                                      for j in range(COUNTER)]) for h in ("first", "second")]
+    return counts.select("id", "number", "line", F.array(*sims).alias("sims"))
 
 
 def block_keys(first: Column, second: Column) -> Column:
@@ -85,6 +83,12 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(f"abs(length(left) - length(right)) <= {allowed} AND levenshtein(left, right, {allowed}) >= 0").select("a", "b")
 
 
+def among(rows: DataFrame, key: Column) -> Column:
+    """True for the ids of ``rows`` and for few others, so that most other documents need not be joined."""
+    ids = rows.select(F.col("id").alias("key"))
+    return F.coalesce(BloomFilter.of(ids, ids.count(), 0).passes(key), F.lit(False))
+
+
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Columns ``line`` and ``component`` for the classes of lines that are linked with others."""
     classes = lines.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.any_value("sims").alias("sims"))
@@ -93,7 +97,8 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     keys = cut_lineage(keys.join(shared, "key"))
 
     wanted = keys.select("line", "first.*").distinct().groupBy("id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
-    texts = docs.join(wanted, "id").select(bind(F.split("text", "\n"), lambda parts: F.transform(
+    wanted = cut_lineage(wanted)
+    texts = docs.filter(among(wanted, F.col("id"))).join(wanted, "id").select(bind(F.split("text", "\n"), lambda parts: F.transform(
         "wanted", lambda w: F.struct(w["line"].alias("line"), F.get(parts, w["number"]).alias("text")))).alias("found"))
     texts = cut_lineage(texts.select(F.inline("found")).select("line", normalised(F.col("text")).alias("text")).dropDuplicates(["line"]))
 
@@ -113,20 +118,21 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.select("id", "number", normalised(F.col("text")).alias("text"))
     lines = lines.filter(F.regexp_count("text", F.lit(" ")) >= MIN_WORDS - 1)
-    sims = bind(F.split("text", " "), lambda words: F.array(simhash(words, 0), simhash(words, 1)))
-    lines = cut_lineage(lines.select("id", "number", F.xxhash64("text").alias("line"), sims.alias("sims")))
+    lines = cut_lineage(simhashes(lines.withColumn("line", F.xxhash64("text"))))
 
     grouped = lines.select("id", "number", "line").join(similar_lines(lines, texts), "line", "left").select(
         "id", "number", F.coalesce("component", "line").alias("line"))
     grouped = cut_lineage(grouped)
     first = grouped.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     repeated = grouped.join(first, "line").filter(F.struct("id", "number") != F.col("first"))
-    removed = repeated.groupBy("id").agg(F.collect_set("number").alias("removed"))
+    removed = cut_lineage(repeated.groupBy("id").agg(F.collect_set("number").alias("removed")))
+    touched = among(removed, F.col(id_column))
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
+    rows = docs.filter(touched).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
         removed, F.col("doc")[id_column] == F.col("id"), "left")
     kept = bind(F.col("removed"), lambda removed: F.filter(
         F.split(F.col("doc")[text_column], "\n"), lambda _, k: ~F.array_contains(removed, k)))
     text = F.when(F.col("removed").isNull(), F.col("doc")[text_column]).otherwise(F.array_join(kept, "\n"))
-    return rows.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns],
-                       F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    changed = rows.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns],
+                          F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    return docs.filter(~touched).withColumn("n_removed_lines", long_(0)).unionByName(changed)

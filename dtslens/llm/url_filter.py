@@ -62,7 +62,8 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, n_keys: int, level: int) -> BloomFilter:
-        bits = 64 * (n_keys * BITS_PER_KEY // 64 + 1)
+        """A filter of bounded size; with more keys than a segment has, it lets more others pass."""
+        bits = 64 * (min(n_keys, 2 * SEGMENT_KEYS) * BITS_PER_KEY // 64 + 1)
         places = keys.select(F.explode(F.array(*bit_places(F.col("key"), level, bits))).alias("place"))
         filled = places.select(F.expr("place div 64").alias("word"), F.expr("shiftleft(1L, int(place % 64))").alias("bits"))
         empty = keys.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
