@@ -7,7 +7,8 @@ position (see ``word_blocks``).  Decoding joins each id with its piece; the
 pieces of a vocabulary are few enough to be at hand in every task.
 
 A NULL text counts as empty: no ids, and an empty text when decoded.  Repeated
-rows give repeated results; an empty table gives an empty one.
+rows give repeated results; an empty table gives an empty one.  The documents are
+read twice, so they should come from a table, not from a sample or a shuffle.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from dtslens.llm.arrow import tokenizer_file
-from dtslens.llm.word_blocks import blocks_of, pack, shard_ranges, unpack, with_answers
-from dtslens.session import cut_lineage
+from dtslens.llm.word_blocks import BLOCK_CHARACTERS, Block, blocks_of, pack, places, shard_ranges, unpack, with_answers
 
 MODEL = "byte_bpe_50k.json"
 #: How byte-level tokenizers split texts into words.
@@ -82,28 +82,31 @@ def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     """Per document its token ids, without added special tokens; those written in a text get their own id."""
     id_type = docs.schema[id_column].dataType
     id_arrow = to_arrow_type(id_type)
-    names = pa.schema([("block", pa.string()), ("ids", pa.list_(id_arrow)), ("sizes", pa.binary()),
-                       ("numbers", pa.binary()), ("lengths", pa.binary()), ("words", pa.binary())])
+    numbered = pa.schema([("block", pa.string()), ("ids", pa.list_(id_arrow)), *[(c, pa.binary()) for c in ("sizes", "order", "numbers")]])
+
+    def in_order(block: Block) -> tuple[list[str], np.ndarray, np.ndarray]:
+        words = list(block.numbers)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        return words, hashes, np.argsort(hashes, kind="stable")
 
     def number(batches):
+        """Documents of each block as numbers."""
         for block in blocks_of(batches, word_splitter(load(model, folder))):
-            words = list(block.numbers)
-            order, numbers = block.in_order(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-            sizes = np.fromiter(map(len, block.documents), np.uint32, len(block.documents))
+            order = in_order(block)[2]
             yield pa.RecordBatch.from_pylist([{
-                "block": block.name, "ids": [r[0] for r in block.rows], "sizes": pack(sizes), "numbers": pack(numbers),
-                **dict(zip(("lengths", "words"), pack_words([words[k] for k in order])))}], names)
+                "block": block.name, "ids": [r[0] for r in block.rows], "order": pack(order.astype(np.uint32)),
+                "sizes": pack(np.fromiter(map(len, block.documents), np.uint32, len(block.documents))),
+                "numbers": pack(block.all_numbers())}], numbered)
 
     def deal(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = unpack_words(row["lengths"], row["words"])
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-                parts = [(s, *pack_words(words[r])) for s, r in shard_ranges(hashes, n_blocks)]
-                if parts:
-                    shards, lengths, texts = zip(*parts)
-                    yield pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "block": [row["block"]] * len(parts),
-                                                      "lengths": pa.array(lengths), "words": pa.array(texts)})
+        """Words of each block, for each shard."""
+        for block in blocks_of(batches, word_splitter(load(model, folder))):
+            words, hashes, order = in_order(block)
+            parts = [(s, *pack_words([words[k] for k in order[r]])) for s, r in shard_ranges(hashes[order], n_shards)]
+            if parts:
+                shards, lengths, texts = zip(*parts)
+                yield pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "block": [block.name] * len(parts),
+                                                  "lengths": pa.array(lengths), "words": pa.array(texts)})
 
     def encode_shard(table: pa.Table) -> pa.Table:
         tokenizer = load(model, folder)
@@ -124,7 +127,9 @@ def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                 answers = row["answers"] or []
                 sizes = np.concatenate([np.empty(0, np.uint32), *(unpack(a["sizes"], "u4") for a in answers)]).astype(np.int64)
                 ids = np.concatenate([np.empty(0, np.uint32), *(unpack(a["ids"], "u4") for a in answers)])
-                numbers, starts = unpack(row["numbers"], "u4"), np.cumsum(sizes) - sizes
+                if len(sizes) != len(order := unpack(row["order"], "u4")):
+                    raise RuntimeError("the documents changed while they were read; write them to a table first")
+                numbers, starts = places(order)[unpack(row["numbers"], "u4")], np.cumsum(sizes) - sizes
                 lengths = sizes[numbers]
                 ends = np.cumsum(lengths)
                 tokens = ids[np.repeat(starts[numbers] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
@@ -134,14 +139,15 @@ def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                     schema=pa.schema([("id", id_arrow), ("ids", pa.list_(pa.int32()))]))
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    blocks = cut_lineage(texts.mapInArrow(number, T.StructType([
+    n_shards = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS + 1
+    # Texts are split twice: that is cheaper than keeping the numbers in storage between the two passes.
+    blocks = texts.mapInArrow(number, T.StructType([
         T.StructField("block", T.StringType()), T.StructField("ids", T.ArrayType(id_type)),
-        *[T.StructField(c, T.BinaryType()) for c in ("sizes", "numbers", "lengths", "words")]])))
-    n_blocks = max(1, blocks.count())
-    shards = blocks.select("block", "lengths", "words").mapInArrow(deal, "shard int, block string, lengths binary, words binary")
+        *[T.StructField(c, T.BinaryType()) for c in ("sizes", "order", "numbers")]]))
+    shards = texts.mapInArrow(deal, "shard int, block string, lengths binary, words binary")
     answers = shards.groupBy("shard").applyInArrow(encode_shard, "block string, shard int, sizes binary, ids binary")
     out = T.StructType([T.StructField("id", id_type), T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return with_answers(blocks.select("block", "ids", "sizes", "numbers"), answers).mapInArrow(place, out) \
+    return with_answers(blocks, answers).mapInArrow(place, out) \
         .withColumnRenamed("id", id_column)
 
 

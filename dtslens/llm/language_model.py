@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from dtslens.llm.arrow import words_of
-from dtslens.llm.word_blocks import blocks_of, pack, shard_ranges, unpack, with_answers
+from dtslens.llm.word_blocks import blocks_of, pack, places, shard_ranges, unpack, with_answers
 from dtslens.session import cut_lineage
 
 END = b""
@@ -61,7 +61,7 @@ class Tokens:
 
     def __init__(self, row: dict):
         self.hashes = np.cumsum(unpack(row["hashes"], "u8"), dtype=np.uint64)
-        self.tokens = unpack(row["numbers"], "u4").astype(np.int64)
+        self.tokens = places(unpack(row["order"], "u4"))[unpack(row["numbers"], "u4")]
         self.sizes = unpack(row["sizes"], "u4").astype(np.int64)
         self.training = np.array(row["training"], bool)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -122,19 +122,20 @@ def score(docs: DataFrame, training: str, id_column: str = "doc_id", text_column
     """
     id_type = docs.schema[id_column].dataType
     id_arrow = to_arrow_type(id_type)
-    packed = ["hashes", "numbers", "sizes"]
+    packed = ["hashes", "order", "numbers", "sizes"]
     block_schema = pa.schema([("block", pa.string()), ("ids", pa.list_(id_arrow)), ("training", pa.list_(pa.bool_())),
                               *[(c, pa.binary()) for c in packed], ("n_training", pa.int64())])
 
     def number(batches):
         for block in blocks_of(batches, lambda text: [*words_of(text), END]):
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, block.numbers), np.uint64, len(block.numbers))
-            order, numbers = block.in_order(hashes)
+            order = np.argsort(hashes)
             sizes = np.fromiter(map(len, block.documents), np.uint32, len(block.documents))
             use = np.array([bool(r[1]) for r in block.rows])
             yield pa.RecordBatch.from_pylist([{
                 "block": block.name, "ids": [r[0] for r in block.rows], "training": use.tolist(),
-                "hashes": pack(np.diff(hashes[order], prepend=np.uint64(0))), "numbers": pack(numbers), "sizes": pack(sizes),
+                "hashes": pack(np.diff(hashes[order], prepend=np.uint64(0))),
+                "order": pack(order.astype(np.uint32)), "numbers": pack(block.all_numbers()), "sizes": pack(sizes),
                 "n_training": int(sizes[use].sum())}], block_schema)
 
     def rows(batches) -> Iterator[dict]:

@@ -12,13 +12,13 @@ a block's answers, put together in the order of shards, fit its list of keys.
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,41 +27,54 @@ BLOCK_CHARACTERS = 16_000_000
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compressed bytes of an array of whole numbers; ``unpack`` needs the same type."""
-    raw = np.ascontiguousarray(values).tobytes()
+    """Compressed bytes of an array of whole numbers; ``unpack`` needs the same type.
+
+    First come all lowest bytes, then the next ones: high bytes are mostly 0.
+    """
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), kind)
+    raw = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 class Block:
     """Documents that share one word list."""
 
-    def __init__(self):
-        self.name = uuid.uuid4().hex
+    def __init__(self, number: int):
+        self.number = number
         self.numbers: dict = defaultdict(count().__next__)
         self.rows: list[tuple] = []
         self.documents: list[np.ndarray] = []
         self.characters = 0
 
+    @property
+    def name(self) -> str:
+        """The same whenever a task reads the same rows again."""
+        return f"{TaskContext.get().partitionId()}-{self.number}"
+
     def add(self, row: tuple, words: list, characters: int) -> None:
         self.rows.append(row)
         self.documents.append(np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words)))
         self.characters += characters
 
-    def in_order(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word places in the order of their hashes, and all documents in the new numbers."""
-        order = np.argsort(hashes, kind="stable")
-        place = np.empty(len(order), np.uint32)
-        place[order] = np.arange(len(order), dtype=np.uint32)
-        return order, place[np.concatenate(self.documents)] if len(order) else np.empty(0, np.uint32)
+    def all_numbers(self) -> np.ndarray:
+        """The words of all documents; frequent words come up early and have small numbers."""
+        return np.concatenate([np.empty(0, np.uint32), *self.documents])
+
+
+def places(order: np.ndarray) -> np.ndarray:
+    """Where each number stands in an order."""
+    out = np.empty(len(order), np.int64)
+    out[order] = np.arange(len(order))
+    return out
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch], split: Callable[[str | None], list]) -> Iterator[Block]:
     """Blocks of a task's rows, in order; the text is the last column and isn't kept."""
-    block = Block()
+    block = Block(0)
     for batch in batches:
         columns = [c.to_pylist() for c in batch.columns[:-1]]
         for *row, text in zip(*columns, batch.columns[-1]):
@@ -69,7 +82,7 @@ def blocks_of(batches: Iterator[pa.RecordBatch], split: Callable[[str | None], l
             block.add(tuple(row), split(text), len(text or ""))
             if block.characters >= BLOCK_CHARACTERS:
                 yield block
-                block = Block()
+                block = Block(block.number + 1)
     if block.rows:
         yield block
 
