@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dtslens.llm.columns import bind
 from dtslens.llm.components import connected_components
-from dtslens.llm.url_filter import BloomFilter
+from dtslens.llm.url_filter import among
 from dtslens.session import cut_lineage
 
 MIN_WORDS = 5
@@ -83,12 +83,6 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(f"abs(length(left) - length(right)) <= {allowed} AND levenshtein(left, right, {allowed}) >= 0").select("a", "b")
 
 
-def among(rows: DataFrame, key: Column) -> Column:
-    """True for the ids of ``rows`` and for few others, so that most other documents need not be joined."""
-    ids = rows.select(F.col("id").alias("key"))
-    return F.coalesce(BloomFilter.of(ids, ids.count(), 0).passes(key), F.lit(False))
-
-
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Columns ``line`` and ``component`` for the classes of lines that are linked with others."""
     classes = lines.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.any_value("sims").alias("sims"))

@@ -6,7 +6,7 @@
    Any one order gives right results; counts in hash buckets make it a good one.
 3. Classes that share such a shingle are put into blocks of bounded size around
    the smallest of them.  Two blocks that share one meet in a cell, and so does
-   each block with itself.  A large group of near copies becomes many cells, not
+   each block with itself, unless lengths or places rule out any link.  A large group of near copies becomes many cells, not
    one task, and no pair is ever written out as a row.
 4. In a cell, pairs are dropped by length, by the places of their common first
    shingles and by how the rest is spread over hash ranges.  What is left is
@@ -23,19 +23,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dtslens.llm.arrow import TO_LOWER, map_texts
 from dtslens.llm.components import connected_components
+from dtslens.llm.url_filter import among
 from dtslens.llm.word_blocks import pack, unpack
 from dtslens.session import cut_lineage
 
 #: Hash buckets that shingles are counted in, and the parts their sums are dealt out in.
-COUNT_BITS, PARTS = 20, 16
+COUNT_BITS, PARTS = 23, 64
 #: Classes in a block.
-BLOCK = 500
+BLOCK = 1000
 #: Hash ranges in which the suffix filter compares how many shingles two sets have.
 RANGES = 32
 FACTOR = 0x9E3779B97F4A7C15
@@ -86,18 +87,18 @@ def least_overlap(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
 def bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
     """How many documents' shingles fall into each hash bucket, over all documents."""
     def count(batches):
-        shingles, counts = Shingles(width), np.zeros(1 << COUNT_BITS, np.uint64)
+        shingles, counts = Shingles(width), np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(counts, bucket(shingles.of(text.as_py())), np.uint64(1))
+                np.add.at(counts, bucket(shingles.of(text.as_py())), np.uint32(1))
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": [pack(c) for c in np.split(counts, PARTS)]})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(unpack(c, "u8") for c in table["counts"].to_pylist())
+        total = sum(unpack(c, "u4") for c in table["counts"].to_pylist())
         return pa.table({"part": table["part"][:1], "counts": [pack(total)]})
 
     parts = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    return np.concatenate([unpack(c, "u8") for _, c in sorted(parts)] or [np.zeros(1 << COUNT_BITS, np.uint64)])
+    return np.concatenate([unpack(c, "u4") for _, c in sorted(parts)] or [np.zeros(1 << COUNT_BITS, np.uint32)])
 
 
 def find_links(sets: list[np.ndarray], sides: np.ndarray, counts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -174,17 +175,33 @@ def similar_documents(docs: DataFrame, width: int, percent: int, id_column: str
     classes = cut_lineage(signed.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("same", "n_shingles").agg(
         F.min("id").alias("id"), F.any_value("prefix").alias("prefix")))
 
-    entries = classes.select("id", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    entries = cut_lineage(entries.join(shared.drop("n"), "shingle"))
+    def may_link(low: str, high: str, rest: str) -> Column:
+        """Length and positional filter for sets of ``low`` to ``high`` shingles, of which ``rest`` follow the common one."""
+        least = F.ceil(percent * (F.col(low) + F.col(high)) / (100 + percent))
+        return (100 * F.col(low) >= percent * F.col(high)) & (F.col(rest) >= least)
+
+    entries = classes.select("id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
+    entries = entries.select("id", "shingle", "size", (F.col("size") - F.col("place")).alias("rest"))
+    shared = entries.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("n"), F.min("size").alias("low"),
+                                            F.max("size").alias("high"), F.min("rest").alias("least_rest"))
+    shared = shared.filter((F.col("n") > 2) | (F.col("n") == 2) & may_link("low", "high", "least_rest")).select("shingle", "leader")
+    entries = cut_lineage(entries.join(shared, "shingle"))
     homes = entries.groupBy("id").agg(F.min("leader").alias("home"))
     sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
-    blocks = cut_lineage(homes.join(sizes, "home").select(
-        "id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks")).alias("block")))
-    meeting = cut_lineage(entries.join(blocks, "id").groupBy("shingle", "block").agg(F.count("*").alias("n")))
-    cells = meeting.select("shingle", F.col("block").alias("a"), "n").join(
-        meeting.select("shingle", F.col("block").alias("b")), "shingle").filter("a < b OR (a = b AND n > 1)").select("a", "b").distinct()
-    places = cells.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+    blocks = homes.join(sizes, "home").select("id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks")).alias("block"))
+    entries = cut_lineage(entries.join(blocks, "id"))
+
+    # Blocks meet by a shingle if their most similar sets could link; only documents with that shingle go to the cell.
+    sides = entries.groupBy("shingle", "block").agg(F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"),
+                                                    F.max("rest").alias("rest"))
+    meeting = sides.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("block", "n", "low", "high", "rest")]).join(
+        sides.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("block", "low", "high", "rest")]), "shingle")
+    meeting = meeting.filter("block_a < block_b OR (block_a = block_b AND n_a > 1)").filter(
+        (100 * F.col("high_a") >= percent * F.col("low_b")) & (100 * F.col("high_b") >= percent * F.col("low_a"))
+        & (F.least("rest_a", "rest_b") >= F.ceil(percent * (F.col("low_a") + F.col("low_b")) / (100 + percent))))
+    places = cut_lineage(entries.select("id", "shingle", "block").join(
+        meeting.select("shingle", F.col("block_a").alias("a"), F.col("block_b").alias("b")), "shingle")
+        .filter("block = a OR block = b").select("id", "block", "a", "b").distinct())
 
     def link(table: pa.Table) -> pa.Table:
         shingles = Shingles(width)
@@ -193,7 +210,8 @@ def similar_documents(docs: DataFrame, width: int, percent: int, id_column: str
         found = list(find_links(sets, sides, counts.value, percent))
         return pa.table({c: pa.array([ids[link[k]] for link in found], table["id"].type) for k, c in enumerate("ab")})
 
-    members = texts.join(blocks, "id").dropDuplicates(["id"]).join(places, "block")
+    wanted = cut_lineage(places.select("id").distinct())
+    members = texts.filter(among(wanted, F.col("id"))).dropDuplicates(["id"]).join(places, "id")
     links = members.groupBy("a", "b").applyInArrow(link, T.StructType([T.StructField(c, id_type) for c in "ab"]))
     found = connected_components(links).withColumnRenamed("node", "id")
     components = classes.join(found, "id", "left").select("same", "n_shingles", F.coalesce("component", "id").alias("component_id"))
