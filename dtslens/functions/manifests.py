@@ -5,17 +5,22 @@ from __future__ import annotations
 import json
 
 
+def _clean(text: str) -> str:
+    """JSON may escape half a surrogate pair, which no text can hold; it becomes a question mark."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def _text_or_none(v):
-    return v if isinstance(v, str) else None
+    return _clean(v) if isinstance(v, str) else None
 
 
 def _dependency_list(v):
     if v is None:
         return []
     if isinstance(v, str):
-        return [v]
+        return [_clean(v)]
     if isinstance(v, list):
-        return [x if isinstance(x, str) else (None if x is None else json.dumps(x)) for x in v]
+        return [_clean(x) if isinstance(x, str) else (None if x is None else json.dumps(x)) for x in v]
     return [json.dumps(v)]
 
 
@@ -30,14 +35,14 @@ def manifest_entries(raw: bytes | None):
         return None
     try:
         obj = json.loads(bytes(raw).decode("utf-8"))
-    except (UnicodeDecodeError, ValueError):
+    except (ValueError, RecursionError):  # no UTF-8, no JSON, or nested too deeply
         return None
     if not isinstance(obj, dict):
         return None
     out = []
     for job, spec in obj.items():
         spec = spec if isinstance(spec, dict) else {}
-        out.append((job, _text_or_none(spec.get("package_name")),
+        out.append((_clean(job), _text_or_none(spec.get("package_name")),
                     _dependency_list(spec.get("depends_on")), _text_or_none(spec.get("source"))))
     return out
 
@@ -48,5 +53,5 @@ def is_json_object(text: str | None) -> bool:
         return False
     try:
         return isinstance(json.loads(text), dict)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False

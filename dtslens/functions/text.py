@@ -52,22 +52,28 @@ def utf16_odd(content: str | Column) -> Column:
     return is16 & ((F.length(c) - 2) % 2 == 1)
 
 
+# Half a surrogate pair in UTF-16 bytes that were read as one character each.
+_HALF_PAIR_LE = r"(?s)^(?:..)*?(?:.[\xD8-\xDB](?!.[\xDC-\xDF])|(?<![\xD8-\xDB]).[\xDC-\xDF])"
+_HALF_PAIR_BE = r"(?s)^(?:..)*?(?:[\xD8-\xDB].(?![\xDC-\xDF])|(?<![\xD8-\xDB].)[\xDC-\xDF].)"
+
+
 def decoded_text(content: str | Column) -> Column:
     """Decode raw file bytes to text.
 
     UTF-16 after a UTF-16 byte-order mark (NULL when the bytes after the mark
-    are odd in number); otherwise UTF-8 with a leading mark dropped when the
+    are odd in number or hold half a surrogate pair); otherwise UTF-8 with a leading mark dropped when the
     bytes are valid UTF-8; otherwise ISO-8859-1, which accepts any byte.
     """
     c = _col(content)
     mark2 = F.substring(c, 1, 2)
     body16 = F.substring(c, 3, 2**31 - 1)
     even = (F.length(c) - 2) % 2 == 0
+    units = F.decode(body16, "ISO-8859-1")
     utf8 = F.when(F.substring(c, 1, 3) == F.lit(_BOM_UTF8), F.substring(c, 4, 2**31 - 1)).otherwise(c)
     utf8_text = utf8.cast("string")
     return (
-        F.when(mark2 == F.lit(_BOM_UTF16LE), F.when(even, F.decode(body16, "UTF-16LE")))
-        .when(mark2 == F.lit(_BOM_UTF16BE), F.when(even, F.decode(body16, "UTF-16BE")))
+        F.when(mark2 == F.lit(_BOM_UTF16LE), F.when(even & ~units.rlike(_HALF_PAIR_LE), F.decode(body16, "UTF-16LE")))
+        .when(mark2 == F.lit(_BOM_UTF16BE), F.when(even & ~units.rlike(_HALF_PAIR_BE), F.decode(body16, "UTF-16BE")))
         .when(F.is_valid_utf8(utf8_text), utf8_text)
         .otherwise(F.decode(c, "ISO-8859-1"))
     )
@@ -132,7 +138,7 @@ def statement_fingerprint(sql: str | Column) -> Column:
     """
     s = F.lower(_col(sql))
     s = F.regexp_replace(s, r"'[^']*'", "?")
-    s = F.regexp_replace(s, r"(?<![A-Za-z0-9_])[0-9]+", "0")
+    s = F.regexp_replace(s, r"(?<![\p{L}0-9_])[0-9]+", "0")
     s = F.regexp_replace(s, r"\s+", " ")
     return F.trim(s)
 

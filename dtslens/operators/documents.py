@@ -8,6 +8,7 @@ and parse flags; ``xml_nodes`` turns the corpus into one row per element.
 from __future__ import annotations
 
 from collections.abc import Collection
+from xml.parsers.expat import ExpatError
 
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dtslens.functions import text as tx
-from dtslens.functions.xmlparse import shred, xml_problem
+from dtslens.functions.xmlparse import RefusedDocument, shred, xml_problem
 
 NODE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -148,7 +149,7 @@ def _shred_batches(tags, children_of):
                     continue
                 try:
                     rows = shred(text, tags, children_of)
-                except Exception:
+                except (ExpatError, RefusedDocument):
                     continue
                 for r in rows:
                     cols["path"].append(path)

@@ -119,9 +119,9 @@ def revision_changes(files: DataFrame) -> DataFrame:
     new, new_ok = exec_set(latest)
     old, old_ok = exec_set(previous)
     both = new_ok.join(old_ok, "path")
-    k = ["path", "ref_id", "executable_type"]
-    added = new.join(both, "path", "left_semi").join(old, k, "left_anti").withColumn("change", F.lit("added"))
-    removed = old.join(both, "path", "left_semi").join(new, k, "left_anti").withColumn("change", F.lit("removed"))
+    new, old = new.join(both, "path", "left_semi"), old.join(both, "path", "left_semi")
+    added = new.subtract(old).withColumn("change", F.lit("added"))  # takes NULL types for equal
+    removed = old.subtract(new).withColumn("change", F.lit("removed"))
     return added.unionByName(removed)
 
 

@@ -76,7 +76,7 @@ def _key_values(tokens: DataFrame) -> DataFrame:
     t = F.col("token")
     has_eq = t.contains("=")
     return tokens.withColumns({
-        "key": F.lower(F.trim(F.when(has_eq, F.substring_index(t, "=", 1)).otherwise(t))),
+        "key": F.when(has_eq, F.lower(F.trim(F.substring_index(t, "=", 1)))),
         "val": F.when(has_eq, F.trim(F.expr("substr(token, instr(token, '=') + 1)"))),
     })
 
@@ -92,7 +92,7 @@ def connection_catalog(tokens: DataFrame) -> DataFrame:
         first(SERVER_KEYS).alias("server"),
         first(CATALOG_KEYS).alias("catalog"),
         first(PROVIDER_KEYS).alias("provider"),
-        F.max(F.col("key").isin(*SERVER_KEYS)).alias("_conn"),
+        F.coalesce(F.max(F.col("key").isin(*SERVER_KEYS)), F.lit(False)).alias("_conn"),
     )
     return per_param.filter(F.col("_conn")).groupBy("project", "server", "catalog", "provider").agg(
         F.count("*").alias("n_parameters"))

@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 
 from dtslens.operators.joins import band_join, lookup
 
-# Default difficulty per executable type: containers cost nothing, a SQL task 1,
-# a pipeline row 2 and a package call 3.  Types not listed score nothing.
-DEFAULT_WEIGHTS = [
-    ("Microsoft.Package", 0),
-    ("STOCK:SEQUENCE", 0),
-    ("Microsoft.ExecuteSQLTask", 1),
-    ("STOCK:FOREACHLOOP", 0),
-    ("Microsoft.Pipeline", 2),
-    ("Microsoft.ExecutePackageTask", 3),
-]
-
 HOURS_PER_DAY = 6
 
 

@@ -92,7 +92,7 @@ def impact_analysis(corpus, table: str) -> DataFrame:
     contents = jobs.job_contents(jobs.job_rows(corpus.landing.job_manifests()), catalog, tree)
     job_hits = contents.select(F.col("package_path").alias("path"), "job_name").join(flagged, "path")
     return flagged.select("path", F.lit(None).cast("string").alias("job_name"), "direct").unionByName(
-        job_hits.select("path", "job_name", "direct"))
+        job_hits.select("path", "job_name", "direct").distinct())
 
 
 def table_usage(accesses: DataFrame) -> DataFrame:

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dtslens.sources.landing import FILE_COLUMNS
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is such a file or folder; a storage error is raised, not taken for a missing path."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,10 +1,9 @@
 """Streaming monitor of file deliveries: rows and late rows per landing day.
 
 A row is late when it landed more than 24 hours after its modification time.
-The stream keeps one aggregate per UTC day of ``landed_at`` with a 14-day
-watermark, so rows up to 14 days behind the newest landing are still counted
-and older day state is dropped.  Each micro-batch's updated days are appended
-to a result folder with their batch id; the report is the latest row per day.
+Each micro-batch writes what it adds to each UTC day of ``landed_at`` under its
+batch id; a batch that runs again replaces its own figures.  The report adds
+them up, so the order, number and size of the table's files don't matter.
 """
 
 from __future__ import annotations
@@ -15,37 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dtslens.session import checkpoint_dir
-from dtslens.streaming import file_table_stream
+from dtslens.streaming import file_table_stream, path_exists
 
 LATE_AFTER_HOURS = 24
-WATERMARK = "14 days"
 _MICROS_PER_HOUR = 3_600_000_000
 
-# Wall-clock timestamps (no time zone) read as UTC instants.
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-
-def _utc_instant(col: str) -> F.Column:
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {col}))")
-
-
-def delivery_counts(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate per landing day: rows, late rows and the largest lag in hours."""
+def delivery_counts(files: DataFrame) -> DataFrame:
+    """Per landing day: rows, late rows and the largest lag in microseconds."""
     lag = F.expr("timestampdiff(MICROSECOND, modified_at, landed_at)")
-    ev = stream.select(_utc_instant("landed_at").alias("ts"), lag.alias("lag"))
-    agg = ev.withWatermark("ts", WATERMARK).groupBy(F.window("ts", "1 day").alias("w")).agg(
+    return files.select(F.col("landed_at").cast("date").alias("day"), lag.alias("lag")).groupBy("day").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("lag") > LATE_AFTER_HOURS * _MICROS_PER_HOUR).alias("n_late"),
-        (F.max("lag") / F.lit(float(_MICROS_PER_HOUR))).alias("max_lag_hours"),
-    )
-    day = F.date_from_unix_date((F.unix_micros("w.start") / F.lit(86_400_000_000)).cast("int"))
-    return agg.select(day.alias("day"), "n_rows", "n_late", "max_lag_hours")
+        F.max("lag").alias("max_lag"))
 
 
-def latest_per_day(results: DataFrame) -> DataFrame:
-    """The newest emitted row of every day."""
-    best = results.groupBy("day").agg(F.max_by(F.struct("n_rows", "n_late", "max_lag_hours"), "batch_id").alias("r"))
-    return best.select("day", "r.n_rows", "r.n_late", "r.max_lag_hours")
+def all_batches(counts: DataFrame) -> DataFrame:
+    """The figures of all batches together."""
+    return counts.groupBy("day").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"),
+        (F.max("max_lag") / F.lit(float(_MICROS_PER_HOUR))).alias("max_lag_hours"))
 
 
 def run_late_deliveries(spark: SparkSession, source_folder: str, table: str = "package_files",
@@ -59,17 +47,14 @@ def run_late_deliveries(spark: SparkSession, source_folder: str, table: str = "p
     stream = file_table_stream(spark, source_folder, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{sink}/batch_id={batch_id}")
+        delivery_counts(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    q = (delivery_counts(stream).writeStream.outputMode("update").foreachBatch(write)
+    q = (stream.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    try:
-        results = spark.read.parquet(sink)
-    except Exception:
+    if not path_exists(spark, sink):  # the table has no files
         return spark.createDataFrame([], "day date, n_rows bigint, n_late bigint, max_lag_hours double")
-    return latest_per_day(results)
+    return all_batches(spark.read.parquet(sink))
 
 
 # SQL stating the final report over the whole landing table.

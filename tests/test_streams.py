@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from dtslens.plans import reports
-from dtslens.streaming.deliveries import LATE_DELIVERIES_SQL, run_late_deliveries
+from pyspark.sql import functions as F
+
+from dtslens.streaming.deliveries import LATE_DELIVERIES_SQL, all_batches, delivery_counts, run_late_deliveries
 from dtslens.streaming.inventory import run_incremental_inventory
 
 
@@ -73,6 +75,20 @@ def test_late_deliveries_matches_whole_table(spark, odd, tmp_path):
     assert got == want
 
 
+def test_late_deliveries_in_any_file_order_and_after_a_restart(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/package_files.parquet")
+    source, sink, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    parts = rows.orderBy(F.xxhash64("path", "landed_at")).randomSplit([1.0] * 6, seed=5)
+    for part in parts[:3]:
+        part.coalesce(1).write.mode("append").parquet(f"{source}/package_files.parquet")
+    run_late_deliveries(spark, source, sink=sink, checkpoint=checkpoint)
+    for part in parts[3:]:
+        part.coalesce(1).write.mode("append").parquet(f"{source}/package_files.parquet")
+    got = run_late_deliveries(spark, source, sink=sink, checkpoint=checkpoint)
+    whole = all_batches(delivery_counts(rows))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, whole.collect()))
+
+
 def test_candidates_against_recorded_winners(spark):
     from datetime import datetime
 
