@@ -1,8 +1,8 @@
 """Clean table lineage and impact analysis.
 
-Table lineage strips comments from SQL before matching, tells reads from
-writes by the keyword in front of the name, and splits bracketed three-part
-names into database, schema and table.  Impact analysis follows a table back
+Table lineage takes comments and strings out of SQL before matching, tells reads
+from writes by the keyword in front of the name, and splits names into database,
+schema and table.  Impact analysis follows a table back
 to every package that touches it, directly, through a called procedure, or
 through any package it calls, and to the jobs that run those packages.
 """
@@ -12,48 +12,102 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dtslens.operators import jobs, lineage, workflow
+from dtslens.operators import graph, jobs, lineage, workflow
 from dtslens.operators import files as fl
 from dtslens.operators.joins import salted_join
+from dtslens.session import cut_lineage
+
+# One name part: in brackets, in double quotes or plain; # and @ begin temporary tables and variables.
+_PART = r"""(?:\[[^\]]+\]|"[^"]+"|[\p{L}_#@][\p{L}\p{N}_$#@]*)"""
+# A name of parts; parts between two dots can be missing.  It is matched whole or not at all.
+_NAME = rf"(?>{_PART}(?:\s*\.(?=\s*\.)|\s*\.\s*{_PART})*)"
+# Words that can follow a table and aren't its alias.
+_NO_ALIAS = (r"(?!(?:on|where|join|inner|left|right|full|cross|outer|group|order|set|union|when|select|values|having|output|option"
+             r"|for|except|intersect|with|if|begin|end|else|return|exec|execute|declare|delete|update|insert|merge|truncate)\b)")
+_ALIAS = rf"(?:\s+(?:as\s+)?{_NO_ALIAS}({_PART}))?"
+# Words that can follow a writing keyword and aren't a table.
+_NO_TARGET = r"(?!(?:set|from|into|when|output|values|default|statistics|join|table|no|cascade|select|exec|execute|top)\b)"
+_TOP = r"(?:top\s*\([^()]*\)\s*)?"
+# Quoted names stay; strings, comments and table hints go.
+RE_NOISE = r"""(\[[^\]]*\]|"[^"]*")|'[^']*+'|--[^\n]*|/\*(?s:.*?)\*/"""
+RE_HINT = r"(?i)\bwith\s*\([^()]*\)|\(\s*(?:nolock|readpast|updlock|holdlock|tablockx?)\s*\)"
+# A new statement begins at a semicolon or at a keyword that changes rows.
+RE_STATEMENT = r"""(?i);|(?<![\["\p{L}\p{N}_@#.])(?=(?:insert|update|delete|merge|truncate)\b)"""
+RE_CHANGED = rf"(?i)^(?:update|delete(?:\s+from)?)\s+{_TOP}{_NO_TARGET}({_NAME})"
+RE_FILLED = rf"(?i)\b(?:into|insert|merge|truncate\s+table)\s+{_TOP}{_NO_TARGET}({_NAME})"
+# Tables after a keyword, as a list with commas; a name before a parenthesis is a function.
+_ITEM = rf"{_NAME}(?!\s*\(){_ALIAS}"
+RE_READ = rf"(?i)\b(?:from|join|using)\s+({_ITEM}(?:\s*,\s*{_ITEM})*)"
+RE_ITEM = rf"(?i)(?:^|,)\s*({_NAME}){_ALIAS}"
+RE_CTE = rf"(?i)(?:\bwith|,)\s*({_PART})\s*(?:\([^()]*\)\s*)?as\s*\("
+
+
+def without_noise(sql: str | F.Column) -> F.Column:
+    """SQL without comments, strings and table hints; a string can hold comment marks and a comment quotes."""
+    return F.regexp_replace(F.regexp_replace(sql, RE_NOISE, "$1 "), RE_HINT, " ")
+
+
+def plain_name(name: F.Column) -> F.Column:
+    """A name in lower case without brackets, double quotes and the spaces around its dots."""
+    return F.lower(F.regexp_replace(F.regexp_replace(name, r"\s*\.\s*(?![^\[]*\])", "."), r'[\[\]"]', ""))
+
+
+def table_names(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Every table access of ``sql_text``: the keys, access ('read' or 'write') and the name as written.
+
+    Names of common table expressions, temporary tables, variables and
+    functions are no tables.  The target of an UPDATE or DELETE can be the alias of a
+    table in its FROM list; that table is written, not read.
+    """
+    def found(text, pattern, group=1):
+        return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+
+    texts = df.select(*keys, without_noise("sql_text").alias("_sql"))
+    parts = texts.select(*keys, F.transform(found("_sql", RE_CTE), plain_name).alias("_ctes"),
+                         F.explode(F.split("_sql", RE_STATEMENT)).alias("_sql"))
+    lists = parts.select(
+        *keys, "_ctes", F.regexp_extract("_sql", RE_CHANGED, 1).alias("_target"), found("_sql", RE_FILLED).alias("_filled"),
+        F.flatten(F.transform(found("_sql", RE_READ), lambda items: F.arrays_zip(
+            found(items, RE_ITEM).alias("name"), found(items, RE_ITEM, 2).alias("alias")))).alias("_read"))
+    named = F.filter("_read", lambda r: plain_name(r["alias"]) == plain_name(F.col("_target")))
+    target = F.when(F.col("_target") != "", F.coalesce(F.get(named, F.lit(0))["name"], F.col("_target")))
+    lists = lists.withColumn("_target", target)
+    reads = F.filter("_read", lambda r: F.col("_target").isNull() | (plain_name(r["name"]) != plain_name(F.col("_target"))))
+    writes = F.filter(F.concat("_filled", F.array("_target")), lambda name: name.isNotNull())
+    hits = lists.select(*keys, "_ctes", F.explode(F.concat(
+        F.transform(reads, lambda r: F.struct(F.lit("read").alias("access"), r["name"].alias("name"))),
+        F.transform(writes, lambda name: F.struct(F.lit("write").alias("access"), name.alias("name"))))).alias("_hit"))
+    return hits.select(*keys, "_ctes", "_hit.*").filter(
+        ~F.array_contains("_ctes", plain_name(F.col("name"))) & ~F.col("name").rlike(r"^\[?[#@]|\.\s*\[?#")).drop("_ctes").distinct()
 
-# One name part: bracketed or a plain identifier.
-_PART = r"(?:\[[^\]]+\]|[A-Za-z_][A-Za-z0-9_$]*)"
-# A keyword that reads or writes a table, then a name of up to three parts.
-RE_TABLE_ACCESS = (
-    r"(?i)\b(delete\s+from|insert\s+into|merge\s+into|truncate\s+table|update|into|from|join)\s+("
-    + _PART + r"(?:\s*\.\s*" + _PART + r"){0,2})"
-)
-# Line comments and block comments.
-RE_COMMENT = r"--[^\n]*|/\*(?s:.*?)\*/"
 
-READ_KEYWORDS = ("from", "join")
+def table_accesses(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Every table access of ``sql_text``: access ('read'/'write'), database, schema, table.
 
+    Parts that the name leaves out are NULL; the server of a four-part name is dropped.
+    """
+    parts = F.transform(F.split("name", r"\s*\.\s*(?![^\[]*\])"), lambda p: F.regexp_replace(p, r'^[\["]|[\]"]$', ""))
+    split = table_names(df, keys).withColumn("_parts", F.reverse(parts))
+    return split.select(*keys, "access", *[F.when(F.get("_parts", F.lit(k)) != "", F.get("_parts", F.lit(k))).alias(c)
+                                           for k, c in ((2, "database"), (1, "schema"), (0, "table"))]).distinct()
 
-def strip_comments(sql: str | F.Column) -> F.Column:
-    c = F.col(sql) if isinstance(sql, str) else sql
-    return F.regexp_replace(c, RE_COMMENT, " ")
 
+def procedure_table_lineage(bodies: DataFrame) -> DataFrame:
+    """Tables that each stored procedure reads and writes, itself or through the procedures it calls.
 
-def table_accesses(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Every table access of ``sql_text``: access ('read'/'write'), database, schema, table."""
-    clean = df.select(*keys, strip_comments("sql_text").alias("_sql"))
-    hits = clean.select(
-        *keys,
-        F.explode(F.arrays_zip(
-            F.regexp_extract_all("_sql", F.lit(RE_TABLE_ACCESS), 1).alias("kw"),
-            F.regexp_extract_all("_sql", F.lit(RE_TABLE_ACCESS), 2).alias("name"),
-        )).alias("h"),
-    )
-    kw = F.lower(F.regexp_replace(F.col("h.kw"), r"\s+", " "))
-    parts = F.transform(F.split(F.col("h.name"), r"\s*\.\s*"), lambda p: F.regexp_replace(p, r"^\[|\]$", ""))
-    n = F.size(parts)
-    return hits.select(
-        *keys,
-        F.when(kw.isin(*READ_KEYWORDS), F.lit("read")).otherwise(F.lit("write")).alias("access"),
-        F.when(n >= 3, F.element_at(parts, -3)).alias("database"),
-        F.when(n >= 2, F.element_at(parts, -2)).alias("schema"),
-        F.element_at(parts, -1).alias("table"),
-    ).distinct()
+    ``bodies`` has one script per row with its procedure's name.  ``min_depth``
+    is the fewest calls to a script with that access, 0 for the procedure's own.
+    """
+    one = lineage.body_per_name(bodies)
+    own = cut_lineage(table_names(one, ["procedure_name"]).select(
+        "procedure_name", plain_name(F.col("name")).alias("table_name"), "access").distinct())
+    calls = lineage.procedure_call_graph(one.withColumn("sql_text", F.regexp_replace("sql_text", RE_NOISE, "$1 ")))
+    called = graph.reachability(calls, "caller", "callee").select(
+        F.col("root_path").alias("caller"), F.col("descendant_path").alias("procedure_name"), "min_depth")
+    nested = called.join(own, "procedure_name").select(
+        F.col("caller").alias("procedure_name"), "table_name", "access", "min_depth")
+    return own.withColumn("min_depth", F.lit(0)).unionByName(nested).groupBy("procedure_name", "table_name", "access").agg(
+        F.min("min_depth").cast("int").alias("min_depth"))
 
 
 def table_lineage(corpus) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from dtslens.operators import documents as docs
 from dtslens.operators import files as fl
 from dtslens.operators import graph, inventory, jobs, lineage, scoring, workflow
+from dtslens.plans import reports
 from dtslens.plans.corpus import Corpus
 from dtslens.session import checkpoint_dir, cut_lineage
 from dtslens.sources.csv import write_csv
@@ -157,7 +158,7 @@ def lineage_report(spark: SparkSession, folder: str, out: str | None = None) ->
     _write_parquet(lineage.match_procedures(calls, c.bodies()), f"{out}/match_procedures")
     direct = lineage.package_sql_references(c.sql_corpus())
     via = lineage.procedure_sql_references(calls, c.bodies())
-    return _write_parquet(lineage.lineage_report(direct, via), f"{out}/table_references")
+    return _write_parquet(lineage.lineage_report(direct, via).orderBy("package_id", "path"), f"{out}/table_references")
 
 
 def call_graph_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -167,12 +168,19 @@ def call_graph_build(spark: SparkSession, folder: str, out: str | None = None) -
     # Packages with the most children first, as a reader scans a call map.
     _write_json(c.adjacency().orderBy(F.desc("n_children"), "path"), f"{out}/adjacency")
     tree = graph.root_tree(graph.dependency_tree(c.calls()), c.roots())
-    _write_json(tree.groupBy("path").agg(
-        F.sort_array(F.collect_list(F.struct("child_path", "grandchild_path"))).alias("children")),
-        f"{out}/root_tree")
+    trees = tree.groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct("child_path", "grandchild_path"))).alias("children"))
+    n_children = F.size(F.array_distinct(F.filter("children.child_path", lambda c: c.isNotNull())))
+    _write_json(trees.withColumn("n_children", n_children).orderBy(F.desc("n_children"), "path"), f"{out}/root_tree")
     return tree
 
 
+def file_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every unusable file version of the four file tables, with the reason, to a quarantine table."""
+    out = out or run_folder(spark, "file_validation")
+    return _write_parquet(reports.file_validation(spark, folder), f"{out}/quarantine")
+
+
 def job_contents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write one JSON record per job with its package's nested activity tree,
     and the manifests that could not be read."""

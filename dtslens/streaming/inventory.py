@@ -27,16 +27,16 @@ from dtslens.functions import text as tx
 from dtslens.operators import documents as docs
 from dtslens.operators import inventory as inv
 from dtslens.session import checkpoint_dir, cut_lineage
-from dtslens.streaming import file_table_stream
+from dtslens.streaming import any_file, file_table_stream
 
 _KEY = ["path", "modified_at", "landed_at", "digest"]
 
 
 def _read_state(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
+    """Rows of the batches written so far, or None before the first; a storage error is raised."""
+    if not any_file(spark, f"{folder}/batch_id=*/_SUCCESS"):
         return None
+    df = spark.read.parquet(folder)
     return df.filter(F.col("batch_id") < before) if before is not None else df
 
 

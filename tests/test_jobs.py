@@ -57,3 +57,10 @@ def test_scoring_job_writes_ordered_reports(spark, odd, tmp_path):
         with open(part, newline="") as fh:
             ordered.extend((-int(r["score"]), r["package_id"], r["path"]) for r in pycsv.DictReader(fh))
     assert ordered == sorted(ordered) and len(ordered) == len(rows)
+
+
+def test_unusable_files_are_written_to_a_quarantine_table(spark, odd, tmp_path):
+    got = jobs.file_validation(spark, odd, str(tmp_path)).collect()
+    written = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert got and sorted(map(str, got)) == sorted(map(str, written))
+    assert sorted(map(str, got)) == sorted(map(str, reports.file_validation(spark, odd).collect()))

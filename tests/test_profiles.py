@@ -118,8 +118,16 @@ def test_lineage_union(spark, folder, inv):
 
 
 def test_xpath_values_default_path(spark, folder):
-    got = Counter((r.path, r.label, r.value) for r in reports.xpath_values(spark, folder).collect())
-    want = Counter()
-    for path, _, _, _, text in brute.component_properties(folder):
-        want[(path, brute.package_id(path), text)] += 1
+    got = Counter((r.path, r.value) for r in reports.xpath_values(spark, folder).collect())
+    want = Counter(
+        (path, value) for path, (_, root) in brute.corpus(folder).items() for el in root.iter() if brute.local(el.tag) == "SqlTaskData"
+        for name, value in el.attrib.items() if brute.local(name) == "Connection")
+    assert want and got == want
+
+
+def test_xpath_values_of_component_properties(spark, folder):
+    # Every property of the sample packages lies in a component.
+    got = Counter((r.path, r.label, r.value) for r in reports.xpath_values(
+        spark, folder, "//*[local-name()='property']/text()").collect())
+    want = Counter((path, brute.package_id(path), text) for path, _, _, _, text in brute.component_properties(folder))
     assert got == want
