@@ -24,18 +24,18 @@ def _dependency_list(v):
     return [json.dumps(v)]
 
 
-def manifest_entries(raw: bytes | None):
+def manifest_entries(text: str | None):
     """Entries of one manifest: (job_name, package_name, depends_on, source) tuples.
 
-    Returns None when the bytes are not UTF-8 text holding a JSON object.  A
+    Returns None when the text does not hold a JSON object.  A
     key repeated within the object keeps its last value, as ``json.loads`` does.
     ``depends_on`` is always a list: [] for null or absent, [s] for a string.
     """
-    if raw is None:
+    if text is None:
         return None
     try:
-        obj = json.loads(bytes(raw).decode("utf-8"))
-    except (ValueError, RecursionError):  # no UTF-8, no JSON, or nested too deeply
+        obj = json.loads(text)
+    except (ValueError, RecursionError):  # no JSON, or nested too deeply
         return None
     if not isinstance(obj, dict):
         return None

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dtslens.functions import text as tx
 from dtslens.functions.manifests import manifest_entries
-from dtslens.operators.documents import current_versions
+from dtslens.operators.documents import latest_rows
 from dtslens.operators.workflow import dag_levels
 
 JOB_SCHEMA = T.StructType([
@@ -28,8 +29,8 @@ _ARROW_JOB_SCHEMA = pa.schema([
 def _explode_manifests(batches):
     for batch in batches:
         cols = {n: [] for n in _ARROW_JOB_SCHEMA.names}
-        for path, raw in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for job, pkg, deps, source in manifest_entries(raw) or ():
+        for path, text in zip(batch.column("path").to_pylist(), batch.column("text").to_pylist()):
+            for job, pkg, deps, source in manifest_entries(text) or ():
                 cols["manifest"].append(path)
                 cols["job_name"].append(job)
                 cols["package_name"].append(pkg)
@@ -39,8 +40,8 @@ def _explode_manifests(batches):
 
 
 def job_rows(manifests: DataFrame) -> DataFrame:
-    """One row per (manifest, job) of every manifest whose content is a JSON object."""
-    cur = current_versions(manifests).select("path", "content")
+    """One row per (manifest, job) of every manifest whose decoded content is a JSON object."""
+    cur = latest_rows(manifests).select("path", tx.decoded_text("content").alias("text"))
     return cur.mapInArrow(_explode_manifests, JOB_SCHEMA)
 
 
@@ -92,11 +93,11 @@ def job_audit(jobs: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-# SQL stating the job rows over the manifest table: UTF-8 JSON objects only, the
-# last of repeated keys, and depends_on widened to a list.
-JOB_ROWS_SQL = """
+# SQL stating the job rows over manifests in UTF-8: JSON objects only, without a
+# byte-order mark, the last of repeated keys, and depends_on widened to a list.
+JOB_ROWS_SQL = r"""
 WITH texts AS (
-  SELECT path, TRY(decode(content)) AS t FROM job_manifests
+  SELECT path, regexp_replace(TRY(decode(content)), '^\x{FEFF}', '') AS t FROM job_manifests
 ), objs AS (
   SELECT path, CAST(t AS JSON) AS j FROM texts
   WHERE t IS NOT NULL AND json_valid(t) AND json_type(CAST(t AS JSON)) = 'OBJECT'

@@ -448,8 +448,8 @@ def job_rows(folder):
     out = []
     for r in rows(folder, "job_manifests"):
         try:
-            obj = json.loads(r["content"].decode("utf-8"))
-        except (UnicodeDecodeError, ValueError):
+            obj = json.loads(decode(r["content"]) or "")
+        except ValueError:
             continue
         if not isinstance(obj, dict):
             continue

@@ -1,12 +1,14 @@
 """Files that can't be used are reported and stop nothing. All contents are made up and broken on purpose."""
 
 import codecs
+import datetime
 
 from pyspark.sql import functions as F
 
 from dtslens.functions import text as tx
 from dtslens.functions.manifests import is_json_object, manifest_entries
 from dtslens.operators.documents import xml_nodes
+from dtslens.operators.jobs import job_rows
 
 
 def test_half_surrogate_pairs_are_undecodable(spark):
@@ -21,9 +23,20 @@ def test_half_surrogate_pairs_are_undecodable(spark):
 
 
 def test_odd_json_is_read_or_refused():
-    assert manifest_entries(b'{"job\\ud800": {"package_name": "p", "depends_on": ["\\udc00"]}}') == [("job?", "p", ["?"], None)]
-    deep = b'{"a":' * 100_000
-    assert manifest_entries(deep) is None and not is_json_object(deep.decode())
+    assert manifest_entries('{"job\\ud800": {"package_name": "p", "depends_on": ["\\udc00"]}}') == [("job?", "p", ["?"], None)]
+    deep = '{"a":' * 100_000
+    assert manifest_entries(deep) is None and not is_json_object(deep)
+
+
+def test_manifests_are_read_in_every_encoding(spark):
+    # Manifests made up for the test.
+    text = '{"jöb": {"package_name": "p"}}'
+    contents = {"plain": text.encode(), "mark": codecs.BOM_UTF8 + text.encode(), "wide": codecs.BOM_UTF16_LE + text.encode("utf-16-le"),
+                "latin": text.encode("latin-1"), "cut": text.encode()[:-3], "list": b"[1]", "empty": b""}
+    when = datetime.datetime(2026, 1, 1)
+    files = spark.createDataFrame([(k, when, when, len(v), bytearray(v)) for k, v in contents.items()],
+                                  "path string, modified_at timestamp, landed_at timestamp, length long, content binary")
+    assert sorted(tuple(r)[:3] for r in job_rows(files).collect()) == [(k, "jöb", "p") for k in ("latin", "mark", "plain", "wide")]
 
 
 def test_broken_xml_gives_no_rows_and_good_xml_all(spark):
