@@ -1,25 +1,28 @@
 """Removes repeated and nearly repeated lines from documents, in DataFrame functions.
 
 Lines are compared in lower case with everything but letters and digits as one
-space.  Equal lines are one class.  Classes with a few differing words are found
-by SimHash: each bit is the vote of all distinct words' hashes, so similar lines differ
-in few bits.  The bits are cut into four blocks.  Lines that differ in at most
-three bits agree in one block at least (pigeonhole), and so do many with more.
-Lines that share a block are linked if their edit similarity is high enough.  Of
-each connected group the first occurrence stays, by document id and line number.
+space.  Equal lines are one class, however short or long they are.  Classes that
+differ in a few words are found by their phrases: each line is listed under the
+smallest hashes of its runs of three words.  A changed word spoils three runs only,
+so similar lines have most runs and nearly always one of the smallest in common.
+Short lines go by runs of two words, and the shortest by their first and last
+letters too.  In scripts without spaces each letter counts as a word.
+
+Lines that share a phrase and have about the same length are in one block, and are
+linked if their edit similarity is high enough.  Of each connected group the first
+occurrence stays, by document id and line number.
 
 Within a block's lines, each is first compared with the smallest one; only lines
 that are then still in different groups are compared with each other.  So the
 many variants of one line don't give all their pairs.
 
 Lines of fewer than five words stay as they are, and so do rows with a NULL text
-or id.  Rows that repeat an id are taken for the same document.  A document can
-end up with an empty text.
+or id.  Rows that repeat an id are taken for the same document.  A document can end up with an empty text.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +34,14 @@ from dtslens.session import cut_lineage
 
 MIN_WORDS = 5
 SIMILARITY = 0.9
-#: Seven counters of nine bits in a number: bits j, j + 9, ... of the hashes are counted in number j.
-COUNTER, COUNTERS = 9, sum(1 << 9 * k for k in range(7))
-#: Most votes in a line.
-VOTERS = 250
+#: Phrases that a line is listed under.
+PHRASES = 8
+#: Lines of up to so many words go by runs of two words, lines of at least so many by runs of three; some by both, so that neighbours meet.
+MOST_FOR_PAIRS, LEAST_FOR_TRIPLES = 14, 11
+#: Lines of up to so many words are also listed under so many of their first and last characters.
+MOST_FOR_ENDS, END = 6, 10
+#: A letter of a script that puts no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def normalised(line: Column) -> Column:
@@ -45,34 +52,24 @@ def long_(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def voters(words: Column, seed: int) -> Column:
-    """Hashes of a line's distinct words; in a long line words with equal remainders vote together."""
-    def together(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(VOTERS - 1)), lambda group: F.aggregate(
-            F.filter(hashes, lambda h: F.pmod(h, F.lit(VOTERS)) == group), long_(0), lambda x, h: x.bitwiseXOR(h)))
-
-    return bind(F.transform(F.array_distinct(words), lambda w: F.xxhash64(w, F.lit(seed))), lambda hashes: F.when(
-        F.size(hashes) <= VOTERS, hashes).otherwise(together(hashes)))
+def words_of(text: Column) -> Column:
+    """Words of a normalised line."""
+    return F.split(F.when(text.rlike(UNSPACED), F.trim(F.regexp_replace(text, f"({UNSPACED})", " $1 "))).otherwise(text), " +")
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """Columns id, number and line, with ``sims``: two numbers of 63 bits that more than half of the words' hashes have."""
-    words = lines.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", "id", "number", "line", F.explode(voters(F.split("text", " "), 0)).alias("first"))
-    words = words.withColumn("second", F.xxhash64("first"))
-    counts = words.groupBy("row", "id", "number", "line").agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned(h, j).bitwiseAND(long_(COUNTERS))).alias(f"{h}{j}") for h in ("first", "second") for j in range(COUNTER)])
-    # A counter reaches 256, its highest bit, if it holds more than half of the voters.
-    lift = long_(COUNTERS) * (F.lit(255) - F.floor(F.col("n") / 2))
-    sims = [reduce(Column.bitwiseOR, [F.shiftleft(F.shiftrightunsigned(F.col(f"{h}{j}") + lift, 8).bitwiseAND(long_(COUNTERS)), j)
-                                      for j in range(COUNTER)]) for h in ("first", "second")]
-    return counts.select("id", "number", "line", F.array(*sims).alias("sims"))
+def phrases(text: Column, words: Column) -> Column:
+    """Hashes that similar lines have in common."""
+    def runs(hashes: Column, width: int) -> Column:
+        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - width + 1, F.lit(1)))
+        found = F.transform(starts, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, width)]))
+        return F.slice(F.sort_array(F.array_distinct(found)), 1, PHRASES)
 
+    def chosen(hashes: Column) -> Column:
+        n, ends = F.size(hashes), F.array(F.xxhash64(F.left(text, F.lit(END))), F.xxhash64(F.right(text, F.lit(END)), F.lit(1)))
+        return F.when(n > MOST_FOR_PAIRS, runs(hashes, 3)).when(n >= LEAST_FOR_TRIPLES, F.concat(runs(hashes, 3), runs(hashes, 2))) \
+            .when(n > MOST_FOR_ENDS, runs(hashes, 2)).otherwise(F.concat(runs(hashes, 2), ends))
 
-def block_keys(first: Column, second: Column) -> Column:
-    parts = [F.shiftrightunsigned(first, 32), first.bitwiseAND(long_(0xFFFFFFFF)),
-             F.shiftrightunsigned(second, 32), second.bitwiseAND(long_(0xFFFFFFFF))]
-    return F.array(*[p.bitwiseOR(F.shiftleft(long_(k), 32)) for k, p in enumerate(parts)])
+    return bind(F.transform(words, lambda w: F.xxhash64(w)), chosen)
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -83,12 +80,23 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(f"abs(length(left) - length(right)) <= {allowed} AND levenshtein(left, right, {allowed}) >= 0").select("a", "b")
 
 
+def blocks(classes: DataFrame) -> DataFrame:
+    """Columns line, first, key and leader: the lines of each phrase and range of lengths that has several."""
+    listed = classes.select("line", "first", "length", F.explode(F.array_distinct("phrases")).alias("phrase"))
+    shared = listed.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1").select("phrase")
+    # Similar lines are in the same or in neighbouring ranges, so each line goes to its own and to the next.
+    width = -math.log(SIMILARITY) + 1e-6
+    ranges = F.floor(F.log("length") / width)
+    keys = cut_lineage(listed.join(shared, "phrase").select(
+        "line", "first", F.explode(F.array(*[F.xxhash64("phrase", ranges + k) for k in range(2)])).alias("key")))
+    leaders = keys.groupBy("key").agg(F.min("line").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return cut_lineage(keys.join(leaders, "key"))
+
+
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Columns ``line`` and ``component`` for the classes of lines that are linked with others."""
-    classes = lines.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.any_value("sims").alias("sims"))
-    keys = classes.select("line", "first", F.explode(block_keys(F.col("sims")[0], F.col("sims")[1])).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("line").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    keys = cut_lineage(keys.join(shared, "key"))
+    keys = blocks(lines.groupBy("line").agg(
+        F.min(F.struct("id", "number")).alias("first"), F.any_value("length").alias("length"), F.any_value("phrases").alias("phrases")))
 
     wanted = keys.select("line", "first.*").distinct().groupBy("id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
     wanted = cut_lineage(wanted)
@@ -112,7 +120,8 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.select("id", "number", normalised(F.col("text")).alias("text"))
     lines = lines.filter(F.regexp_count("text", F.lit(" ")) >= MIN_WORDS - 1)
-    lines = cut_lineage(simhashes(lines.withColumn("line", F.xxhash64("text"))))
+    lines = cut_lineage(lines.select("id", "number", F.xxhash64("text").alias("line"), F.length("text").alias("length"),
+                                     phrases(F.col("text"), words_of(F.col("text"))).alias("phrases")))
 
     grouped = lines.select("id", "number", "line").join(similar_lines(lines, texts), "line", "left").select(
         "id", "number", F.coalesce("component", "line").alias("line"))

@@ -40,3 +40,21 @@ def test_repeated_lines_go_and_the_first_stays(odd_docs):
     for same in (4, 5, 6, 7, 8, 9, 10):
         assert got[same] == (before[same], 0)
     assert line_dedup.without_repeated_lines(odd_docs.limit(0)).count() == 0
+
+
+def test_lines_with_changed_words_are_found_at_any_length(spark):
+    """Made-up words; every line comes once as it is and once with one word in ten, but two at most, replaced."""
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randint(3, 8)))
+    pairs = []
+    for n in [10, 12, 16, 20, 30, 50, 100] * 30:
+        line = [word() for _ in range(n)]
+        other = list(line)
+        for place in draw.sample(range(n), 1 if n < 20 else 2):
+            other[place] = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in other[place])
+        pairs.append((" ".join(line), " ".join(other)))
+    allowed = "int(0.1 * greatest(length(a), length(b)))"
+    similar = spark.createDataFrame(pairs, "a string, b string").filter(f"levenshtein(a, b) <= {allowed}").count()
+    docs = spark.createDataFrame([(k, "\n".join(side)) for k, side in enumerate(zip(*pairs))], "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed_lines for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert similar > 150 and removed[0] == 0 and 0.98 * similar <= removed[1] <= similar
