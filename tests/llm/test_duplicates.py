@@ -47,12 +47,12 @@ def test_lines_with_changed_words_are_found_at_any_length(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randint(3, 8)))
     pairs = []
-    for n in [10, 12, 16, 20, 30, 50, 100] * 30:
+    for n in [10, 12, 16, 20, 30, 50, 100, 249, 250, 300] * 20:
         line = [word() for _ in range(n)]
         other = list(line)
         for place in draw.sample(range(n), 1 if n < 20 else 2):
             other[place] = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in other[place])
-        pairs.append((" ".join(line), " ".join(other)))
+        pairs.append((" ".join(line), " ".join(other + [word()] * (n == 250))))
     allowed = "int(0.1 * greatest(length(a), length(b)))"
     similar = spark.createDataFrame(pairs, "a string, b string").filter(f"levenshtein(a, b) <= {allowed}").count()
     docs = spark.createDataFrame([(k, "\n".join(side)) for k, side in enumerate(zip(*pairs))], "doc_id long, text string")
