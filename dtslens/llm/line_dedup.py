@@ -16,8 +16,10 @@ Within a block's lines, each is first compared with the smallest one; only lines
 that are then still in different groups are compared with each other.  So the
 many variants of one line don't give all their pairs.
 
-Lines of fewer than five words stay as they are, and so do rows with a NULL text
-or id.  Rows that repeat an id are taken for the same document.  A document can end up with an empty text.
+Lines of fewer than five words and 20 characters, such as headings that differ in
+a number, go only if they are equal.  Lines without letters and digits stay as they
+are, and so do rows with a NULL text or id.  Rows that repeat an id are taken for
+the same document.  A document can end up with an empty text.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from dtslens.llm.components import connected_components
 from dtslens.llm.url_filter import among
 from dtslens.session import cut_lineage
 
-MIN_WORDS = 5
+#: Lines with fewer words and fewer characters than this are only compared for equality.
+MIN_WORDS, MIN_CHARACTERS = 5, 20
 SIMILARITY = 0.9
 #: Phrases that a line is listed under.
 PHRASES = 8
@@ -95,7 +98,7 @@ def blocks(classes: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Columns ``line`` and ``component`` for the classes of lines that are linked with others."""
-    keys = blocks(lines.groupBy("line").agg(
+    keys = blocks(lines.filter("phrases IS NOT NULL").groupBy("line").agg(
         F.min(F.struct("id", "number")).alias("first"), F.any_value("length").alias("length"), F.any_value("phrases").alias("phrases")))
 
     wanted = keys.select("line", "first.*").distinct().groupBy("id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
@@ -119,9 +122,10 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.select("id", "number", normalised(F.col("text")).alias("text"))
-    lines = lines.filter(F.regexp_count("text", F.lit(" ")) >= MIN_WORDS - 1)
+    lines = lines.filter("text <> ''").withColumn("words", words_of(F.col("text")))
+    compared = (F.size("words") >= MIN_WORDS) | (F.length("text") >= MIN_CHARACTERS)
     lines = cut_lineage(lines.select("id", "number", F.xxhash64("text").alias("line"), F.length("text").alias("length"),
-                                     phrases(F.col("text"), words_of(F.col("text"))).alias("phrases")))
+                                     F.when(compared, phrases(F.col("text"), F.col("words"))).alias("phrases")))
 
     grouped = lines.select("id", "number", "line").join(similar_lines(lines, texts), "line", "left").select(
         "id", "number", F.coalesce("component", "line").alias("line"))

@@ -37,7 +37,8 @@ def test_repeated_lines_go_and_the_first_stays(odd_docs):
     before = {r.doc_id: r.text for r in odd_docs.collect()}
     assert got[1] == (before[1], 0) and got[2] == ("", 1)
     assert got[11] == ("short\nA line that only this document has in it", 2)
-    for same in (4, 5, 6, 7, 8, 9, 10):
+    assert got[8] == ("", 1)
+    for same in (4, 5, 6, 7, 9, 10):
         assert got[same] == (before[same], 0)
     assert line_dedup.without_repeated_lines(odd_docs.limit(0)).count() == 0
 
@@ -58,3 +59,12 @@ def test_lines_with_changed_words_are_found_at_any_length(spark):
     docs = spark.createDataFrame([(k, "\n".join(side)) for k, side in enumerate(zip(*pairs))], "doc_id long, text string")
     removed = {r.doc_id: r.n_removed_lines for r in line_dedup.without_repeated_lines(docs).collect()}
     assert similar > 150 and removed[0] == 0 and 0.98 * similar <= removed[1] <= similar
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    """Made-up lines."""
+    chinese = "我们每天早上在公园里散步然后去市场买新鲜的蔬菜和水果回家做饭"
+    texts = ["Read more\n\nChapter 12\n" + chinese, "read more!\n\nChapter 13\n" + chinese, "\n\n" + chinese.replace("公园", "花园")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\nChapter 13", 2), 2: ("\n", 1)}
