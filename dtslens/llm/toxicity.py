@@ -58,6 +58,12 @@ def noisy_or(margins: np.ndarray) -> float:
     return float(-np.expm1(-np.log1p(np.exp(margins)).sum()))
 
 
+def beyond_chance(margins: np.ndarray) -> float:
+    """``noisy_or`` without what a sentence adds that has no sign of toxicity, so that long clean texts stay clean."""
+    added = np.log1p(np.exp(margins.astype(float))) - np.log1p(np.exp(OFFSET))
+    return float(-np.expm1(-np.maximum(added, 0).sum()))
+
+
 def fit(sample: pa.Table) -> pa.Table:
     """Feature numbers and weights; ``sample`` has texts and labels."""
     toxic, texts = sample["label"].to_numpy() == 1, [Sentences(t) for t in sample["text"].to_pylist()]
@@ -110,7 +116,7 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_column: s
         for text in texts:
             read = Sentences(text)
             margins = read.margins(weights) if model.value[0] else np.empty(0)
-            yield noisy_or(margins), [
+            yield beyond_chance(margins), [
                 {"sentence": read_sentence(text, read, k), "score": float(1 / (1 + np.exp(-margins[k])))}
                 for k in np.flatnonzero(margins > 0)]
 

@@ -71,3 +71,12 @@ def test_classifiers_on_held_out_documents(spark):
         assert module.score(docs.limit(3), learn.limit(0)).filter("score BETWEEN 0 AND 1").count() == 3
     odd = spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id long, text string")
     assert toxicity.score(odd, learn).filter("score = 0").count() == 3
+
+
+def test_long_clean_text_is_not_toxic(spark):
+    """Made-up texts; the toxic ones hold one insult."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('Calm words here. ', if(id % 4 = 0, 'You idiotic person.', 'You kind person.')) AS text")
+    clean = "Calm words here. You kind person. " * 5000
+    long = spark.createDataFrame([(1000, clean), (1001, clean + "You idiotic person.")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs.union(long), docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")).collect()}
+    assert scores[1000] < 0.01 and scores[1001] > 0.5
