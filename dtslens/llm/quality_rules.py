@@ -26,8 +26,6 @@ MIN_WORDS = 20
 MAX_REPEATED = 30
 WINDOW = 8
 BUCKETS = 1 << 14
-#: Most trusted documents whose n-grams are counted; their ids are broadcast.
-TRUSTED_DOCUMENTS = 10_000
 THRESHOLD = -0.1
 
 
@@ -78,9 +76,8 @@ def buckets_of(words: Column) -> Column:
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str, text_column: str) -> Column:
     """An array literal: per bucket, the log of its share in trusted text over its share in all documents."""
-    chosen = trusted.select(F.col(id_column).alias("id")).filter("id IS NOT NULL").distinct().orderBy(
-        F.xxhash64("id"), "id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(F.broadcast(chosen), "id", "left")
+    chosen = trusted.select(F.col(id_column).alias("id")).filter("id IS NOT NULL").distinct().withColumn("trusted", F.lit(1))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(chosen, "id", "left")
     grams = texts.select("trusted", F.explode(bind(words_of(F.col("text")), buckets_of)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted"))
     n, n_trusted = [0] * BUCKETS, [0] * BUCKETS

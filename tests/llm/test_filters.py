@@ -80,3 +80,9 @@ def test_long_clean_text_is_not_toxic(spark):
     long = spark.createDataFrame([(1000, clean), (1001, clean + "You idiotic person.")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in toxicity.score(docs.union(long), docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")).collect()}
     assert scores[1000] < 0.01 and scores[1001] > 0.5
+
+
+def test_every_trusted_document_counts(spark):
+    """Each document has a word of its own, which scores low only if the document isn't counted as trusted."""
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    assert quality_rules.judge(docs, docs).agg(F.min("quality.score")).first()[0] > -0.4
