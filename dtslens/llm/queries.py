@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dtslens.llm import (bpe, decontamination, language_model, line_dedup, quality_classifier, quality_rules, shingle_join,
-                         token_counts, toxicity, url_filter)
+from dtslens.llm import (bpe, decontamination, hard_negatives, language_model, line_dedup, quality_classifier, quality_rules,
+                         secret_scan, shingle_join, token_counts, toxicity, url_filter, whitening)
 
 #: Longest text, in tokens, that a training sequence takes.
 TOKEN_LIMIT = 4096
@@ -85,6 +85,34 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near misses of every fiftieth embedding, to train a retrieval model with.
+
+    A seventh of the rows gets the next label, which stands for the noise of labels given by hand.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, label)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, with their places."""
+    def joined(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return secret_scan.find_secrets(read(spark, folder, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(by_pattern), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 widest components, in standard deviations."""
+    return whitening.whiten(read(spark, folder, "embeddings"), offset=1_000_000)
+
+
 #: What ``page_verdicts`` returns.
 PAGE_VERDICTS_SQL = """
 WITH rules (rule, verdict) AS (VALUES ('org/', 'allow'), ('example.org/es/', 'block'), ('example.org/en/1', 'block'),
