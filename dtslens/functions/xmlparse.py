@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import xml.parsers.expat as expat
 
-_SEP = " "
+_SEP = "\x01"  # between namespace and name; XML text, and so a namespace, cannot contain it
 
 
 class RefusedDocument(ValueError):
@@ -51,30 +51,33 @@ def shred(text: str, tags=None, children_of=None):
     """Parse one document into element rows.
 
     Returns a list of tuples ``(node_id, parent_id, depth, ns, tag, attrs,
-    text, ancestor_ids, tag_path)`` in document order.  ``attrs`` is a list of
+    text, ancestor_ids, tag_path, owner_id, last_id)`` in document order.  ``attrs`` is a list of
     (local name, value) pairs where a namespaced attribute wins over a plain
     one of the same local name.  ``text`` is the element's own text before its
-    first child element, or None when empty or only white space.  When
+    first child element, or None when that is empty or only white space; an element
+    without children keeps its white space.  ``owner_id`` is the id of the nearest
+    enclosing Executable.  ``last_id`` is that of the element's last descendant, so
+    everything inside an element has an id from its own to that one.  When
     ``tags`` or ``children_of`` is given, only elements whose local name is in
     ``tags``, or whose parent's local name is in ``children_of``, are returned,
     plus the root, so every parsed document has a row; node ids still count
     every element.  Raises on a malformed document.
     """
     rows = []
-    # Stack entries: [node_id, row index or -1, tag_path, text parts or None, ancestors, tag]
+    # Stack entries: [node_id, row index or -1, tag_path, text parts or None, ancestors, tag, owner of the children]
     stack = []
     counter = 0
     keep_all = tags is None and children_of is None
     tags = tags or ()
     children_of = children_of or ()
 
-    def close_text(entry):
+    def close_text(entry, leaf=False):
         parts = entry[3]
         if parts is not None:
             entry[3] = None
             if entry[1] >= 0:
                 t = "".join(parts)
-                if t.strip() != "":
+                if t and (leaf or t.strip()):
                     row = rows[entry[1]]
                     rows[entry[1]] = row[:6] + (t,) + row[7:]
 
@@ -88,6 +91,7 @@ def shred(text: str, tags=None, children_of=None):
         counter += 1
         ancestors = (parent[4] + [parent[0]]) if parent is not None else []
         tag_path = (parent[2] + "/" + tag) if parent is not None else "/" + tag
+        owner = parent[6] if parent is not None else None
         keep = keep_all or parent is None or tag in tags or parent[5] in children_of
         idx = -1
         if keep:
@@ -98,12 +102,15 @@ def shred(text: str, tags=None, children_of=None):
                 (spaced if a_ns is not None else plain)[local] = v
             plain.update(spaced)
             rows.append((node_id, parent[0] if parent is not None else None, len(stack), ns, tag,
-                         list(plain.items()), None, ancestors, tag_path))
+                         list(plain.items()), None, ancestors, tag_path, owner, node_id))
             idx = len(rows) - 1
-        stack.append([node_id, idx, tag_path, [] if keep else None, ancestors, tag])
+        stack.append([node_id, idx, tag_path, [] if keep else None, ancestors, tag, node_id if tag == "Executable" else owner])
 
     def end(_name):
-        close_text(stack.pop())
+        entry = stack.pop()
+        close_text(entry, leaf=counter == entry[0] + 1)
+        if entry[1] >= 0:
+            rows[entry[1]] = rows[entry[1]][:10] + (counter - 1,)
 
     def chars(data):
         if stack:

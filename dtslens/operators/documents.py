@@ -30,6 +30,8 @@ NODE_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("ancestor_ids", T.ArrayType(T.LongType())),
     T.StructField("tag_path", T.StringType()),
+    T.StructField("owner_id", T.LongType()),
+    T.StructField("last_id", T.LongType()),
 ])
 
 NODE_COLUMNS = ["path", "node_id", "parent_id", "depth", "ns", "tag", "attrs", "text"]
@@ -45,6 +47,8 @@ _ARROW_NODE_SCHEMA = pa.schema([
     ("text", pa.string()),
     ("ancestor_ids", pa.list_(pa.int64())),
     ("tag_path", pa.string()),
+    ("owner_id", pa.int64()),
+    ("last_id", pa.int64()),
 ])
 
 _BATCH_ROWS = 20_000
@@ -152,16 +156,8 @@ def _shred_batches(tags, children_of):
                 except (ExpatError, RefusedDocument):
                     continue
                 for r in rows:
-                    cols["path"].append(path)
-                    cols["node_id"].append(r[0])
-                    cols["parent_id"].append(r[1])
-                    cols["depth"].append(r[2])
-                    cols["ns"].append(r[3])
-                    cols["tag"].append(r[4])
-                    cols["attrs"].append(r[5])
-                    cols["text"].append(r[6])
-                    cols["ancestor_ids"].append(r[7])
-                    cols["tag_path"].append(r[8])
+                    for name, value in zip(_ARROW_NODE_SCHEMA.names, (path, *r)):
+                        cols[name].append(value)
                 if len(cols["path"]) >= _BATCH_ROWS:
                     yield flush()
         if cols["path"]:
@@ -177,7 +173,8 @@ def xml_nodes(docs: DataFrame, tags: Collection[str] | None = None,
     ``docs`` needs ``path`` and ``text``.  ``node_id`` numbers elements in
     document order from 0 (the root); ``ancestor_ids`` lists the ids from the
     root down to the parent and ``tag_path`` the local names from the root to
-    the element.  ``tags`` / ``children_of`` restrict the rows emitted (node ids
+    the element.  ``owner_id`` is the nearest enclosing Executable, ``last_id`` the
+    element's last descendant.  Text of only white space is kept (see ``without_blank_text``).  ``tags`` / ``children_of`` restrict the rows emitted (node ids
     are unaffected), which keeps the table small for reports that need only a
     few element kinds.  Documents that fail to parse give no rows.
 
@@ -188,3 +185,8 @@ def xml_nodes(docs: DataFrame, tags: Collection[str] | None = None,
     fn = _shred_batches(frozenset(tags) if tags else None,
                         frozenset(children_of) if children_of else None)
     return docs.select("path", "text").mapInArrow(fn, NODE_SCHEMA)
+
+
+def without_blank_text(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with NULL for text that is only white space."""
+    return nodes.withColumn("text", F.when(~F.col("text").rlike(r"(?U)^\s*$"), F.col("text")))

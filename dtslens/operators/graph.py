@@ -96,12 +96,24 @@ def reachability(edges: DataFrame, src: str = "parent", dst: str = "child") -> D
     finds nothing new, so cycles end.
     """
     e = checkpoint_round(edges.select(F.col(src).alias("_via"), F.col(dst).alias("_next")).distinct())
+    return _walk(e, e.select(F.col("_via").alias("root_path"), F.col("_next").alias("descendant_path")), 1)
+
+
+def spread(edges: DataFrame, seeds: DataFrame, src: str = "parent", dst: str = "child") -> DataFrame:
+    """All (label, node) pairs that labels reach along edges from their nodes in ``seeds``, these included.
+
+    Only what the seeds reach is walked, with one row per label and node.
+    """
+    e = checkpoint_round(edges.select(F.col(src).alias("_via"), F.col(dst).alias("_next")).distinct())
+    return _walk(e, seeds.select(F.col("label").alias("root_path"), F.col("node").alias("descendant_path")).distinct(), 0).select(
+        F.col("root_path").alias("label"), F.col("descendant_path").alias("node"))
+
+
+def _walk(edges: DataFrame, start: DataFrame, depth: int) -> DataFrame:
+    """Breadth-first rounds from the pairs of ``start``, which are at ``depth``."""
     # The edge table is broadcast to the frontier when its size is proven small.
-    via = lookup(e)
-    frontier = checkpoint_round(e.select(
-        F.col("_via").alias("root_path"), F.col("_next").alias("descendant_path"), F.lit(1).alias("min_depth")))
-    reached = frontier
-    depth = 1
+    via = lookup(edges)
+    frontier = reached = checkpoint_round(start.withColumn("min_depth", F.lit(depth)))
     while True:
         depth += 1
         step = frontier.join(via, frontier.descendant_path == via._via).select(

@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from dtslens.functions import text as tx
 from dtslens.functions.manifests import manifest_entries
 from dtslens.operators.documents import latest_rows
+from dtslens.operators.graph import reachability
 from dtslens.operators.workflow import dag_levels
+from dtslens.session import cut_lineage
 
 JOB_SCHEMA = T.StructType([
     T.StructField("manifest", T.StringType()),
@@ -93,6 +95,30 @@ def job_audit(jobs: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
+def schedule_gaps(job_rows: DataFrame, job_reach: DataFrame, package_tables: DataFrame) -> DataFrame:
+    """Pairs of jobs of one manifest where one writes tables that the other reads and neither waits for the other.
+
+    ``job_reach`` has a row for each job (``label``: manifest and job name) and each
+    package (``node``) that it runs.  Tables are reduced to one row for each job before jobs meet.
+    """
+    def job(name: str) -> F.Column:
+        return F.struct("manifest", F.col(name).alias("job"))
+
+    waits = reachability(job_rows.select("manifest", "job_name", F.explode("depends_on").alias("upstream")).select(
+        job("job_name").alias("parent"), job("upstream").alias("child")))
+    waits = waits.select(F.col("root_path").alias("writer"), F.col("descendant_path").alias("reader"))
+    ordered = waits.union(waits.select("reader", "writer"))
+
+    tables = job_reach.withColumnRenamed("node", "path").join(package_tables, "path").select("label", "table_name", "access").distinct()
+    tables = cut_lineage(tables.withColumn("manifest", F.col("label.manifest")))
+    written, read = (tables.filter(F.col("access") == access).select("manifest", "table_name", F.col("label").alias(end))
+                     for access, end in (("write", "writer"), ("read", "reader")))
+    pairs = written.join(read, ["manifest", "table_name"]).filter("writer <> reader").groupBy("writer", "reader").agg(
+        F.array_sort(F.collect_list("table_name")).alias("tables"))
+    return pairs.join(ordered, ["writer", "reader"], "left_anti").select(
+        "writer.manifest", F.col("writer.job").alias("writer_job"), F.col("reader.job").alias("reader_job"), "tables")
+
+
 # SQL stating the job rows over manifests in UTF-8: JSON objects only, without a
 # byte-order mark, the last of repeated keys, and depends_on widened to a list.
 JOB_ROWS_SQL = r"""

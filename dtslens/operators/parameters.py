@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dtslens.functions import text as tx
+from dtslens.operators.documents import xml_problem_udf
+from dtslens.session import cut_lineage
 
 PARAMETER_TAGS = frozenset({"Parameter", "Property"})
 MASK = "***"
@@ -98,6 +100,26 @@ def connection_catalog(tokens: DataFrame) -> DataFrame:
         F.count("*").alias("n_parameters"))
 
 
+# The text of each parameter's seventh property.
+SEVENTH_PROPERTY_XPATH = "//*[local-name()='Parameter']/*[local-name()='Properties']/*[local-name()='Property'][position()=7]/text()"
+
+
+def sources_and_catalogs(files: DataFrame, xpath: str = SEVENTH_PROPERTY_XPATH, split: bool = True) -> DataFrame:
+    """Every text node that ``xpath`` selects in parameter files, split on ';' into ``values``.
+
+    ``files`` has ``path`` and decoded ``text``; files that aren't well-formed are
+    left out.  All rows get the length of the longest, with NULLs at the end.  Nothing is trimmed or masked.
+    """
+    parsed = files.filter(xml_problem_udf("text").isNull())
+    hits = parsed.select("path", F.posexplode(F.xpath("text", F.lit(xpath))).alias("pos", "text"))
+    values = F.split("text", ";", -1) if split else F.array("text")
+    rows = cut_lineage(hits.select("path", F.col("pos").cast("long").alias("pos"), tx.file_name_of("path").alias("file_name"),
+                                   values.alias("values")))
+    longest = rows.agg(F.max(F.size("values"))).scalar()
+    padding = F.array_repeat(F.lit(None).cast("string"), longest - F.size("values"))
+    return rows.withColumn("values", F.concat("values", padding))
+
+
 def sensitive_value_audit(tokens: DataFrame) -> DataFrame:
     """Parameters not flagged sensitive whose value holds a password key."""
     kv = _key_values(tokens)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dtslens.functions import text as tx
 from dtslens.operators import graph, jobs, lineage, workflow
 from dtslens.operators import files as fl
 from dtslens.operators.joins import salted_join
@@ -27,19 +28,25 @@ _NO_ALIAS = (r"(?!(?:on|where|join|inner|left|right|full|cross|outer|group|order
 _ALIAS = rf"(?:\s+(?:as\s+)?{_NO_ALIAS}({_PART}))?"
 # Words that can follow a writing keyword and aren't a table.
 _NO_TARGET = r"(?!(?:set|from|into|when|output|values|default|statistics|join|table|no|cascade|select|exec|execute|top)\b)"
-_TOP = r"(?:top\s*\([^()]*\)\s*)?"
+# Stands for a parenthesis whose inside is looked at on its own.
+GROUP = "\u0001"
+_TOP = rf"(?:top\s*(?:{GROUP}|\d+)\s*(?:percent\s+)?)?"
 # Quoted names stay; strings, comments and table hints go.
 RE_NOISE = r"""(\[[^\]]*\]|"[^"]*")|'[^']*+'|--[^\n]*|/\*(?s:.*?)\*/"""
-RE_HINT = r"(?i)\bwith\s*\([^()]*\)|\(\s*(?:nolock|readpast|updlock|holdlock|tablockx?)\s*\)"
-# A new statement begins at a semicolon or at a keyword that changes rows.
-RE_STATEMENT = r"""(?i);|(?<![\["\p{L}\p{N}_@#.])(?=(?:insert|update|delete|merge|truncate)\b)"""
-RE_CHANGED = rf"(?i)^(?:update|delete(?:\s+from)?)\s+{_TOP}{_NO_TARGET}({_NAME})"
+RE_HINT = r"(?i)\(\s*(?:nolock|readpast|updlock|holdlock|tablockx?)\s*\)"
+# A keyword, not part of a name.
+_WORD = r"""(?<![\["\p{L}\p{N}_@#$.])"""
+# A new statement also begins at a keyword that changes rows.
+RE_CHANGE = rf"(?i){_WORD}(?=(?:insert|update|delete|merge|truncate)\b)"
+RE_CHANGED = rf"(?i)^(?:update|delete)\s+{_TOP}(?:from\s+)?{_NO_TARGET}({_NAME})"
 RE_FILLED = rf"(?i)\b(?:into|insert|merge|truncate\s+table)\s+{_TOP}{_NO_TARGET}({_NAME})"
-# Tables after a keyword, as a list with commas; a name before a parenthesis is a function.
-_ITEM = rf"{_NAME}(?!\s*\(){_ALIAS}"
-RE_READ = rf"(?i)\b(?:from|join|using)\s+({_ITEM}(?:\s*,\s*{_ITEM})*)"
-RE_ITEM = rf"(?i)(?:^|,)\s*({_NAME}){_ALIAS}"
-RE_CTE = rf"(?i)(?:\bwith|,)\s*({_PART})\s*(?:\([^()]*\)\s*)?as\s*\("
+# All that FROM or USING lists: up to the next clause or statement.
+_CLAUSE_END = (r"where|group|order|having|union|except|intersect|select|set|values|output|option|for|into|from|using|exec|execute|declare"
+               r"|if|while|begin|return|print|go|create|alter|drop|open|close|fetch|deallocate|commit|rollback|throw|raiserror")
+RE_LISTED = rf"(?is){_WORD}(?:from|using)\b(.*?)(?={_WORD}(?:{_CLAUSE_END})\b|$)"
+# A table of that list: first, or after a comma or JOIN.  Outside parentheses a comma has no other use there.  Functions have a parenthesis.
+RE_ITEM = rf"(?i)(?:^|,|{_WORD}(?:join|apply)\b)\s*({_NAME})(?!\s*{GROUP}){_ALIAS}"
+RE_CTE = rf"(?i)(?:\bwith|,)\s*({_PART})\s*(?:{GROUP}\s*)?as\s*{GROUP}"
 
 
 def without_noise(sql: str | F.Column) -> F.Column:
@@ -52,22 +59,35 @@ def plain_name(name: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(F.regexp_replace(name, r"\s*\.\s*(?![^\[]*\])", "."), r'[\[\]"]', ""))
 
 
+def without_groups(sql: str) -> F.Column:
+    """``text``: SQL with a mark for each parenthesis; ``inner``: what stood in them, innermost first, marked in the same way."""
+    def lift(state: F.Column, _: F.Column) -> F.Column:
+        text, pattern = state["text"], r"\(([^()]*)\)"
+        return F.when(text.contains("("), F.struct(
+            F.regexp_replace(text, pattern, GROUP).alias("text"),
+            F.concat(state["inner"], F.regexp_extract_all(text, F.lit(pattern), 1)).alias("inner"))).otherwise(state)
+
+    start = F.struct(F.col(sql).alias("text"), F.array().cast("array<string>").alias("inner"))
+    return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(F.col(sql), F.lit(r"\("))), start, lift)
+
+
 def table_names(df: DataFrame, keys: list[str]) -> DataFrame:
     """Every table access of ``sql_text``: the keys, access ('read' or 'write') and the name as written.
 
-    Names of common table expressions, temporary tables, variables and
+    Names of common table expressions (in their own statement), temporary tables, variables and
     functions are no tables.  The target of an UPDATE or DELETE can be the alias of a
     table in its FROM list; that table is written, not read.
     """
     def found(text, pattern, group=1):
         return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
-    texts = df.select(*keys, without_noise("sql_text").alias("_sql"))
-    parts = texts.select(*keys, F.transform(found("_sql", RE_CTE), plain_name).alias("_ctes"),
-                         F.explode(F.split("_sql", RE_STATEMENT)).alias("_sql"))
+    statements = df.select(*keys, F.explode(F.split(without_noise("sql_text"), ";")).alias("_sql")).withColumn("_sql", without_groups("_sql"))
+    text = F.regexp_replace("_sql.text", rf"(?i)\bwith\s*{GROUP}", " ")
+    parts = statements.select(*keys, F.transform(found("_sql.text", RE_CTE), plain_name).alias("_ctes"),
+                              F.explode(F.concat(F.split(text, RE_CHANGE), F.col("_sql.inner"))).alias("_sql"))
     lists = parts.select(
         *keys, "_ctes", F.regexp_extract("_sql", RE_CHANGED, 1).alias("_target"), found("_sql", RE_FILLED).alias("_filled"),
-        F.flatten(F.transform(found("_sql", RE_READ), lambda items: F.arrays_zip(
+        F.flatten(F.transform(found("_sql", RE_LISTED), lambda items: F.arrays_zip(
             found(items, RE_ITEM).alias("name"), found(items, RE_ITEM, 2).alias("alias")))).alias("_read"))
     named = F.filter("_read", lambda r: plain_name(r["alias"]) == plain_name(F.col("_target")))
     target = F.when(F.col("_target") != "", F.coalesce(F.get(named, F.lit(0))["name"], F.col("_target")))
@@ -110,6 +130,26 @@ def procedure_table_lineage(bodies: DataFrame) -> DataFrame:
         F.min("min_depth").cast("int").alias("min_depth"))
 
 
+def rowset_tables(nodes: DataFrame) -> DataFrame:
+    """Columns path, table_name and access: tables that data-flow components open whole, written by destinations and read by others."""
+    rowsets = nodes.filter((F.col("tag") == "property") & (F.col("attrs").getItem("name") == "OpenRowset")
+                           & F.col("tag_path").endswith("/component/properties/property")).select(
+        "path", F.try_element_at("ancestor_ids", F.lit(-2)).alias("node_id"), plain_name(F.trim("text")).alias("table_name"))
+    components = nodes.filter(F.col("tag") == "component").select("path", "node_id", F.col("attrs").getItem("componentClassID").alias("class"))
+    access = F.when(F.col("class").contains("Destination"), "write").otherwise("read")
+    return rowsets.filter("table_name <> ''").join(components, ["path", "node_id"]).select("path", "table_name", access.alias("access")).distinct()
+
+
+def package_tables(statements: DataFrame, bodies: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Columns path, table_name and access: what each package reads and writes, itself or through procedures at any depth."""
+    texts = statements.filter(F.col("sql_text").isNotNull()).select("path", "sql_text")
+    own = table_names(texts, ["path"]).select("path", plain_name(F.col("name")).alias("table_name"), "access")
+    called = texts.select("path", F.explode(F.regexp_extract_all(without_noise("sql_text"), F.lit(tx.RE_BODY_EXEC), 3))
+                          .alias("procedure_name")).distinct()
+    through = salted_join(called, procedure_table_lineage(bodies), "procedure_name").select("path", "table_name", "access")
+    return own.union(through).union(rowset_tables(nodes)).distinct()
+
+
 def table_lineage(corpus) -> DataFrame:
     """Tables each package reads and writes, directly and through called procedures."""
     direct = table_accesses(corpus.sql_corpus().filter(F.col("sql_text").isNotNull()),

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dtslens.functions import text as tx
-from dtslens.functions.ordering import package_stages
+from dtslens.functions.ordering import package_stages, waiting_calls
 from dtslens.operators.inventory import executable_nodes
 from dtslens.session import checkpoint_round
 
 # Elements the precedence and activity reports read.
 WORKFLOW_TAGS = frozenset({"Executable", "PrecedenceConstraints"})
 WORKFLOW_CHILDREN_OF = frozenset({"PrecedenceConstraints"})
+CALL_TAGS = WORKFLOW_TAGS | {"PackageName"}
 
 SEQUENCE_TYPE = "STOCK:SEQUENCE"
 PACKAGE_CALL_TYPE = "Microsoft.ExecutePackageTask"
@@ -150,6 +151,34 @@ def execution_stages(execs: DataFrame, edges: DataFrame) -> DataFrame:
         package_stages, "path string, ref_id string, stage int")
 
 
+def package_run_order(nodes: DataFrame) -> DataFrame:
+    """Pairs of package calls in one package of which the second waits for the first, with the packages they name.
+
+    A call waits if constraints lead to it, or to a container around it, from the
+    other or a container around that.  Element ids number a document in order, so what a
+    container holds is a range of ids.  Only packages with two calls or more are looked at,
+    each in one task.
+    """
+    tasks = executable_nodes(nodes).filter(F.col("ref_id").isNotNull()).join(
+        nodes.select("path", "node_id", "last_id"), ["path", "node_id"])
+    first = tasks.groupBy("path", "ref_id").agg(F.min(F.struct("node_id", "last_id", "executable_type")).alias("task"))
+    first = first.select("path", F.col("ref_id").alias("ref"), "task.node_id", "task.last_id",
+                         F.when(F.col("task.executable_type") == PACKAGE_CALL_TYPE, "call").otherwise("task").alias("kind"))
+    calls = first.filter("kind = 'call'")
+    callers = calls.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
+    edges = precedence_edges(nodes).filter("from_ref IS NOT NULL AND to_ref IS NOT NULL").select(
+        "path", F.col("from_ref").alias("ref"), F.lit("edge").alias("kind"), "to_ref").distinct()
+    rows = first.unionByName(edges, allowMissingColumns=True).join(callers, "path", "left_semi")
+    pairs = rows.groupBy("path").applyInPandas(waiting_calls, "path string, before_ref string, after_ref string")
+
+    names = nodes.filter(F.col("tag") == "PackageName").groupBy("path", "owner_id").agg(F.min_by("text", "node_id").alias("package"))
+    named = calls.join(names.withColumnRenamed("owner_id", "node_id"), ["path", "node_id"], "left")
+    for end in ("before", "after"):
+        pairs = pairs.join(named.select("path", F.col("ref").alias(f"{end}_ref"), F.col("package").alias(f"{end}_package")),
+                           ["path", f"{end}_ref"])
+    return pairs.select("path", "before_ref", "after_ref", "before_package", "after_package")
+
+
 def dangling_constraints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Constraints whose From or To is NULL or names no executable of the document."""
     refs = executable_nodes(nodes, include_event_handlers=True).filter(

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from dtslens.functions import text as tx
 from dtslens.operators import documents as docs
-from dtslens.operators import graph, inventory as inv, lineage, scoring
+from dtslens.operators import files as fl
+from dtslens.operators import graph, inventory as inv, jobs, lineage, scoring
+from dtslens.operators.connections import CONNECTION_TAGS, CONNECTION_USER_TAGS, connection_managers, task_connections
 from dtslens.operators.parameters import PARAMETER_TAGS, project_parameters
 from dtslens.operators.workflow import WORKFLOW_CHILDREN_OF, WORKFLOW_TAGS
 from dtslens.session import cut_lineage
@@ -24,9 +26,9 @@ from dtslens.sources.landing import Landing
 class Corpus:
     """Shared stages over one landing folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | Landing):
         self.spark = spark
-        self.landing = Landing(spark, folder)
+        self.landing = Landing(spark, folder) if isinstance(folder, str) else folder
         self._memo: dict[str, DataFrame] = {}
 
     def _once(self, name, build, cut=True):
@@ -48,6 +50,12 @@ class Corpus:
         shuffled, decoded or parsed.  When the full package table was already
         built in this corpus, it is reused instead.
         """
+        parsed = [nodes for key, nodes in self._memo.items() if key.startswith("nodes:")]
+        if "candidates" in self._memo and parsed and "documents" not in self._memo:
+            # What was parsed already tells which versions are well-formed.
+            roots = parsed[0].filter("node_id = 0").select("path")
+            self._memo["documents"] = docs.with_folder_keys(self._memo["candidates"].join(roots, "path", "left_semi"))
+
         def build():
             if "packages" in self._memo:
                 table = self._memo["packages"]
@@ -75,11 +83,23 @@ class Corpus:
             self.landing.package_files().filter(docs.in_scope("path"))).select(
             "path", tx.decoded_text("content").alias("text")))
 
-    def nodes(self, tags=None, children_of=None) -> DataFrame:
-        key = f"nodes:{sorted(tags) if tags else None}:{sorted(children_of) if children_of else None}"
-        return self._once(key, lambda: docs.xml_nodes(self._shred_source(), tags, children_of))
+    def nodes(self, tags=None, children_of=None, blank_text=False) -> DataFrame:
+        """Elements of the corpus; once all are stored, those of some tags are read from there."""
+        if tags and not children_of and "nodes:None:None" in self._memo:
+            nodes = self._memo["nodes:None:None"].filter(F.col("tag").isin(*tags) | (F.col("node_id") == 0))
+        else:
+            key = f"nodes:{sorted(tags) if tags else None}:{sorted(children_of) if children_of else None}"
+            nodes = self._once(key, lambda: docs.xml_nodes(self._shred_source(), tags, children_of))
+        return nodes if blank_text else docs.without_blank_text(nodes)
+
+    def sql_nodes(self) -> DataFrame:
+        """Elements of the inventory and component properties, from one parse."""
+        self._memo["sql_nodes"] = self.nodes(inv.INVENTORY_TAGS | lineage.PROPERTY_TAGS, blank_text=True)
+        return self._memo["sql_nodes"]
 
     def inventory_nodes(self) -> DataFrame:
+        if "sql_nodes" in self._memo:
+            return self._memo["sql_nodes"].filter(F.col("tag") != "property")
         return self.nodes(inv.INVENTORY_TAGS)
 
     def workflow_nodes(self) -> DataFrame:
@@ -113,10 +133,11 @@ class Corpus:
     # --- SQL and procedures -----------------------------------------------------
     def properties(self) -> DataFrame:
         return self._once("properties", lambda: lineage.component_properties(
-            self.nodes(lineage.PROPERTY_TAGS)))
+            self.nodes(lineage.PROPERTY_TAGS, blank_text=True) if "inventory" in self._memo else self.sql_nodes()))
 
     def sql_corpus(self) -> DataFrame:
-        return lineage.sql_corpus(self.inventory(), self.properties())
+        properties = self.properties()  # first, so that one parse serves both
+        return lineage.sql_corpus(self.inventory(), properties)
 
     def procedure_calls(self) -> DataFrame:
         return self._once("procedure_calls", lambda: lineage.procedure_calls(self.inventory()))
@@ -126,9 +147,10 @@ class Corpus:
             docs.current_versions(self.landing.procedure_files())))
 
     def lineage(self) -> DataFrame:
-        return self._once("lineage", lambda: lineage.lineage_report(
-            lineage.package_sql_references(self.sql_corpus()),
-            lineage.procedure_sql_references(self.procedure_calls(), self.bodies())))
+        def build():
+            direct = lineage.package_sql_references(self.sql_corpus())
+            return lineage.lineage_report(direct, lineage.procedure_sql_references(self.procedure_calls(), self.bodies()))
+        return self._once("lineage", build)
 
     # --- parameters -------------------------------------------------------------
     def parameter_documents(self) -> DataFrame:
@@ -138,7 +160,28 @@ class Corpus:
         return self._once("param_docs", build, cut=False)
 
     def parameter_nodes(self) -> DataFrame:
-        return self._once("param_nodes", lambda: docs.xml_nodes(self.parameter_documents(), PARAMETER_TAGS))
+        return docs.without_blank_text(self._once("param_nodes", lambda: docs.xml_nodes(self.parameter_documents(), PARAMETER_TAGS)))
+
+    def connection_nodes(self) -> DataFrame:
+        """Connection managers of all connection files."""
+        def build():
+            current = docs.latest_rows(self.landing.connection_files())
+            return docs.xml_nodes(current.select("path", tx.decoded_text("content").alias("text")), CONNECTION_TAGS)
+        return self._once("connection_nodes", build)
+
+    def task_connections(self) -> DataFrame:
+        return self._once("task_connections", lambda: task_connections(
+            self.nodes(CONNECTION_USER_TAGS), connection_managers(self.connection_nodes())))
+
+    # --- jobs ---------------------------------------------------------------------
+    def job_rows(self) -> DataFrame:
+        return self._once("job_rows", lambda: jobs.job_rows(self.landing.job_manifests()))
+
+    def job_packages(self) -> DataFrame:
+        """Columns manifest, job_name and path: the corpus packages whose flat name a job gives."""
+        catalog = fl.file_catalog(self.landing.package_files()).join(self.corpus_paths().select("path"), "path", "left_semi")
+        return self.job_rows().join(catalog.select(F.col("flat_name").alias("package_name"), "path"), "package_name").select(
+            "manifest", "job_name", "path").distinct()
 
     def parameters(self) -> DataFrame:
         return self._once("parameters", lambda: project_parameters(self.parameter_nodes()))

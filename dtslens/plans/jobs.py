@@ -9,6 +9,7 @@ folder this run created, so a retried job replaces its own partial output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from pyspark.sql import types as T
 
 from dtslens.operators import documents as docs
 from dtslens.operators import files as fl
-from dtslens.operators import graph, inventory, jobs, lineage, scoring, workflow
+from dtslens.operators import connections as connection_ops
+from dtslens.operators import graph, inventory, jobs, lineage, parameters, scoring, tables, usage, workflow
 from dtslens.plans import reports
 from dtslens.plans.corpus import Corpus
 from dtslens.session import checkpoint_dir, cut_lineage
 from dtslens.sources.csv import write_csv
-from dtslens.sources.landing import FILE_COLUMNS, Landing
+from dtslens.sources.landing import FILE_COLUMNS, FolderTree, Landing
 
 OUTPUT_CONF = "spark.dtslens.output.dir"
 
@@ -115,7 +117,7 @@ def extract_inventory(spark: SparkSession, folder: str, out: str | None = None,
         unchanged = flagged.filter(F.col("_same")).select("path")
 
     nodes = cut_lineage(docs.xml_nodes(changed.select("path", "text")))
-    parsed = _parsed_documents(nodes)
+    parsed = _parsed_documents(docs.without_blank_text(nodes))
     inv = inventory.inventory(nodes.filter(F.col("tag").isin(*inventory.INVENTORY_TAGS)))
     if previous is not None:
         kept_docs = spark.read.schema(DOCUMENT_SCHEMA).json(f"{previous}/documents").join(
@@ -154,17 +156,19 @@ def lineage_report(spark: SparkSession, folder: str, out: str | None = None) ->
     """Write procedure calls, their source match and every table reference per package."""
     out = out or run_folder(spark, "lineage_report")
     c = Corpus(spark, folder)
+    direct = lineage.package_sql_references(c.sql_corpus())
     calls = _write_parquet(c.procedure_calls(), f"{out}/procedure_calls")
     _write_parquet(lineage.match_procedures(calls, c.bodies()), f"{out}/match_procedures")
-    direct = lineage.package_sql_references(c.sql_corpus())
     via = lineage.procedure_sql_references(calls, c.bodies())
     return _write_parquet(lineage.lineage_report(direct, via).orderBy("package_id", "path"), f"{out}/table_references")
 
 
 def call_graph_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the call adjacency and the two-hop tree of root packages as JSON records."""
-    out = out or run_folder(spark, "call_graph_build")
-    c = Corpus(spark, folder)
+    return _write_call_trees(Corpus(spark, folder), out or run_folder(spark, "call_graph_build"))
+
+
+def _write_call_trees(c: Corpus, out: str) -> DataFrame:
     # Packages with the most children first, as a reader scans a call map.
     _write_json(c.adjacency().orderBy(F.desc("n_children"), "path"), f"{out}/adjacency")
     tree = graph.root_tree(graph.dependency_tree(c.calls()), c.roots())
@@ -175,6 +179,79 @@ def call_graph_build(spark: SparkSession, folder: str, out: str | None = None) -
     return tree
 
 
+def schedule_gaps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the pairs of jobs that share a table, one writing and one reading it, though neither waits for the other."""
+    out = out or run_folder(spark, "schedule_gaps")
+    c = Corpus(spark, folder)
+    touched = tables.package_tables(c.sql_corpus(), c.bodies(), c.sql_nodes())
+    seeds = c.job_packages().select(F.struct("manifest", F.col("job_name").alias("job")).alias("label"), F.col("path").alias("node"))
+    reach = graph.spread(graph.distinct_edges(c.calls()), seeds)
+    return _write_parquet(jobs.schedule_gaps(c.job_rows(), reach, touched), f"{out}/gaps")
+
+
+def folder_assessment(spark: SparkSession, root: str, weights: DataFrame, keywords: Collection[str] = (),
+                      out: str | None = None) -> DataFrame:
+    """Assess a tree of package, parameter and script files and return one summary row per package.
+
+    With ``keywords``, only packages and parameter files whose path below ``root``
+    contains one of them (in any case) are read; scripts always are.  Writes into ``out``:
+
+    * ``documents`` and ``inventory``: each package's parsed elements and its tasks;
+    * ``adjacency`` and ``root_tree``: who calls whom, most children first;
+    * ``match_procedures``: procedure calls with the script that was found;
+    * ``table_references``: table references in order of package;
+    * ``connection_values``: the values of each parameter file, split into columns;
+    * ``summary``: the returned table.
+
+    Each package is parsed once, and every report is read from that parse.
+    """
+    out = out or run_folder(spark, "folder_assessment")
+    c = Corpus(spark, FolderTree(spark, root, keywords, executable_weights=weights))
+    _write_json(_parsed_documents(c.nodes()), f"{out}/documents")
+    _write_parquet(c.inventory().withColumn("project", docs.tx.project_of("path")), f"{out}/inventory", partition_by="project")
+    _write_call_trees(c, out)
+    matched = _write_parquet(lineage.match_procedures(c.procedure_calls(), c.bodies()), f"{out}/match_procedures")
+    references = _write_parquet(c.lineage().orderBy("package_id", "path"), f"{out}/table_references")
+    values = parameters.sources_and_catalogs(c.parameter_documents())
+    _write_parquet(values, f"{out}/connection_values")
+
+    def count(rows: DataFrame, name: str, condition: F.Column, key: str = "path") -> DataFrame:
+        return rows.groupBy(F.col(key).alias("path")).agg(F.count_if(condition).alias(name))
+
+    counts = [count(c.calls(), "n_calls", F.lit(True), "parent_path"), count(c.calls(), "n_missing_calls", ~F.col("child_known"), "parent_path"),
+              count(matched, "n_missing_procedures", F.col("procedure_name").isNotNull() & ~F.col("matched")),
+              count(references, "n_references", F.lit(True))]
+    summary = c.corpus_paths().select("path", "package_id").join(c.package_scores().select("path", "score"), "path", "left")
+    for rows in counts:
+        summary = summary.join(rows, "path", "left")
+    return _write_parquet(summary.fillna(0, [rows.columns[1] for rows in counts]), f"{out}/summary")
+
+
+def server_cutover(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write what stops when a database server is switched off, and the tasks whose server is unknown."""
+    out = out or run_folder(spark, "server_cutover")
+    c = Corpus(spark, folder)
+    connections = c.task_connections()
+    _write_parquet(connections.filter(F.col("server").isNull()), f"{out}/unknown_servers")
+    seeds = c.job_packages().select(F.col("job_name").alias("label"), F.col("path").alias("node"))
+    reach = graph.spread(graph.distinct_edges(c.calls()), seeds)
+    return _write_parquet(connection_ops.server_cutover(connections, reach), f"{out}/servers")
+
+
+def retirement_candidates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the packages and procedures that no scheduled job reaches, and the manifests that could not be read.
+
+    Jobs of an unreadable manifest are unknown, so what they use may be among the candidates.
+    """
+    out = out or run_folder(spark, "retirement_candidates")
+    c = Corpus(spark, folder)
+    _write_parquet(fl.validate_files(c.landing.job_manifests(), "job_manifests", "json"), f"{out}/unreadable_manifests")
+    statements = c.sql_corpus().select("path", "sql_text")
+    texts = statements.union(inventory.event_handler_tasks(c.inventory_nodes()).select("path", "sql_text"))
+    found = usage.retirement_candidates(c.corpus_paths(), graph.distinct_edges(c.calls()), texts, c.bodies(), c.job_packages())
+    return _write_parquet(found, f"{out}/candidates")
+
+
 def file_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every unusable file version of the four file tables, with the reason, to a quarantine table."""
     out = out or run_folder(spark, "file_validation")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dtslens.functions import text as tx
 from dtslens.operators import documents as docs
 from dtslens.operators import files as fl
-from dtslens.operators import graph, jobs, lineage, parameters as prm, reports, scoring, scope, tables, workflow
+from dtslens.operators import graph, history, jobs, lineage, parameters as prm, reports, scoring, scope, tables, workflow
 from dtslens.operators import inventory as inv
 from dtslens.operators.similarity import similar_sets
 from dtslens.operators.xmlquery import find_nodes as find_nodes_op
@@ -428,6 +428,17 @@ def job_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.job_audit(jobs.job_rows(c.landing.job_manifests()), _job_contents(c))
 
 
+def package_run_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Which package call must finish before which, within every package that calls others."""
+    return workflow.package_run_order(Corpus(spark, folder).nodes(workflow.CALL_TAGS, workflow.WORKFLOW_CHILDREN_OF, blank_text=True))
+
+
+def score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Packages and migration score of every project at the end of each month."""
+    land = Corpus(spark, folder).landing
+    return history.score_history(land.package_files(), land.weights())
+
+
 # --- parameters --------------------------------------------------------------------------
 
 def project_parameters(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,6 +462,16 @@ def connection_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return prm.connection_catalog(prm.parameter_tokens(Corpus(spark, folder).parameters()))
 
 
+def sources_and_catalogs(spark: SparkSession, folder: str, xpath: str = prm.SEVENTH_PROPERTY_XPATH, split: bool = True) -> DataFrame:
+    """Hits of an XPath in every parameter file, split on semicolons."""
+    return prm.sources_and_catalogs(Corpus(spark, folder).parameter_documents(), xpath, split)
+
+
+def task_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Server and catalog that every SQL task runs against."""
+    return Corpus(spark, folder).task_connections()
+
+
 def sensitive_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Parameters holding a password in a value not flagged sensitive."""
     return prm.sensitive_value_audit(prm.parameter_tokens(Corpus(spark, folder).parameters()))

@@ -39,6 +39,13 @@ def test_names_strings_aliases_and_merge(spark):
         ("MERGE dbo.tgt USING dbo.src s ON 1 = 1 WHEN MATCHED THEN UPDATE SET x = 1 WHEN NOT MATCHED THEN INSERT (x) VALUES (1);",
          {("write", None, "dbo", "tgt"), ("read", None, "dbo", "src")}),
         ("SELECT * INTO #t FROM dbo.a WITH (NOLOCK), @v JOIN dbo.split(1) f ON 1 = 1", {("read", None, "dbo", "a")}),
+        ("SELECT 1 FROM (SELECT 1 FROM dbo.x) d, dbo.b", {("read", None, "dbo", "x"), ("read", None, "dbo", "b")}),
+        ("SELECT a, b FROM dbo.a x JOIN dbo.c z ON x.i = CASE WHEN z.i = f(1, 2) THEN 1 END, dbo.b y ORDER BY a, b",
+         {("read", None, "dbo", t) for t in "abc"}),
+        ("SELECT 1 FROM dbo.a AS x WITH (INDEX(ix)), dbo.b", {("read", None, "dbo", "a"), ("read", None, "dbo", "b")}),
+        ("DELETE TOP (5) FROM dbo.a", {("write", None, "dbo", "a")}),
+        ("SELECT 1 FROM orders; WITH orders AS (SELECT 1 FROM dbo.o) SELECT 1 FROM orders", {("read", None, None, "orders"), ("read", None, "dbo", "o")}),
+        ("SELECT (1 FROM dbo.a", {("read", None, "dbo", "a")}),
         ("INSERT INTO t SELECT * FROM t", {("write", None, None, "t"), ("read", None, None, "t")}),
     ]
     rows = [(str(k), sql) for k, (sql, _) in enumerate(cases)]
