@@ -23,6 +23,7 @@ from dtslens.plans import reports
 from dtslens.plans.corpus import Corpus
 from dtslens.session import checkpoint_dir, cut_lineage
 from dtslens.sources.csv import write_csv
+from dtslens.sources.keyed import KeyedTable
 from dtslens.sources.landing import FILE_COLUMNS, FolderTree, Landing
 
 OUTPUT_CONF = "spark.dtslens.output.dir"
@@ -43,13 +44,41 @@ def _write_parquet(df: DataFrame, path: str, partition_by: str | None = None) ->
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # A partitioned table without rows has no file to read the schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def current_packages(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the delivered package files into the package table and return one row for each path.
+
+    ``table`` is the folder of the table, which keeps the decoded text for later jobs; by
+    default a new one is built.  A path's newest version stays, whether it is in the table or
+    among the new files.  Only buckets with new files are rewritten, and only
+    versions that replace another are parsed.
+    """
+    table = table or run_folder(spark, "current_packages")
+    files = Landing(spark, folder).package_files()
+    stamps = KeyedTable(spark, f"{table}/versions", T.StructType([
+        files.schema["path"], T.StructField("stamps", T.ArrayType(files.schema["modified_at"].dataType))]))
+    stamps.upsert(files.groupBy("path").agg(F.collect_set("modified_at").alias("stamps")), lambda rows: rows.groupBy("path").agg(
+        F.array_distinct(F.flatten(F.collect_list("stamps"))).alias("stamps")))
+
+    new = cut_lineage(docs.latest_rows(files))
+    schema = docs.describe_packages(new).schema
+    packages = KeyedTable(spark, f"{table}/packages", schema)
+    version = F.struct("modified_at", "landed_at", "content")
+    stored = packages.beside(new).select("path", version.alias("stored"))
+    newer = new.join(stored, "path", "left").filter(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
+    packages.upsert(docs.describe_packages(newer), lambda rows: rows.groupBy("path").agg(F.max_by(
+        F.struct(*[c for c in schema.names if c != "path"]), version).alias("row")).select("path", "row.*").select(schema.names))
+    return packages.read().join(stamps.read().select("path", F.size("stamps").cast("long").alias("versions")), "path").select(
+        "path", "project", "file_name", "package_id", "modified_at", "landed_at", "length", "versions", "in_scope", "parse_ok")
+
+
 # Layout of the parsed-document records the extraction job writes: a path and its elements.
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),

@@ -4,16 +4,17 @@ Every micro-batch picks, per path, its best version (greatest modified_at,
 then landed_at, then content) and keeps only those that beat the version
 already recorded for the path, so a late row with an older modified_at never
 replaces a newer one and a repeated delivery changes nothing.  For each new
-winner the batch writes, into folders named by batch id:
+winner the batch writes, all but the last into folders named by batch id:
 
-* ``versions``   the winning version keys and content (the package table), written
-  last, so a batch counts as applied only once all its folders are complete,
+* ``versions``   the winning version keys and content,
 * ``inventory``  the inventory rows of that version, tagged with its key,
-* ``quarantine`` winners that do not decode or parse, with the reason.
+* ``quarantine`` winners that do not decode or parse, with the reason,
+* ``current``    one table with the key of every path's winner, updated last.
 
-A batch reads only state written by earlier batches and overwrites its own
-folders, so a replay after a failure gives the same result without doubles.
-The current inventory is the tagged rows of each path's latest winner.
+A batch looks up its paths in ``current`` alone, so its work doesn't grow with the
+number of earlier batches.  It overwrites its own folders and takes winners that it
+recorded itself for new ones, so a replay after a failure gives the same result
+without doubles.  The current inventory is the tagged rows of each path's winner.
 """
 
 from __future__ import annotations
@@ -27,67 +28,53 @@ from dtslens.functions import text as tx
 from dtslens.operators import documents as docs
 from dtslens.operators import inventory as inv
 from dtslens.session import checkpoint_dir, cut_lineage
+from dtslens.sources.keyed import KeyedTable
 from dtslens.streaming import any_file, file_table_stream
 
 _KEY = ["path", "modified_at", "landed_at", "digest"]
 
 
-def _read_state(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+def _read_state(spark: SparkSession, folder: str) -> DataFrame | None:
     """Rows of the batches written so far, or None before the first; a storage error is raised."""
-    if not any_file(spark, f"{folder}/batch_id=*/_SUCCESS"):
-        return None
-    df = spark.read.parquet(folder)
-    return df.filter(F.col("batch_id") < before) if before is not None else df
+    return spark.read.parquet(folder) if any_file(spark, f"{folder}/batch_id=*/_SUCCESS") else None
 
 
-def recorded_winners(versions: DataFrame) -> DataFrame:
-    """Current recorded version key per path: the record of the latest batch.
-
-    A batch records a version only when it beats everything recorded before
-    for that path, so the newest record is the winner, and finding it needs
-    only the narrow key columns, never the content.
-    """
-    best = versions.groupBy("path").agg(
-        F.max_by(F.struct("modified_at", "landed_at", "digest"), "batch_id").alias("w"))
-    return best.select("path", "w.modified_at", "w.landed_at", "w.digest")
+def winners_table(batch: DataFrame, state: str) -> KeyedTable:
+    schema = batch.select("path", "modified_at", "landed_at", F.lit("").alias("digest"), F.lit(0).cast("long").alias("batch_id")).schema
+    return KeyedTable(batch.sparkSession, f"{state}/current", schema)
 
 
-def _beats_recorded(best: DataFrame, previous: DataFrame) -> DataFrame:
-    """Rows of ``best`` that beat the recorded winner of their path.
+def beats_recorded(best: DataFrame, winners: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Rows of ``best`` that beat the recorded winner of their path, or are it, if this batch recorded it before.
 
     Versions are ordered by modified_at, then landed_at, then content bytes.
-    The timestamps decide almost always; the recorded content is read only for
-    paths whose candidate ties the winner on both timestamps with other bytes.
+    The timestamps decide almost always; recorded contents are read only if some
+    candidate ties a winner on both with other bytes, and then of those winners' batches alone.
     """
-    old = recorded_winners(previous).select(
-        "path", F.col("modified_at").alias("_om"), F.col("landed_at").alias("_ol"), F.col("digest").alias("_od"))
+    old = winners.select("path", F.struct("modified_at", "landed_at").alias("_old"), F.col("digest").alias("_digest"), F.col("batch_id").alias("_batch"))
+    new = F.struct("modified_at", "landed_at")
     j = best.join(old, "path", "left")
-    new_key = F.struct("modified_at", "landed_at")
-    old_key = F.struct(F.col("_om").alias("modified_at"), F.col("_ol").alias("landed_at"))
-    later = F.col("_om").isNull() | (new_key > old_key)
-    tied = (new_key == old_key) & (F.col("digest") != F.col("_od"))
-    keep = j.filter(later)
-    ties = j.filter(tied)
-    old_bytes = previous.select("path", F.col("modified_at").alias("_om"), F.col("landed_at").alias("_ol"),
-                                F.col("digest").alias("_od"), F.col("content").alias("_oc"))
-    won_ties = ties.join(old_bytes, ["path", "_om", "_ol", "_od"]).filter(F.col("content") > F.col("_oc"))
-    cols = ["path", "modified_at", "landed_at", "content", "digest"]
-    return keep.select(*cols).unionByName(won_ties.select(*cols))
+    keep = j.filter(F.col("_old").isNull() | (new > F.col("_old")) | ((F.col("digest") == F.col("_digest")) & (F.col("_batch") == batch_id)))
+    ties = j.filter((new == F.col("_old")) & (F.col("digest") != F.col("_digest")))
+    batches = [r[0] for r in ties.select("_batch").distinct().collect()]
+    if batches:
+        recorded = best.sparkSession.read.parquet(f"{state}/versions").filter(F.col("batch_id").isin(batches)).select(
+            "path", F.col("digest").alias("_digest"), F.col("batch_id").alias("_batch"), F.col("content").alias("_content"))
+        keep = keep.unionByName(ties.join(recorded, ["path", "_digest", "_batch"]).filter("content > _content").drop("_content"))
+    return keep.select(best.columns)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Fold one micro-batch of file rows into the state folders.
 
-    The version record is written last: it marks the batch as applied for
-    readers, and a replay of the batch rewrites all three of its folders.
+    The table of winners is updated last: that applies the batch for readers.
+    A replay of the batch rewrites all its folders.
     """
     spark = batch.sparkSession
     best = docs.latest_rows(batch).select("path", "modified_at", "landed_at", "content")
     best = best.withColumn("digest", F.sha2("content", 256))
-    previous = _read_state(spark, f"{state}/versions", before=batch_id)
-    if previous is not None:
-        best = _beats_recorded(best, previous)
-    best = best.persist()
+    winners = winners_table(best, state)
+    best = beats_recorded(best, winners.beside(best), state, batch_id).persist()
     try:
         table = docs.with_folder_keys(best).withColumn("text", tx.decoded_text("content"))
         table = table.withColumn("problem", F.when(F.length("content") == 0, F.lit("empty"))
@@ -101,6 +88,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
             *_KEY, F.col("problem").alias("reason")).write.mode("overwrite").parquet(
             f"{state}/quarantine/batch_id={batch_id}")
         best.write.mode("overwrite").parquet(f"{state}/versions/batch_id={batch_id}")
+        key = F.struct("modified_at", "landed_at", "digest", "batch_id")
+        winners.upsert(best.withColumn("batch_id", F.lit(batch_id).cast("long")), lambda rows: rows.groupBy("path").agg(
+            F.max_by(key, "batch_id").alias("key")).select("path", "key.*"))
     finally:
         best.unpersist()
 
@@ -111,7 +101,7 @@ def current_inventory(spark: SparkSession, state: str) -> DataFrame:
     rows = _read_state(spark, f"{state}/inventory")
     if versions is None or rows is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in inv.INVENTORY_COLUMNS))
-    current = recorded_winners(versions).select(*_KEY)
+    current = winners_table(versions, state).read().select(*_KEY)
     return rows.join(current, _KEY, "left_semi").select(*inv.INVENTORY_COLUMNS)
 
 

@@ -39,6 +39,18 @@ def test_upsert_equals_full_build(spark, odd, tmp_path):
     assert {tuple(r) for r in nodes.collect()} == {tuple(r) for r in counts.collect()}
 
 
+def test_package_table_is_updated_by_later_deliveries(spark, odd, tmp_path):
+    t = pq.read_table(os.path.join(odd, "package_files.parquet"))
+    rows = list(range(t.num_rows))
+    random.Random(4).shuffle(rows)
+    parts = [_landing(str(tmp_path / str(k)), t.take(rows[k::3])) for k in range(3)]
+    for part in [*parts, parts[0]]:
+        got = jobs.current_packages(spark, part, table=str(tmp_path / "table"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, reports.current_packages(spark, odd).collect()))
+    text = spark.read.parquet(f"{tmp_path}/table/packages").filter("parse_ok AND text IS NULL")
+    assert text.count() == 0
+
+
 def test_scoring_job_writes_ordered_reports(spark, odd, tmp_path):
     from dtslens.sources.csv import read_csv
 

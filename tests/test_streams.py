@@ -3,6 +3,7 @@ whatever the order in which files land, and a restart resumes without loss or do
 
 import os
 import random
+from datetime import datetime
 from collections import Counter
 
 import duckdb
@@ -13,7 +14,7 @@ from dtslens.plans import reports
 from pyspark.sql import functions as F
 
 from dtslens.streaming.deliveries import LATE_DELIVERIES_SQL, all_batches, delivery_counts, run_late_deliveries
-from dtslens.streaming.inventory import run_incremental_inventory
+from dtslens.streaming.inventory import apply_batch, beats_recorded, current_inventory, run_incremental_inventory
 
 
 def _land(folder, chunks):
@@ -89,31 +90,32 @@ def test_late_deliveries_in_any_file_order_and_after_a_restart(spark, odd, tmp_p
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, whole.collect()))
 
 
-def test_candidates_against_recorded_winners(spark):
-    from datetime import datetime
-
-    from pyspark.sql import functions as F
-
-    from dtslens.streaming.inventory import _beats_recorded
-
+def test_candidates_against_recorded_winners(spark, tmp_path):
     t = [datetime(2026, 1, d) for d in range(1, 6)]
     schema = "path string, modified_at timestamp_ntz, landed_at timestamp_ntz, content binary"
-    # Recorded versions: p1 was replaced in batch 1; its winner is (t2, t3, 'b').
-    previous = spark.createDataFrame([
-        ("p1", t[0], t[1], bytearray(b"a")), ("p1", t[1], t[2], bytearray(b"b")),
-        ("p2", t[2], t[2], bytearray(b"m")), ("p3", t[2], t[2], bytearray(b"m")),
-        ("p4", t[2], t[2], bytearray(b"m")),
-    ], schema).withColumn("digest", F.sha2("content", 256)).withColumn(
-        "batch_id", F.when((F.col("path") == "p1") & (F.col("modified_at") == t[0]), 0).otherwise(1))
-    candidates = spark.createDataFrame([
-        ("p1", t[0], t[4], bytearray(b"z")),   # older modification, landed late: loses
-        ("p2", t[2], t[2], bytearray(b"z")),   # ties both timestamps, greater bytes: wins
-        ("p3", t[2], t[2], bytearray(b"a")),   # ties both timestamps, smaller bytes: loses
-        ("p4", t[2], t[2], bytearray(b"m")),   # exact repeat: changes nothing
-        ("p5", t[0], t[0], bytearray(b"n")),   # new path: wins
-        ("p1", t[3], t[3], bytearray(b"c")),   # later modification: wins
-    ], schema).withColumn("digest", F.sha2("content", 256))
-    latest = candidates.groupBy("path").agg(F.max(F.struct("modified_at", "landed_at", "content", "digest")).alias("w"))
-    latest = latest.select("path", "w.*")
-    got = {(r.path, bytes(r.content)) for r in _beats_recorded(latest, previous).collect()}
-    assert got == {("p1", b"c"), ("p2", b"z"), ("p5", b"n")}
+
+    def versions(rows):
+        return spark.createDataFrame([(*r[:3], bytearray(r[3])) for r in rows], schema).withColumn("digest", F.sha2("content", 256))
+
+    recorded = versions([("p1", t[1], t[2], b"b"), ("p2", t[2], t[2], b"m"), ("p3", t[2], t[2], b"m"), ("p4", t[2], t[2], b"m")])
+    recorded.write.parquet(f"{tmp_path}/versions/batch_id=1")
+    candidates = versions([
+        ("p1", t[3], t[3], b"c"),   # later modification: wins
+        ("p2", t[2], t[2], b"z"),   # ties both timestamps, greater bytes: wins
+        ("p3", t[2], t[2], b"a"),   # ties both timestamps, smaller bytes: loses
+        ("p4", t[2], t[2], b"m"),   # exact repeat: changes nothing, but for a replay of its own batch
+        ("p5", t[0], t[0], b"n"),   # new path: wins
+    ]).union(versions([("p6", t[0], t[4], b"z")]))
+    winners = recorded.withColumn("batch_id", F.lit(1)).drop("content").union(
+        versions([("p6", t[1], t[1], b"y")]).withColumn("batch_id", F.lit(0)).drop("content"))  # p6: older modification, landed late: loses
+    for batch, more in ((2, set()), (1, {("p4", b"m")})):
+        got = {(r.path, bytes(r.content)) for r in beats_recorded(candidates, winners, str(tmp_path), batch).collect()}
+        assert got == {("p1", b"c"), ("p2", b"z"), ("p5", b"n")} | more
+
+
+def test_a_replayed_batch_changes_nothing(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/package_files.parquet")
+    parts = [rows.filter(F.pmod(F.xxhash64("path", "landed_at"), F.lit(3)) == k) for k in range(3)]
+    for batch in (0, 1, 1, 2, 2):
+        apply_batch(parts[batch], batch, str(tmp_path))
+    assert Counter(map(tuple, current_inventory(spark, str(tmp_path)).collect())) == Counter(map(tuple, reports.inventory(spark, odd).collect()))
