@@ -29,6 +29,8 @@ from dtslens.llm.arrow import tokenizer_file
 from dtslens.llm.word_blocks import BLOCK_CHARACTERS, Block, blocks_of, pack, places, shard_ranges, unpack, with_answers
 
 MODEL = "byte_bpe_50k.json"
+#: Tokens that a task puts together at a time; a longer document comes alone.
+PORTION = 500_000
 #: How byte-level tokenizers split texts into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Other characters may be classed differently by another version of Unicode.
@@ -130,13 +132,20 @@ def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                 if len(sizes) != len(order := unpack(row["order"], "u4")):
                     raise RuntimeError("the documents changed while they were read; write them to a table first")
                 numbers, starts = places(order)[unpack(row["numbers"], "u4")], np.cumsum(sizes) - sizes
-                lengths = sizes[numbers]
-                ends = np.cumsum(lengths)
-                tokens = ids[np.repeat(starts[numbers] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-                offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(unpack(row["sizes"], "u4"), dtype=np.int64)])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], id_arrow), pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.astype(np.int32))],
-                    schema=pa.schema([("id", id_arrow), ("ids", pa.list_(pa.int32()))]))
+                words = np.concatenate([[0], np.cumsum(unpack(row["sizes"], "u4"), dtype=np.int64)])
+                tokens = np.concatenate([[0], np.cumsum(sizes[numbers])])[words]
+                # A few documents at a time, so that a task never holds the tokens of a whole block.
+                first = 0
+                while first < len(row["ids"]):
+                    last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + PORTION, "right")) - 1)
+                    now = numbers[words[first]:words[last]]
+                    lengths = sizes[now]
+                    places_ = np.repeat(starts[now] - np.cumsum(lengths) + lengths, lengths) + np.arange(tokens[last] - tokens[first])
+                    offsets = (tokens[first:last + 1] - tokens[first]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row["ids"][first:last], id_arrow), pa.ListArray.from_arrays(offsets, ids[places_].astype(np.int32))],
+                        schema=pa.schema([("id", id_arrow), ("ids", pa.list_(pa.int32()))]))
+                    first = last
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     n_shards = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS + 1

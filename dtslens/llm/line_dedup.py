@@ -8,23 +8,26 @@ so similar lines have most runs and nearly always one of the smallest in common.
 Short lines go by runs of two words, and the shortest by their first and last
 letters too.  In scripts without spaces each letter counts as a word.
 
-Lines that share a phrase and have about the same length are in one block, and are
-linked if their edit similarity is high enough.  Of each connected group the first
-occurrence stays, by document id and line number.
+Lines that share a phrase are in one block, and are linked if their edit similarity is
+high enough.  Large blocks are divided by length.  Of each connected group the
+first occurrence stays, by document id and line number.
 
 Within a block's lines, each is first compared with the smallest one; only lines
 that are then still in different groups are compared with each other.  So the
-many variants of one line don't give all their pairs.
+many variants of one line don't give all their pairs.  An edit changes the counts of
+two letters by one at most, so most other pairs are dropped by their letter
+counts, before any text is sent.
 
 Lines of fewer than five words and 20 characters, such as headings that differ in
 a number, go only if they are equal.  Lines without letters and digits stay as they
-are, and so do rows with a NULL text or id.  Rows that repeat an id are taken for
+are, and so do rows with a NULL text or id.  Rows that repeat both id and text are taken for
 the same document.  A document can end up with an empty text.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +46,16 @@ PHRASES = 8
 MOST_FOR_PAIRS, LEAST_FOR_TRIPLES = 14, 11
 #: Lines of up to so many words are also listed under so many of their first and last characters.
 MOST_FOR_ENDS, END = 6, 10
-#: A letter of a script that puts no spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: A letter of a script that puts no spaces between words.  All of these come late, which rules most letters out quickly.
+UNSPACED = (r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]")
+#: What becomes one space: all runs without letters and digits but single spaces, which are one already.
+BETWEEN_WORDS = r"[^\p{L}\p{N} ][^\p{L}\p{N}]*| [^\p{L}\p{N}]+"
+#: Letters that are counted to tell lines apart, eight to a number.
+COUNTED = ("etaoinsr", "hldcumpg")
 
 
 def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), BETWEEN_WORDS, " "))
 
 
 def long_(value: int) -> Column:
@@ -57,7 +64,7 @@ def long_(value: int) -> Column:
 
 def words_of(text: Column) -> Column:
     """Words of a normalised line."""
-    return F.split(F.when(text.rlike(UNSPACED), F.trim(F.regexp_replace(text, f"({UNSPACED})", " $1 "))).otherwise(text), " +")
+    return F.when(text.rlike(UNSPACED), F.split(F.trim(F.regexp_replace(text, f"({UNSPACED})", " $1 ")), " +")).otherwise(F.split(text, " "))
 
 
 def phrases(text: Column, words: Column) -> Column:
@@ -72,74 +79,108 @@ def phrases(text: Column, words: Column) -> Column:
         return F.when(n > MOST_FOR_PAIRS, runs(hashes, 3)).when(n >= LEAST_FOR_TRIPLES, F.concat(runs(hashes, 3), runs(hashes, 2))) \
             .when(n > MOST_FOR_ENDS, runs(hashes, 2)).otherwise(F.concat(runs(hashes, 2), ends))
 
-    return bind(F.transform(words, lambda w: F.xxhash64(w)), chosen)
+    return F.array_distinct(bind(F.transform(words, lambda w: F.xxhash64(w)), chosen))
+
+
+def letter_counts(text: Column) -> Column:
+    """Counts of some letters, up to 255 each, packed into two numbers; and the length."""
+    def packed(letters: str) -> Column:
+        counts = [F.least(F.length(text) - F.length(F.replace(text, F.lit(c), F.lit(""))), F.lit(255)).cast("long") for c in letters]
+        return reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * k) for k, n in enumerate(counts)])
+
+    return F.struct(F.length(text).alias("length"), *[packed(letters).alias(f"letters{k}") for k, letters in enumerate(COUNTED)])
+
+
+def allowed_edits(left: Column, right: Column) -> Column:
+    return F.floor(F.greatest(left, right) * F.lit(round(1 - SIMILARITY, 3)))
+
+
+def may_be_similar(left: str, right: str) -> Column:
+    """False if lengths or letter counts need more edits than are allowed."""
+    def count(side: str, number: int, place: int) -> Column:
+        return F.shiftrightunsigned(F.col(f"{side}.letters{number}"), 8 * place).bitwiseAND(F.lit(255))
+
+    a, b = F.col(f"{left}.length"), F.col(f"{right}.length")
+    changed = reduce(Column.__add__, [F.abs(count(left, n, k) - count(right, n, k)) for n in range(len(COUNTED)) for k in range(8)])
+    return (F.abs(a - b) <= allowed_edits(a, b)) & (changed <= 2 * allowed_edits(a, b))
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of line classes that are similar enough."""
-    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a") \
+    both = pairs.distinct().join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a") \
         .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b")
     allowed = f"int({1 - SIMILARITY:.3f} * greatest(length(left), length(right)))"
-    return both.filter(f"abs(length(left) - length(right)) <= {allowed} AND levenshtein(left, right, {allowed}) >= 0").select("a", "b")
+    return both.filter(f"levenshtein(left, right, {allowed}) >= 0").select("a", "b")
 
 
 def blocks(classes: DataFrame) -> DataFrame:
-    """Columns line, first, key and leader: the lines of each phrase and range of lengths that has several."""
-    listed = classes.select("line", "first", "length", F.explode(F.array_distinct("phrases")).alias("phrase"))
-    shared = listed.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1").select("phrase")
+    """Columns key and line: the lines of each phrase that several have; large blocks are divided by length."""
+    listed = classes.select("line", "length", F.explode("phrases").alias("phrase"))
+    shared = cut_lineage(listed.groupBy("phrase").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count("*").alias("n")).filter("n > 1"))
+    pairs = shared.filter("n = 2").select(F.col("phrase").alias("key"), F.explode(F.array("a", "b")).alias("line"))
+    large = shared.filter("n > 2").select(F.col("phrase").alias("id"))
     # Similar lines are in the same or in neighbouring ranges, so each line goes to its own and to the next.
-    width = -math.log(SIMILARITY) + 1e-6
-    ranges = F.floor(F.log("length") / width)
-    keys = cut_lineage(listed.join(shared, "phrase").select(
-        "line", "first", F.explode(F.array(*[F.xxhash64("phrase", ranges + k) for k in range(2)])).alias("key")))
-    leaders = keys.groupBy("key").agg(F.min("line").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return cut_lineage(keys.join(leaders, "key"))
+    ranges = F.floor(F.log("length") / (-math.log(SIMILARITY) + 1e-6))
+    members = listed.filter(among(large, F.col("phrase"))).join(large.withColumnRenamed("id", "phrase"), "phrase")
+    return pairs.union(members.select(F.explode(F.array(*[F.xxhash64("phrase", ranges + k) for k in range(2)])).alias("key"), "line"))
 
 
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Columns ``line`` and ``component`` for the classes of lines that are linked with others."""
-    keys = blocks(lines.filter("phrases IS NOT NULL").groupBy("line").agg(
-        F.min(F.struct("id", "number")).alias("first"), F.any_value("length").alias("length"), F.any_value("phrases").alias("phrases")))
-
-    wanted = keys.select("line", "first.*").distinct().groupBy("id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
-    wanted = cut_lineage(wanted)
-    texts = docs.filter(among(wanted, F.col("id"))).join(wanted, "id").select(bind(F.split("text", "\n"), lambda parts: F.transform(
-        "wanted", lambda w: F.struct(w["line"].alias("line"), F.get(parts, w["number"]).alias("text")))).alias("found"))
-    texts = cut_lineage(texts.select(F.inline("found")).select("line", normalised(F.col("text")).alias("text")).dropDuplicates(["line"]))
-
-    to_leaders = keys.filter("line <> leader").select(F.col("line").alias("a"), F.col("leader").alias("b")).distinct()
-    links = cut_lineage(verified(to_leaders, texts))
+    classes = lines.filter("phrases IS NOT NULL").groupBy("line").agg(F.any_value(F.struct("written", "length", "phrases")).alias("class"))
+    classes = classes.select("line", "class.*")
+    keys = cut_lineage(blocks(classes.drop("written")))
+
+    # Texts of the lines in blocks: found again by the hash of the line as it was written.
+    wanted = keys.select("line").distinct()
+    wanted = cut_lineage(classes.select("line", F.col("written").alias("id")).join(wanted, "line", "left_semi"))
+    texts = docs.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("id", F.xxhash64("text"))
+    texts = texts.filter(among(wanted, F.col("id"))).groupBy("id").agg(F.any_value("text").alias("text")).join(wanted, "id")
+    texts = cut_lineage(texts.select("line", normalised(F.col("text")).alias("text")))
+
+    keys = keys.join(texts.select("line", letter_counts(F.col("text")).alias("counts")), "line")
+    leaders = keys.groupBy("key").agg(F.min(F.struct("line", "counts")).alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    keys = cut_lineage(keys.join(leaders, "key"))
+    to_leaders = keys.filter("line <> leader.line").withColumn("least", F.col("leader.counts")).filter(may_be_similar("counts", "least"))
+    links = cut_lineage(verified(to_leaders.select(F.col("line").alias("a"), F.col("leader.line").alias("b")), texts))
     groups = connected_components(links).withColumnRenamed("node", "line")
-    keys = cut_lineage(keys.join(groups, "line", "left").select("key", "line", F.coalesce("component", "line").alias("component")))
-    others = keys.select("key", F.col("line").alias("a"), F.col("component").alias("left")).join(
-        keys.select("key", F.col("line").alias("b"), F.col("component").alias("right")), "key") \
-        .filter("a < b AND left <> right").select("a", "b").distinct()
-    return connected_components(links.union(verified(others, texts))).withColumnRenamed("node", "line")
+    keys = cut_lineage(keys.drop("leader").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")))
+    left, right = (keys.select("key", F.struct("line", "component").alias(a), F.col("counts").alias(b)) for a, b in (("a", "left"), ("b", "right")))
+    others = left.join(right, "key").filter("a.line < b.line AND a.component <> b.component").filter(may_be_similar("left", "right"))
+    found = verified(others.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")), texts)
+    return connected_components(links.union(found)).withColumnRenamed("node", "line")
+
 
+def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           count_to: str | None = "n_removed_lines") -> DataFrame:
+    """``docs`` with repeated lines taken out of their texts.
 
-def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated lines taken out of their texts, and ``n_removed_lines``."""
+    The number of removed lines goes to the column ``count_to``, in place of one
+    that already has this name; with None there is no such column.
+    """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    lines = lines.select("id", "number", normalised(F.col("text")).alias("text"))
+    lines = texts.select("id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    lines = lines.select("id", "copy", "number", F.xxhash64("text").alias("written"), normalised(F.col("text")).alias("text"))
     lines = lines.filter("text <> ''").withColumn("words", words_of(F.col("text")))
     compared = (F.size("words") >= MIN_WORDS) | (F.length("text") >= MIN_CHARACTERS)
-    lines = cut_lineage(lines.select("id", "number", F.xxhash64("text").alias("line"), F.length("text").alias("length"),
+    lines = cut_lineage(lines.select("id", "copy", "number", "written", F.xxhash64("text").alias("line"), F.length("text").alias("length"),
                                      F.when(compared, phrases(F.col("text"), F.col("words"))).alias("phrases")))
 
-    grouped = lines.select("id", "number", "line").join(similar_lines(lines, texts), "line", "left").select(
-        "id", "number", F.coalesce("component", "line").alias("line"))
+    place = F.struct("id", "copy", "number")
+    grouped = lines.select(place.alias("place"), "line").join(similar_lines(lines, texts), "line", "left").select(
+        "place", F.coalesce("component", "line").alias("line"))
     grouped = cut_lineage(grouped)
-    first = grouped.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    repeated = grouped.join(first, "line").filter(F.struct("id", "number") != F.col("first"))
-    removed = cut_lineage(repeated.groupBy("id").agg(F.collect_set("number").alias("removed")))
+    first = grouped.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    repeated = grouped.join(first, "line").filter("place <> first")
+    removed = cut_lineage(repeated.groupBy("place.id", "place.copy").agg(F.collect_set("place.number").alias("removed")))
     touched = among(removed, F.col(id_column))
 
     rows = docs.filter(touched).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
-        removed, F.col("doc")[id_column] == F.col("id"), "left")
+        removed, (F.col("doc")[id_column] == F.col("id")) & (F.xxhash64(F.col("doc")[text_column]) == F.col("copy")), "left")
     kept = bind(F.col("removed"), lambda removed: F.filter(
         F.split(F.col("doc")[text_column], "\n"), lambda _, k: ~F.array_contains(removed, k)))
     text = F.when(F.col("removed").isNull(), F.col("doc")[text_column]).otherwise(F.array_join(kept, "\n"))
-    changed = rows.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns],
-                          F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed_lines"))
-    return docs.filter(~touched).withColumn("n_removed_lines", long_(0)).unionByName(changed)
+    count = [F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias(count_to)] if count_to else []
+    changed = rows.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns if c != count_to], *count)
+    untouched = docs.filter(~touched)
+    return (untouched.withColumn(count_to, long_(0)) if count_to else untouched).unionByName(changed)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from dtslens.llm.arrow import SPACES
 from dtslens.llm.columns import bind
+from dtslens.llm.url_filter import among
+from dtslens.session import cut_lineage
 
 MIN_WORDS = 20
 #: Per cent of the words that may stand in repeated windows.
@@ -77,7 +79,10 @@ def buckets_of(words: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str, text_column: str) -> Column:
     """An array literal: per bucket, the log of its share in trusted text over its share in all documents."""
     chosen = trusted.select(F.col(id_column).alias("id")).filter("id IS NOT NULL").distinct().withColumn("trusted", F.lit(1))
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(chosen, "id", "left")
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    # Only documents that may be trusted are joined with the list; all others are counted where they are.
+    maybe = among(cut_lineage(chosen), F.col("id"))
+    texts = texts.filter(~maybe).withColumn("trusted", F.lit(None).cast("int")).union(texts.filter(maybe).join(chosen, "id", "left"))
     grams = texts.select("trusted", F.explode(bind(words_of(F.col("text")), buckets_of)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted"))
     n, n_trusted = [0] * BUCKETS, [0] * BUCKETS
@@ -91,12 +96,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str, text_column:
     return F.split(F.lit(ratios), ",").cast("array<double>")
 
 
-def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with one more column, ``quality``: the figures of the fixed rules, the score and ``kept``.
-
-    ``trusted`` has the ids of documents known to be good.
-    """
+def verdict_on(docs: DataFrame, trusted: DataFrame, id_column: str, text_column: str, threshold: float) -> Column:
+    """The figures of the fixed rules, the score and ``kept``, in one value."""
     ratios = log_ratios(docs, trusted, id_column, text_column)
     text = F.coalesce(F.col(text_column), F.lit(""))
 
@@ -110,4 +111,19 @@ def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_c
         return F.struct(*[found[c].alias(c) for c in names], failed.alias("base_failed"),
                         (~failed & (found["score"] >= threshold)).alias("kept"))
 
-    return docs.withColumn("quality", bind(bind(words_of(text), figures), verdict))
+    return bind(bind(words_of(text), figures), verdict)
+
+
+def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          threshold: float = THRESHOLD, to: str = "quality") -> DataFrame:
+    """``docs`` with one more column, named by ``to``: the figures of the fixed rules, the score and ``kept``.
+
+    ``trusted`` has the ids of documents known to be good.  A column that already has the new one's name is replaced.
+    """
+    return docs.withColumn(to, verdict_on(docs, trusted, id_column, text_column, threshold))
+
+
+def kept(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+         threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    return docs.filter(verdict_on(docs, trusted, id_column, text_column, threshold)["kept"])

@@ -51,7 +51,12 @@ class PrefixCounter:
         self.tokens: dict[str, int] = {}
 
     def stay_apart(self, left: str, right: str) -> bool:
-        """True if the encoding of two pieces in a row is just these two; a line end before them keeps off others."""
+        """True if the encoding of two pieces in a row is just these two; a line end before them keeps off others.
+
+        A character that the vocabulary lacks is written as its bytes and never merges with anything.
+        """
+        if left and left not in self.pieces:
+            return True
         if len(self.apart) >= REMEMBERED:
             self.apart.clear()
         self.apart[left, right] = out = self.model.encode("\n" + left + right, out_type=str)[2:] == [left, right][not left:]

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from dtslens.llm import line_dedup, shingle_join
 from dtslens.llm.arrow import words_of
 from dtslens.llm.components import connected_components
@@ -68,3 +70,30 @@ def test_short_lines_and_scripts_without_spaces(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.without_repeated_lines(docs).collect()}
     assert got == {0: (texts[0], 0), 1: ("\nChapter 13", 2), 2: ("\n", 1)}
+
+
+def test_line_dedup_of_repeated_ids_and_clashing_columns(spark):
+    """Made-up documents: two share an id, and the table has a column of the count's name."""
+    line = "a line of some length that stands in two documents"
+    docs = spark.createDataFrame([(1, line, 7), (2, f"x1\n{line}", 7), (2, "only here\nand this", 7), (None, line, 7)], "doc_id long, text string, n_removed_lines int")
+    got = line_dedup.without_repeated_lines(docs).select("text", "n_removed_lines").collect()
+    assert sorted(map(tuple, got)) == sorted([(line, 0), ("x1", 1), ("only here\nand this", 0), (line, 0)])
+    kept = line_dedup.without_repeated_lines(docs, count_to=None)
+    assert kept.columns == docs.columns and {r.n_removed_lines for r in kept.collect()} == {7}
+
+
+def test_most_similar_lines_of_real_documents_are_found(spark, small):
+    """All pairs of lines of 40 to 200 characters with an edit similarity of 0.9 are compared with what the operator links."""
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(line_dedup.normalised(F.col("line")).alias("line")) \
+        .filter("length(line) BETWEEN 40 AND 200").distinct().orderBy("line")
+    lines = [r.line for r in lines.collect()]
+    table = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    left, right = (table.select(F.col("n").alias(n), F.col("line").alias(c)) for n, c in (("i", "a"), ("k", "b")))
+    pairs = left.join(right, F.col("i") < F.col("k")).filter("abs(length(a) - length(b)) <= int(0.1 * greatest(length(a), length(b)))") \
+        .filter("levenshtein(a, b, int(0.1 * greatest(length(a), length(b)))) >= 0").select("i", "k").collect()
+    component = {r.node: r.component for r in connected_components(spark.createDataFrame([(p.i, p.k) for p in pairs], "a int, b int")).collect()}
+    alone = spark.createDataFrame([(0, "\n".join(lines))], "doc_id int, text string")
+    removed = line_dedup.without_repeated_lines(alone).first().n_removed_lines
+    want = len(component) - len(set(component.values()))
+    assert want > 5 and 0.95 * want <= removed <= want

@@ -86,3 +86,10 @@ def test_every_trusted_document_counts(spark):
     """Each document has a word of its own, which scores low only if the document isn't counted as trusted."""
     docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('word', id) AS text")
     assert quality_rules.judge(docs, docs).agg(F.min("quality.score")).first()[0] > -0.4
+
+
+def test_rules_keep_a_users_own_column(spark, odd_docs):
+    docs = odd_docs.withColumn("quality", F.lit("mine"))
+    kept = quality_rules.kept(docs, odd_docs.filter("doc_id = 1"))
+    want = {r.doc_id for r in quality_rules.judge(odd_docs, odd_docs.filter("doc_id = 1")).filter("quality.kept").collect()}
+    assert kept.columns == docs.columns and {(r.doc_id, r.quality) for r in kept.collect()} == {(i, "mine") for i in want} and want

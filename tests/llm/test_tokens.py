@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -23,6 +24,24 @@ def test_prefix_counts_are_those_of_the_library(odd_docs):
     assert token_counts.token_counts(odd_docs.limit(0), 10).count() == 0
 
 
+def test_characters_outside_the_vocabulary_are_counted_as_the_library_does(spark):
+    """Made-up mixtures of letters that the vocabulary has and of rare ones that it writes as bytes."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(token_counts.MODEL))
+    draw = random.Random(2)
+    texts = ["漢the", "漢aa", *["".join(draw.choices(["the", "aa", "ing", " ", "漢", "字", "ༀ", "é", "x"], k=12)) for _ in range(300)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, 10).collect()}
+    assert got == {k: len(model.encode(t)) for k, t in enumerate(texts)}
+
+
+def test_long_documents_are_put_together_in_portions(odd_docs, monkeypatch):
+    whole = bpe.encode(odd_docs).collect()
+    monkeypatch.setattr(bpe, "PORTION", 7)
+    assert Counter(map(repr, bpe.encode(odd_docs).collect())) == Counter(map(repr, whole))
+
+
 def test_encoding_is_the_librarys_and_decodes_to_the_text(odd_docs):
     tokenizer = bpe.load(bpe.MODEL, None)
     got = bpe.decode(bpe.encode(odd_docs)).collect()
