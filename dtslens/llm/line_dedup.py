@@ -8,8 +8,8 @@ so similar lines have most runs and nearly always one of the smallest in common.
 Short lines go by runs of two words, and the shortest by their first and last
 letters too.  In scripts without spaces each letter counts as a word.
 
-Lines that share a phrase are in one block, and are linked if their edit similarity is
-high enough.  Large blocks are divided by length.  Of each connected group the
+Lines that share a phrase are in one block, and those that share at least two are linked
+if their edit similarity is high enough.  Large blocks are divided by length.  Of each connected group the
 first occurrence stays, by document id and line number.
 
 Within a block's lines, each is first compared with the smallest one; only lines
@@ -42,6 +42,8 @@ MIN_WORDS, MIN_CHARACTERS = 5, 20
 SIMILARITY = 0.9
 #: Phrases that a line is listed under.
 PHRASES = 8
+#: Phrases that two lines must share to be compared.
+SHARED = 2
 #: Lines of up to so many words go by runs of two words, lines of at least so many by runs of three; some by both, so that neighbours meet.
 MOST_FOR_PAIRS, LEAST_FOR_TRIPLES = 14, 11
 #: Lines of up to so many words are also listed under so many of their first and last characters.
@@ -107,22 +109,32 @@ def may_be_similar(left: str, right: str) -> Column:
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of line classes that are similar enough."""
-    both = pairs.distinct().join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a") \
+    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a") \
         .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b")
     allowed = f"int({1 - SIMILARITY:.3f} * greatest(length(left), length(right)))"
     return both.filter(f"levenshtein(left, right, {allowed}) >= 0").select("a", "b")
 
 
 def blocks(classes: DataFrame) -> DataFrame:
-    """Columns key and line: the lines of each phrase that several have; large blocks are divided by length."""
+    """Columns key, line and own: the lines of each phrase that several have.
+
+    Large blocks are divided by length.  A line is in its own division and in the next;
+    two lines meet where one of them is in its own, so once for each phrase.
+    """
     listed = classes.select("line", "length", F.explode("phrases").alias("phrase"))
     shared = cut_lineage(listed.groupBy("phrase").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count("*").alias("n")).filter("n > 1"))
-    pairs = shared.filter("n = 2").select(F.col("phrase").alias("key"), F.explode(F.array("a", "b")).alias("line"))
+    pairs = shared.filter("n = 2").select(F.col("phrase").alias("key"), F.explode(F.array("a", "b")).alias("line"), F.lit(True).alias("own"))
     large = shared.filter("n > 2").select(F.col("phrase").alias("id"))
-    # Similar lines are in the same or in neighbouring ranges, so each line goes to its own and to the next.
+    # Similar lines are in the same or in neighbouring ranges.
     ranges = F.floor(F.log("length") / (-math.log(SIMILARITY) + 1e-6))
     members = listed.filter(among(large, F.col("phrase"))).join(large.withColumnRenamed("id", "phrase"), "phrase")
-    return pairs.union(members.select(F.explode(F.array(*[F.xxhash64("phrase", ranges + k) for k in range(2)])).alias("key"), "line"))
+    places = F.array(*[F.struct(F.xxhash64("phrase", ranges + k).alias("key"), F.lit(k == 0).alias("own")) for k in range(2)])
+    return pairs.union(members.select("line", F.explode(places).alias("place")).select("place.key", "line", "place.own"))
+
+
+def sharing(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) that came up for enough phrases."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n")).filter(F.col("n") >= SHARED).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -139,15 +151,15 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     texts = cut_lineage(texts.select("line", normalised(F.col("text")).alias("text")))
 
     keys = keys.join(texts.select("line", letter_counts(F.col("text")).alias("counts")), "line")
-    leaders = keys.groupBy("key").agg(F.min(F.struct("line", "counts")).alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    leaders = keys.groupBy("key").agg(F.min(F.struct("line", "counts", "own")).alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     keys = cut_lineage(keys.join(leaders, "key"))
-    to_leaders = keys.filter("line <> leader.line").withColumn("least", F.col("leader.counts")).filter(may_be_similar("counts", "least"))
-    links = cut_lineage(verified(to_leaders.select(F.col("line").alias("a"), F.col("leader.line").alias("b")), texts))
+    to_leaders = keys.filter("line <> leader.line AND (own OR leader.own)").withColumn("least", F.col("leader.counts")).filter(may_be_similar("counts", "least"))
+    links = cut_lineage(verified(sharing(to_leaders.select(F.col("line").alias("a"), F.col("leader.line").alias("b"))), texts))
     groups = connected_components(links).withColumnRenamed("node", "line")
     keys = cut_lineage(keys.drop("leader").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")))
-    left, right = (keys.select("key", F.struct("line", "component").alias(a), F.col("counts").alias(b)) for a, b in (("a", "left"), ("b", "right")))
-    others = left.join(right, "key").filter("a.line < b.line AND a.component <> b.component").filter(may_be_similar("left", "right"))
-    found = verified(others.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")), texts)
+    left, right = (keys.select("key", F.struct("line", "component", "own").alias(a), F.col("counts").alias(b)) for a, b in (("a", "left"), ("b", "right")))
+    others = left.join(right, "key").filter("a.line < b.line AND a.component <> b.component AND (a.own OR b.own)").filter(may_be_similar("left", "right"))
+    found = verified(sharing(others.select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))), texts)
     return connected_components(links.union(found)).withColumnRenamed("node", "line")
 
 
