@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from dtslens.llm.columns import bind
 from dtslens.llm.components import connected_components
 from dtslens.llm.url_filter import among
-from dtslens.session import cut_lineage
+from dtslens.session import cut_lineage, final_stage
 
 #: Lines with fewer words and fewer characters than this are only compared for equality.
 MIN_WORDS, MIN_CHARACTERS = 5, 20
@@ -163,14 +163,8 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return connected_components(links.union(found)).withColumnRenamed("node", "line")
 
 
-def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           count_to: str | None = "n_removed_lines") -> DataFrame:
-    """``docs`` with repeated lines taken out of their texts.
-
-    The number of removed lines goes to the column ``count_to``, in place of one
-    that already has this name; with None there is no such column.
-    """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
+def repeated_lines(texts: DataFrame) -> DataFrame:
+    """Columns id, copy (a hash of the text) and removed: the numbers of the lines that repeat an earlier one."""
     lines = texts.select("id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.select("id", "copy", "number", F.xxhash64("text").alias("written"), normalised(F.col("text")).alias("text"))
     lines = lines.filter("text <> ''").withColumn("words", words_of(F.col("text")))
@@ -184,7 +178,18 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     grouped = cut_lineage(grouped)
     first = grouped.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1")
     repeated = grouped.join(first, "line").filter("place <> first")
-    removed = cut_lineage(repeated.groupBy("place.id", "place.copy").agg(F.collect_set("place.number").alias("removed")))
+    return repeated.groupBy("place.id", "place.copy").agg(F.collect_set("place.number").alias("removed"))
+
+
+def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           count_to: str | None = "n_removed_lines") -> DataFrame:
+    """``docs`` with repeated lines taken out of their texts.
+
+    The number of removed lines goes to the column ``count_to``, in place of one
+    that already has this name; with None there is no such column.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
+    removed = final_stage(docs.sparkSession, lambda: repeated_lines(texts))
     touched = among(removed, F.col(id_column))
 
     rows = docs.filter(touched).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(

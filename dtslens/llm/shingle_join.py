@@ -31,7 +31,7 @@ from dtslens.llm.arrow import TO_LOWER, map_texts
 from dtslens.llm.components import connected_components
 from dtslens.llm.url_filter import among
 from dtslens.llm.word_blocks import pack, unpack
-from dtslens.session import cut_lineage
+from dtslens.session import cut_lineage, final_stage
 
 #: Hash buckets that shingles are counted in, and the parts their sums are dealt out in.
 COUNT_BITS, PARTS = 23, 64
@@ -156,6 +156,11 @@ def similar_documents(docs: DataFrame, width: int, percent: int, id_column: str
 
     Two documents link if at least ``percent`` of the shingles of both are in both.
     """
+    return final_stage(docs.sparkSession, lambda: components_of(docs, width, percent, id_column, text_column))
+
+
+def components_of(docs: DataFrame, width: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """What ``similar_documents`` returns, on top of its intermediate tables."""
     id_type = docs.schema[id_column].dataType
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(texts.select("text"), width))
@@ -185,7 +190,9 @@ def similar_documents(docs: DataFrame, width: int, percent: int, id_column: str
     shared = entries.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("n"), F.min("size").alias("low"),
                                             F.max("size").alias("high"), F.min("rest").alias("least_rest"))
     shared = shared.filter((F.col("n") > 2) | (F.col("n") == 2) & may_link("low", "high", "least_rest")).select("shingle", "leader")
-    entries = cut_lineage(entries.join(shared, "shingle"))
+    # Most shingles are in one class only; these are dropped before anything is sent.
+    shared = cut_lineage(shared)
+    entries = cut_lineage(entries.filter(among(shared.select(F.col("shingle").alias("id")), F.col("shingle"))).join(shared, "shingle"))
     homes = entries.groupBy("id").agg(F.min("leader").alias("home"))
     sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
     blocks = homes.join(sizes, "home").select("id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks")).alias("block"))
