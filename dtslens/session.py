@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders of the stage tables written so far, or since the innermost ``final_stage`` began.
+_stages: ContextVar[list[str]] = ContextVar("stages", default=[])
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the session names.
@@ -47,10 +52,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/dtslens-stages/{uuid.uuid4().hex}"
+    _stages.get().append(folder)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+def final_stage(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build``, written as one stage table; those that ``build`` wrote on the way are removed.
+
+    For jobs with many intermediate tables and a small result, which then depends on none of them.
+    """
+    made: list[str] = []
+    token = _stages.set(made)
+    try:
+        result = build()
+        folder = f"{checkpoint_dir(spark).rstrip('/')}/dtslens-stages/{uuid.uuid4().hex}"
+        result.write.parquet(folder)
+    finally:
+        _stages.reset(token)
+        for stage in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _stages.get().append(folder)
+    return spark.read.parquet(folder)
+
+
 def checkpoint_round(df: DataFrame) -> DataFrame:
     """Materialise one round of an iterative job into the reliable checkpoint folder.
 
