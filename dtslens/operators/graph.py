@@ -132,17 +132,57 @@ def _walk(edges: DataFrame, start: DataFrame, depth: int) -> DataFrame:
     return checkpoint_round(reached.repartition("root_path", "descendant_path"))
 
 
-def strongly_connected(reach: DataFrame) -> DataFrame:
-    """Members of cycles: nodes that reach themselves, grouped with every node they
-    reach and are reached from.  ``cycle_id`` is the smallest member path.
-
-    Reachable pairs are already distinct, so a plain count gives the group size.
+def strongly_connected(edges: DataFrame, src: str = "parent", dst: str = "child") -> DataFrame:
+    """Members of cycles: ``path``, the smallest member of its component as ``cycle_id``, and its ``size``.
+
+    Nodes that nothing leads to, or that lead nowhere, can't be on a cycle and go
+    first.  Among the rest, each node takes the smallest node that leads to it as
+    its label.  A node that keeps its own name is the smallest of its component,
+    which is whatever leads back to it within the label.  These components are
+    taken out, and the search goes on among edges inside one label.  No table has
+    more rows than there are edges.  A node that calls itself is a component too.
     """
-    a = reach.select(F.col("root_path").alias("u"), F.col("descendant_path").alias("v"))
-    b = reach.select(F.col("descendant_path").alias("u"), F.col("root_path").alias("v"))
-    mutual = a.join(b, ["u", "v"], "left_semi")
-    return mutual.groupBy("u").agg(F.min("v").alias("cycle_id"), F.count("*").alias("size")) \
-        .select(F.col("u").alias("path"), "cycle_id", "size")
+    edges = checkpoint_round(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna().distinct())
+    found = edges.filter("a = b").select(F.col("a").alias("path"), F.col("a").alias("cycle_id"), F.lit(1).cast("long").alias("size"))
+    live = _without_ends(edges.filter("a <> b"))
+    while not live.isEmpty():
+        labels = _smallest_leading_to(live)
+        inside = live.join(labels.select(F.col("node").alias("a"), "label"), "a").join(
+            labels.select(F.col("node").alias("b"), "label"), ["b", "label"]).select("a", "b")
+        inside = checkpoint_round(inside)
+        members = spread(inside, labels.filter("node = label"), src="b", dst="a")
+        sizes = members.groupBy("label").agg(F.count("*").alias("size")).filter("size > 1")
+        found = found.unionByName(members.join(sizes, "label").select(F.col("node").alias("path"), F.col("label").alias("cycle_id"), "size"))
+        for end in "ab":
+            inside = inside.join(members.select(F.col("node").alias(end)), end, "left_anti")
+        live = _without_ends(inside.select("a", "b"))
+    # A member of a larger component may call itself as well.
+    return found.groupBy("path").agg(F.max_by("cycle_id", "size").alias("cycle_id"), F.max("size").alias("size"))
+
+
+def _without_ends(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b) without those that no cycle can use, as something leads to ``a`` and ``b`` leads on."""
+    edges = checkpoint_round(edges)
+    before, left = None, edges.count()
+    while left and left != before:
+        edges = checkpoint_round(
+            edges.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+            .join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b"))
+        before, left = left, edges.count()
+    return edges
+
+
+def _smallest_leading_to(edges: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``label``, the smallest node from which edges (a, b) lead to it, or itself."""
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = checkpoint_round(nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
+    while not labels.filter("changed").isEmpty():
+        # Only labels that changed in the last round can change others.
+        sent = labels.filter("changed").select(F.col("node").alias("a"), "label").join(edges, "a")
+        sent = sent.groupBy(F.col("b").alias("node")).agg(F.min("label").alias("sent"))
+        labels = checkpoint_round(labels.join(sent, "node", "left").select(
+            "node", F.least("label", "sent").alias("label"), F.coalesce(F.col("sent") < F.col("label"), F.lit(False)).alias("changed")))
+    return labels
 
 
 def call_depth(roots: DataFrame, reach: DataFrame) -> DataFrame:

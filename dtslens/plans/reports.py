@@ -343,7 +343,7 @@ def missing_children(spark: SparkSession, folder: str) -> DataFrame:
 
 def call_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Packages that call each other in a cycle."""
-    return graph.strongly_connected(Corpus(spark, folder).reach())
+    return graph.strongly_connected(graph.distinct_edges(Corpus(spark, folder).calls()))
 
 
 def call_depth(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_reachability_equals_breadth_first_search(spark, edges):
 @given(edges=edge_lists)
 def test_cycles_are_mutually_reachable_groups(spark, edges):
     df = spark.createDataFrame(edges + [("x", "y")], "parent string, child string")
-    got = {r.path: (r.cycle_id, r.size) for r in graph.strongly_connected(graph.reachability(df)).collect()}
+    got = {r.path: (r.cycle_id, r.size) for r in graph.strongly_connected(df).collect()}
     reach = brute.reach(set(edges) | {("x", "y")})
     members = defaultdict(set)
     for a, b in reach:
@@ -54,6 +54,14 @@ def test_cycles_are_mutually_reachable_groups(spark, edges):
     assert got == {a: (min(m), len(m)) for a, m in members.items()}
 
 
+def test_components_behind_each_other_are_told_apart(spark):
+    """Two rings joined one way, a member that calls itself, and a way in and out."""
+    edges = [("in", "b1"), ("b1", "b2"), ("b2", "b1"), ("b2", "b2"), ("b2", "c1"), ("c1", "c2"), ("c2", "c3"), ("c3", "c1"),
+             ("c3", "out"), ("out", "out"), ("in", None)]
+    got = {tuple(r) for r in graph.strongly_connected(spark.createDataFrame(edges, "parent string, child string")).collect()}
+    assert got == {("b1", "b1", 2), ("b2", "b1", 2), ("c1", "c1", 3), ("c2", "c1", 3), ("c3", "c1", 3), ("out", "out", 1)}
+
+
 @SETTINGS
 @given(edges=edge_lists)
 def test_dependency_levels_end_on_cycles(spark, edges):
