@@ -119,8 +119,7 @@ def procedure_table_lineage(bodies: DataFrame) -> DataFrame:
     is the fewest calls to a script with that access, 0 for the procedure's own.
     """
     one = lineage.body_per_name(bodies)
-    own = cut_lineage(table_names(one, ["procedure_name"]).select(
-        "procedure_name", plain_name(F.col("name")).alias("table_name"), "access").distinct())
+    own = cut_lineage(own_tables(one, "procedure_name"))
     calls = lineage.procedure_call_graph(one.withColumn("sql_text", F.regexp_replace("sql_text", RE_NOISE, "$1 ")))
     called = graph.reachability(calls, "caller", "callee").select(
         F.col("root_path").alias("caller"), F.col("descendant_path").alias("procedure_name"), "min_depth")
@@ -140,14 +139,22 @@ def rowset_tables(nodes: DataFrame) -> DataFrame:
     return rowsets.filter("table_name <> ''").join(components, ["path", "node_id"]).select("path", "table_name", access.alias("access")).distinct()
 
 
+def own_tables(texts: DataFrame, key: str) -> DataFrame:
+    """Columns ``key``, table_name and access: the tables that the SQL of each key reads and writes itself."""
+    return table_names(texts, [key]).select(key, plain_name(F.col("name")).alias("table_name"), "access").distinct()
+
+
+def called_by(texts: DataFrame, key: str) -> DataFrame:
+    """Columns ``key`` and procedure_name: the procedures that the SQL of each key calls itself."""
+    return texts.select(key, F.explode(F.regexp_extract_all(without_noise("sql_text"), F.lit(tx.RE_BODY_EXEC), 3))
+                        .alias("procedure_name")).distinct()
+
+
 def package_tables(statements: DataFrame, bodies: DataFrame, nodes: DataFrame) -> DataFrame:
     """Columns path, table_name and access: what each package reads and writes, itself or through procedures at any depth."""
     texts = statements.filter(F.col("sql_text").isNotNull()).select("path", "sql_text")
-    own = table_names(texts, ["path"]).select("path", plain_name(F.col("name")).alias("table_name"), "access")
-    called = texts.select("path", F.explode(F.regexp_extract_all(without_noise("sql_text"), F.lit(tx.RE_BODY_EXEC), 3))
-                          .alias("procedure_name")).distinct()
-    through = salted_join(called, procedure_table_lineage(bodies), "procedure_name").select("path", "table_name", "access")
-    return own.union(through).union(rowset_tables(nodes)).distinct()
+    through = salted_join(called_by(texts, "path"), procedure_table_lineage(bodies), "procedure_name").select("path", "table_name", "access")
+    return own_tables(texts, "path").union(through).union(rowset_tables(nodes)).distinct()
 
 
 def table_lineage(corpus) -> DataFrame:

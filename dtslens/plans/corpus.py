@@ -139,6 +139,12 @@ class Corpus:
         properties = self.properties()  # first, so that one parse serves both
         return lineage.sql_corpus(self.inventory(), properties)
 
+    def all_sql(self) -> DataFrame:
+        """Columns path and sql_text: the SQL corpus and the statements of event handlers."""
+        statements = self.sql_corpus().select("path", "sql_text")
+        handled = inv.event_handler_tasks(self.inventory_nodes()).select("path", "sql_text")
+        return statements.union(handled).filter(F.col("sql_text").isNotNull())
+
     def procedure_calls(self) -> DataFrame:
         return self._once("procedure_calls", lambda: lineage.procedure_calls(self.inventory()))
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from dtslens.operators import documents as docs
 from dtslens.operators import files as fl
 from dtslens.operators import connections as connection_ops
-from dtslens.operators import graph, inventory, jobs, lineage, parameters, scoring, tables, usage, workflow
+from dtslens.operators import graph, inventory, jobs, lineage, moves, parameters, scope, scoring, tables, usage, workflow
 from dtslens.plans import reports
 from dtslens.plans.corpus import Corpus
 from dtslens.session import checkpoint_dir, cut_lineage
@@ -275,12 +275,36 @@ def retirement_candidates(spark: SparkSession, folder: str, out: str | None = No
     out = out or run_folder(spark, "retirement_candidates")
     c = Corpus(spark, folder)
     _write_parquet(fl.validate_files(c.landing.job_manifests(), "job_manifests", "json"), f"{out}/unreadable_manifests")
-    statements = c.sql_corpus().select("path", "sql_text")
-    texts = statements.union(inventory.event_handler_tasks(c.inventory_nodes()).select("path", "sql_text"))
-    found = usage.retirement_candidates(c.corpus_paths(), graph.distinct_edges(c.calls()), texts, c.bodies(), c.job_packages())
+    found = usage.retirement_candidates(c.corpus_paths(), graph.distinct_edges(c.calls()), c.all_sql(), c.bodies(), c.job_packages())
     return _write_parquet(found, f"{out}/candidates")
 
 
+def _list_members(c: Corpus, out: str) -> DataFrame:
+    """Packages of each migration list; seeds that match no package are written to ``unmatched_seeds``."""
+    seeds = c.landing.scope_seeds()
+    _write_parquet(scope.unmatched_seeds(seeds, c.corpus_paths()), f"{out}/unmatched_seeds")
+    return cut_lineage(scope.list_members(seeds, c.corpus_paths(), graph.distinct_edges(c.calls())))
+
+
+def migration_checklist(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write everything that each migration list needs on the new platform, and the seeds that match no package."""
+    out = out or run_folder(spark, "migration_checklist")
+    c = Corpus(spark, folder)
+    texts = cut_lineage(c.all_sql())
+    hours = scoring.effort_estimate(c.package_scores(), c.landing.effort_bands())
+    needs = moves.migration_checklist(_list_members(c, out), c.calls(), hours, texts, c.bodies(), tables.rowset_tables(c.sql_nodes()),
+                                      c.task_connections())
+    return _write_parquet(needs, f"{out}/checklist")
+
+
+def bridge_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the tables to copy between both platforms while one migration list has moved and all other packages have not."""
+    out = out or run_folder(spark, "bridge_tables")
+    c = Corpus(spark, folder)
+    touched = cut_lineage(tables.package_tables(moves.in_lower_case(c.all_sql()), moves.in_lower_case(c.bodies()), c.sql_nodes()))
+    return _write_parquet(moves.bridge_tables(_list_members(c, out), touched), f"{out}/tables")
+
+
 def file_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every unusable file version of the four file tables, with the reason, to a quarantine table."""
     out = out or run_folder(spark, "file_validation")
