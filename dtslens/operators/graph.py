@@ -99,14 +99,19 @@ def reachability(edges: DataFrame, src: str = "parent", dst: str = "child") -> D
     return _walk(e, e.select(F.col("_via").alias("root_path"), F.col("_next").alias("descendant_path")), 1)
 
 
-def spread(edges: DataFrame, seeds: DataFrame, src: str = "parent", dst: str = "child") -> DataFrame:
-    """All (label, node) pairs that labels reach along edges from their nodes in ``seeds``, these included.
+def distances(edges: DataFrame, seeds: DataFrame, src: str = "parent", dst: str = "child") -> DataFrame:
+    """All (label, node, min_depth) that labels reach along edges from their nodes in ``seeds``, these included at depth 0.
 
     Only what the seeds reach is walked, with one row per label and node.
     """
     e = checkpoint_round(edges.select(F.col(src).alias("_via"), F.col(dst).alias("_next")).distinct())
     return _walk(e, seeds.select(F.col("label").alias("root_path"), F.col("node").alias("descendant_path")).distinct(), 0).select(
-        F.col("root_path").alias("label"), F.col("descendant_path").alias("node"))
+        F.col("root_path").alias("label"), F.col("descendant_path").alias("node"), "min_depth")
+
+
+def spread(edges: DataFrame, seeds: DataFrame, src: str = "parent", dst: str = "child") -> DataFrame:
+    """All (label, node) pairs of ``distances``."""
+    return distances(edges, seeds, src, dst).select("label", "node")
 
 
 def _walk(edges: DataFrame, start: DataFrame, depth: int) -> DataFrame:

@@ -37,7 +37,7 @@ RE_HINT = r"(?i)\(\s*(?:nolock|readpast|updlock|holdlock|tablockx?)\s*\)"
 # A keyword, not part of a name.
 _WORD = r"""(?<![\["\p{L}\p{N}_@#$.])"""
 # A new statement also begins at a keyword that changes rows.
-RE_CHANGE = rf"(?i){_WORD}(?=(?:insert|update|delete|merge|truncate)\b)"
+RE_CHANGE = rf"(?i){_WORD}(?=(?:insert|update|delete|merge(?!\s+join)|truncate)\b)"
 RE_CHANGED = rf"(?i)^(?:update|delete)\s+{_TOP}(?:from\s+)?{_NO_TARGET}({_NAME})"
 RE_FILLED = rf"(?i)\b(?:into|insert|merge|truncate\s+table)\s+{_TOP}{_NO_TARGET}({_NAME})"
 # All that FROM or USING lists: up to the next clause or statement.
@@ -71,11 +71,11 @@ def without_groups(sql: str) -> F.Column:
     return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(F.col(sql), F.lit(r"\("))), start, lift)
 
 
-def table_names(df: DataFrame, keys: list[str]) -> DataFrame:
+def table_names(df: DataFrame, keys: list[str], temporary: bool = False) -> DataFrame:
     """Every table access of ``sql_text``: the keys, access ('read' or 'write') and the name as written.
 
-    Names of common table expressions (in their own statement), temporary tables, variables and
-    functions are no tables.  The target of an UPDATE or DELETE can be the alias of a
+    Names of common table expressions (in their own statement) and functions are no tables, nor are
+    temporary tables and variables, unless ``temporary`` is set.  The target of an UPDATE or DELETE can be the alias of a
     table in its FROM list; that table is written, not read.
     """
     def found(text, pattern, group=1):
@@ -97,8 +97,9 @@ def table_names(df: DataFrame, keys: list[str]) -> DataFrame:
     hits = lists.select(*keys, "_ctes", F.explode(F.concat(
         F.transform(reads, lambda r: F.struct(F.lit("read").alias("access"), r["name"].alias("name"))),
         F.transform(writes, lambda name: F.struct(F.lit("write").alias("access"), name.alias("name"))))).alias("_hit"))
+    lasting = F.lit(True) if temporary else ~F.col("name").rlike(r"^\[?[#@]|\.\s*\[?#")
     return hits.select(*keys, "_ctes", "_hit.*").filter(
-        ~F.array_contains("_ctes", plain_name(F.col("name"))) & ~F.col("name").rlike(r"^\[?[#@]|\.\s*\[?#")).drop("_ctes").distinct()
+        ~F.array_contains("_ctes", plain_name(F.col("name"))) & lasting).drop("_ctes").distinct()
 
 
 def table_accesses(df: DataFrame, keys: list[str]) -> DataFrame:

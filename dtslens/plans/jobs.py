@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from dtslens.operators import documents as docs
 from dtslens.operators import files as fl
 from dtslens.operators import connections as connection_ops
-from dtslens.operators import graph, inventory, jobs, lineage, moves, parameters, scope, scoring, tables, usage, workflow
+from dtslens.operators import graph, inventory, jobs, lineage, mapping, moves, parameters, scope, scoring, tables, usage, workflow
 from dtslens.plans import reports
 from dtslens.plans.corpus import Corpus
 from dtslens.session import checkpoint_dir, cut_lineage
@@ -305,6 +305,19 @@ def bridge_tables(spark: SparkSession, folder: str, out: str | None = None) -> D
     return _write_parquet(moves.bridge_tables(_list_members(c, out), touched), f"{out}/tables")
 
 
+def source_to_target(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write which table is filled from which, and by which task or procedure script."""
+    out = out or run_folder(spark, "source_to_target")
+    c = Corpus(spark, folder)
+    return _write_parquet(mapping.source_to_target(c.nodes(mapping.MAPPING_TAGS), c.bodies()), f"{out}/mapping")
+
+
+def table_origins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write where the data of every filled table first comes from, next to the mapping that tells."""
+    out = out or run_folder(spark, "table_origins")
+    return _write_parquet(mapping.table_origins(source_to_target(spark, folder, out)), f"{out}/origins")
+
+
 def file_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every unusable file version of the four file tables, with the reason, to a quarantine table."""
     out = out or run_folder(spark, "file_validation")
