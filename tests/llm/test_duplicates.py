@@ -97,3 +97,14 @@ def test_most_similar_lines_of_real_documents_are_found(spark, small):
     removed = line_dedup.without_repeated_lines(alone).first().n_removed_lines
     want = len(component) - len(set(component.values()))
     assert want > 5 and 0.95 * want <= removed <= want
+
+
+def test_lines_with_one_common_phrase_are_not_compared(spark):
+    """Made-up words: all lines hold one phrase, and two of them differ in one word only."""
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+    lines = [[word() for _ in range(5)] + ["the", "same", "words"] + [word() for _ in range(12)] for _ in range(60)]
+    lines.append(lines[0][:-1] + ["other"])
+    table = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "line long, text string")
+    found = line_dedup.blocks(table.select("line", line_dedup.phrases(F.col("text"), F.split("text", " ")).alias("phrases")))
+    assert {r.line for r in found.collect()} == {0, 60}
