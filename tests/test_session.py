@@ -1,5 +1,9 @@
 import time
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from dtslens.plans.corpus import Corpus
 from dtslens.session import SHUFFLE_CLEANUP_CONF, cut_lineage
 
 
@@ -16,3 +20,11 @@ def test_stage_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert table.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP_CONF) == setting
+
+
+def test_python_gets_documents_in_small_batches(spark):
+    """The texts are made up: 24 of 1 MB, in one partition."""
+    texts = spark.range(24, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    sizes = Corpus(spark, "unused")._once("sizes", lambda: texts.mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")).toPandas()["n"]
+    assert sizes.sum() >= 24 << 20 and sizes.max() <= 8 << 20
