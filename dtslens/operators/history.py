@@ -9,7 +9,7 @@ from dtslens.functions import text as tx
 from dtslens.operators import scoring
 from dtslens.operators.documents import in_scope, xml_nodes
 from dtslens.operators.inventory import INVENTORY_TAGS, inventory
-from dtslens.session import cut_lineage
+from dtslens.session import cut_lineage, small_document_batches
 
 
 def month_of(stamp: str) -> F.Column:
@@ -46,7 +46,8 @@ def score_history(files: DataFrame, weights: DataFrame) -> DataFrame:
     """
     versions = month_end_versions(files.filter(in_scope("path"))).withColumn("key", F.concat_ws("/", "month", "path"))
     versions = cut_lineage(versions.select("key", "path", "month", "until", tx.decoded_text("content").alias("text")))
-    nodes = cut_lineage(xml_nodes(versions.select(F.col("key").alias("path"), "text"), INVENTORY_TAGS))
+    with small_document_batches(versions.sparkSession):
+        nodes = cut_lineage(xml_nodes(versions.select(F.col("key").alias("path"), "text"), INVENTORY_TAGS))
     scores = scoring.package_scores(scoring.score_by_type(scoring.type_counts(inventory(nodes)), weights))
     parsed = nodes.filter("node_id = 0").select(F.col("path").alias("key"))
     known = versions.drop("text").join(parsed, "key").join(scores.select(F.col("path").alias("key"), "score"), "key", "left")
