@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from dtslens.functions import text as tx
 from dtslens.operators import documents as docs
 from dtslens.operators import inventory as inv
-from dtslens.session import checkpoint_dir, cut_lineage
+from dtslens.session import checkpoint_dir, cut_lineage, small_document_batches
 from dtslens.sources.keyed import KeyedTable
 from dtslens.streaming import any_file, file_table_stream
 
@@ -67,32 +67,31 @@ def beats_recorded(best: DataFrame, winners: DataFrame, state: str, batch_id: in
 def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Fold one micro-batch of file rows into the state folders.
 
-    The table of winners is updated last: that applies the batch for readers.
-    A replay of the batch rewrites all its folders.
+    Each new winner is stored first and read back by the later steps, so contents are merged
+    once and parsed once.  The table of winners is updated last: that applies the batch for
+    readers.  A replay of the batch rewrites all its folders.
     """
     spark = batch.sparkSession
-    best = docs.latest_rows(batch).select("path", "modified_at", "landed_at", "content")
-    best = best.withColumn("digest", F.sha2("content", 256))
-    winners = winners_table(best, state)
-    best = beats_recorded(best, winners.beside(best), state, batch_id).persist()
-    try:
-        table = docs.with_folder_keys(best).withColumn("text", tx.decoded_text("content"))
-        table = table.withColumn("problem", F.when(F.length("content") == 0, F.lit("empty"))
-                                 .otherwise(docs.xml_problem_udf("text")))
-        table = table.withColumn("in_scope", docs.in_scope("path"))
-        corpus = table.filter(F.col("in_scope") & F.col("problem").isNull())
-        nodes = cut_lineage(docs.xml_nodes(corpus, inv.INVENTORY_TAGS))
-        rows = inv.inventory(nodes).join(corpus.select(*_KEY), "path")
-        rows.write.mode("overwrite").parquet(f"{state}/inventory/batch_id={batch_id}")
-        table.filter(F.col("in_scope") & F.col("problem").isNotNull()).select(
-            *_KEY, F.col("problem").alias("reason")).write.mode("overwrite").parquet(
+    found = docs.latest_rows(batch).select("path", "modified_at", "landed_at", "content")
+    found = cut_lineage(found.withColumn("digest", F.sha2("content", 256)))
+    winners = winners_table(found, state)
+    versions = f"{state}/versions/batch_id={batch_id}"
+    beats_recorded(found, winners.beside(found), state, batch_id).write.mode("overwrite").parquet(versions)
+    best = spark.read.schema(found.schema).parquet(versions)
+
+    scoped = best.filter(docs.in_scope("path"))
+    with small_document_batches(spark):
+        nodes = cut_lineage(docs.xml_nodes(scoped.select("path", tx.decoded_text("content").alias("text")), inv.INVENTORY_TAGS))
+    inv.inventory(nodes).join(best.select(*_KEY), "path").write.mode("overwrite").parquet(f"{state}/inventory/batch_id={batch_id}")
+    # Every document that parses has a root; only the others are looked at again, for the reason.
+    unparsed = cut_lineage(scoped.select("path").join(nodes.filter("node_id = 0").select("path"), "path", "left_anti"))
+    problem = F.when(F.length("content") == 0, F.lit("empty")).otherwise(docs.xml_problem_udf(tx.decoded_text("content")))
+    with small_document_batches(spark):
+        scoped.join(unparsed, "path", "left_semi").select(*_KEY, problem.alias("reason")).write.mode("overwrite").parquet(
             f"{state}/quarantine/batch_id={batch_id}")
-        best.write.mode("overwrite").parquet(f"{state}/versions/batch_id={batch_id}")
-        key = F.struct("modified_at", "landed_at", "digest", "batch_id")
-        winners.upsert(best.withColumn("batch_id", F.lit(batch_id).cast("long")), lambda rows: rows.groupBy("path").agg(
-            F.max_by(key, "batch_id").alias("key")).select("path", "key.*"))
-    finally:
-        best.unpersist()
+    key = F.struct("modified_at", "landed_at", "digest", "batch_id")
+    winners.upsert(best.withColumn("batch_id", F.lit(batch_id).cast("long")), lambda rows: rows.groupBy("path").agg(
+        F.max_by(key, "batch_id").alias("key")).select("path", "key.*"))
 
 
 def current_inventory(spark: SparkSession, state: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from dtslens.plans import reports
 from pyspark.sql import functions as F
 
+from dtslens.streaming import inventory
 from dtslens.streaming.deliveries import LATE_DELIVERIES_SQL, all_batches, delivery_counts, run_late_deliveries
 from dtslens.streaming.inventory import apply_batch, beats_recorded, current_inventory, run_incremental_inventory
 
@@ -119,3 +120,12 @@ def test_a_replayed_batch_changes_nothing(spark, odd, tmp_path):
     for batch in (0, 1, 1, 2, 2):
         apply_batch(parts[batch], batch, str(tmp_path))
     assert Counter(map(tuple, current_inventory(spark, str(tmp_path)).collect())) == Counter(map(tuple, reports.inventory(spark, odd).collect()))
+
+
+def test_waiting_files_are_taken_together(spark, odd, tmp_path, monkeypatch):
+    source, batches = str(tmp_path / "landing"), []
+    _land(source, _chunks(odd, 5, "shuffled"))
+    monkeypatch.setattr(inventory, "apply_batch", lambda rows, batch, state: (batches.append(batch), apply_batch(rows, batch, state)))
+    got = Counter(map(tuple, reports.incremental_inventory(spark, source).collect()))
+    assert got == Counter(map(tuple, reports.inventory(spark, odd).collect()))
+    assert batches == [0]
