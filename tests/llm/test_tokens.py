@@ -1,11 +1,15 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from dtslens.llm import bpe, language_model, token_counts
 from dtslens.llm.arrow import tokenizer_file, words_of
+from dtslens.llm.word_blocks import pack
 
 
 def test_prefix_counts_are_those_of_the_library(odd_docs):
@@ -65,3 +69,18 @@ def test_language_model_counts_and_chances(spark, odd_docs):
     nothing = language_model.score(docs.withColumn("training", F.lit(None).cast("boolean")), "training")
     assert nothing.filter("score <> 0 OR base_score <> 0 OR n_known <> 0").count() == 0
     assert language_model.score(docs.limit(0), "training").count() == 0
+
+
+def test_a_block_keeps_few_bytes_for_each_token():
+    """Made-up numbers of 300,000 tokens over 1,000 words, one of them the end of a text."""
+    end = np.uint64(xxhash.xxh3_64_intdigest(language_model.END))
+    n, words = 300_000, np.sort(np.r_[np.arange(1, 1000, dtype=np.uint64) << np.uint64(50), end])
+    row = {"hashes": pack(np.diff(words, prepend=np.uint64(0))), "order": pack(np.arange(1000, dtype=np.uint32)),
+           "numbers": pack((np.arange(n) % 1000).astype(np.uint32)), "sizes": pack(np.full(1000, 300, np.uint32)), "training": [True] * 1000}
+    tracemalloc.start()
+    try:
+        block = language_model.Tokens(row)
+        held, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(block.tokens) == n and held < 20 * n and most < 50 * n
