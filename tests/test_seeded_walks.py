@@ -3,6 +3,7 @@
 import pytest
 from handmade import call, landing, package, rows, sql
 
+from dtslens.operators import graph
 from dtslens.plans import reports
 from dtslens.plans.corpus import Corpus
 
@@ -32,3 +33,11 @@ def test_only_what_is_asked_for_is_walked(spark, tmp_path, monkeypatch, report):
     monkeypatch.setattr(Corpus, "reach", all_pairs)
     got = rows(getattr(reports, report)(spark, folder))
     assert [row[:5] for row in got] == sorted(WANTED[report], key=repr)
+
+
+def test_nodes_with_the_same_labels_are_one_group(spark):
+    reach = [("x", 1), ("y", 1), ("y", 2), ("x", 2), ("x", 3), (None, 3), (None, 4)]
+    nodes, labels = graph.by_labels(spark.createDataFrame(reach, "label string, node int"), "label", "node")
+    group = {r.node: r.group for r in nodes.collect()}
+    assert group[1] == group[2] and len(set(group.values())) == 3
+    assert sorted(((r.label, r.node) for r in nodes.join(labels, "group").collect()), key=repr) == sorted(reach, key=repr)
