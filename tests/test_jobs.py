@@ -7,6 +7,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from dtslens.plans import jobs, reports
+from dtslens.sources import keyed
+from handmade import landing, package
 
 
 def _landing(folder, table):
@@ -76,3 +78,20 @@ def test_unusable_files_are_written_to_a_quarantine_table(spark, odd, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/quarantine").collect()
     assert got and sorted(map(str, got)) == sorted(map(str, written))
     assert sorted(map(str, got)) == sorted(map(str, reports.file_validation(spark, odd).collect()))
+
+
+def test_a_new_package_table_is_written_once(spark, tmp_path, monkeypatch):
+    """Contents go straight into the table; what is written on the way has keys and times alone."""
+    written, cut, table = [], keyed.cut_lineage, str(tmp_path / "table")
+    for module in (keyed, jobs):
+        monkeypatch.setattr(module, "cut_lineage", lambda rows: (written.append(set(rows.columns)), cut(rows))[1])
+    first = landing(tmp_path / "first", package_files=[("/p/a.dtsx", 0, 0, package()), ("/p/a.dtsx", 2, 2, "<cut"), ("/p/b.dtsx", 1, 1, package())])
+    later = landing(tmp_path / "later", package_files=[("/p/a.dtsx", 1, 3, package()), ("/p/b.dtsx", 2, 2, "<cut"), ("/p/c.dtsx", 0, 0, package())])
+
+    def found(folder):
+        return {(r.path, r.modified_at.day, r.versions, r.parse_ok) for r in jobs.current_packages(spark, folder, table=table).collect()}
+
+    assert found(first) == {("/p/a.dtsx", 3, 2, False), ("/p/b.dtsx", 2, 1, True)}
+    assert written and not any({"content", "text"} & columns for columns in written)
+    for _ in range(2):
+        assert found(later) == {("/p/a.dtsx", 3, 3, False), ("/p/b.dtsx", 3, 2, False), ("/p/c.dtsx", 1, 1, True)}
