@@ -26,17 +26,20 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def file_table_stream(spark: SparkSession, source_folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def file_table_stream(spark: SparkSession, source_folder: str, table: str, files_per_batch: int = 1,
+                      bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of ``<source_folder>/<table>.parquet``.
 
     A table written as a folder of part files is streamed file by file, oldest
     first, ``files_per_batch`` files per micro-batch, so rows arrive in landing
-    order when each landing appends a file.  A table stored as one file is read
+    order when each landing appends a file.  With ``bytes_per_batch``, a batch takes
+    files up to that size instead, and at least one.  A table stored as one file is read
     from its folder with a name filter and arrives as one batch.
     """
     location = f"{source_folder.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(location).select(*FILE_COLUMNS).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     if _is_directory(spark, location):
         return reader.parquet(location).select(*FILE_COLUMNS)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_folder).select(*FILE_COLUMNS)

@@ -106,13 +106,13 @@ def current_inventory(spark: SparkSession, state: str) -> DataFrame:
 
 def run_incremental_inventory(spark: SparkSession, source_folder: str, table: str = "package_files",
                               state: str | None = None, checkpoint: str | None = None,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream ``<source_folder>/<table>.parquet`` files into the state folders until
     everything available is read, then return the current inventory."""
     base = f"{checkpoint_dir(spark).rstrip('/')}/dtslens-streams/incremental_inventory/{uuid.uuid4().hex}"
     state = state or f"{base}/state"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    stream = file_table_stream(spark, source_folder, table, files_per_batch)
+    stream = file_table_stream(spark, source_folder, table, files_per_batch, bytes_per_batch)
     q = (stream.writeStream.foreachBatch(lambda df, i: apply_batch(df, i, state))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dtslens.streaming import inventory
 from dtslens.streaming.deliveries import LATE_DELIVERIES_SQL, all_batches, delivery_counts, run_late_deliveries
 from dtslens.streaming.inventory import apply_batch, beats_recorded, current_inventory, run_incremental_inventory
+from handmade import landing, package, sql
 
 
 def _land(folder, chunks):
@@ -129,3 +130,12 @@ def test_waiting_files_are_taken_together(spark, odd, tmp_path, monkeypatch):
     got = Counter(map(tuple, reports.incremental_inventory(spark, source).collect()))
     assert got == Counter(map(tuple, reports.inventory(spark, odd).collect()))
     assert batches == [0]
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path, monkeypatch):
+    made = landing(tmp_path / "made", package_files={f"/p/{k}.dtsx": package(sql(f"Package\\{k}", "SELECT 1")) for k in range(40)})
+    table, source, batches = pq.read_table(f"{made}/package_files.parquet"), str(tmp_path / "landing"), []
+    _land(source, [table.slice(k, 1) for k in range(40)])
+    monkeypatch.setattr(inventory, "apply_batch", lambda rows, batch, state: batches.append(rows.count()))
+    reports.incremental_inventory(spark, source)
+    assert batches == [40]
