@@ -4,6 +4,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -84,3 +85,17 @@ def test_a_block_keeps_few_bytes_for_each_token():
     finally:
         tracemalloc.stop()
     assert len(block.tokens) == n and held < 20 * n and most < 50 * n
+
+
+def test_decoding_takes_a_few_documents_at_a_time(spark, monkeypatch):
+    """The ids are made up: lists of many lengths, some empty, one longer than a portion."""
+    rows = [(k, [(7 * k + j) % 200 for j in range(n)]) for k, n in enumerate([3, 0, 5, 40, 0, 0, 8, 1, 9])] + [(9, None)]
+    encoded, taken = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1), []
+    whole = {r.doc_id: r.text for r in bpe.decode(encoded).collect()}
+    monkeypatch.setattr(bpe, "PORTION", 10)
+    monkeypatch.setattr(type(encoded), "mapInArrow", lambda self, run, schema: taken.append(run))
+    bpe.decode(encoded)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in rows], "ids": pa.array([r[1] for r in rows], pa.list_(pa.int32()))})
+    parts = list(taken[0]([batch]))
+    assert all(p.num_rows == 1 or sum(len(i or []) for i in p["ids"].to_pylist()) <= 10 for p in parts) and len(parts) > 3
+    assert {k: t for p in parts for k, t in zip(p["doc_id"].to_pylist(), p["text"].to_pylist())} == whole
